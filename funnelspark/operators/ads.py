@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from funnelspark.functions.duckdb_rules import safe_div, with_prelude
 from funnelspark.functions.parsing import ratio, sum0
 from funnelspark.operators.ranking import rank_within
 
@@ -116,3 +117,80 @@ def ad_budget_vs_spend(ads: DataFrame) -> DataFrame:
              F.coalesce(F.sum("spend"), F.lit(0.0)).alias("spend"))
         .withColumn("utilisation", ratio("spend", "budget"))
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) for tests of the functions above.
+_RANKED_CTE = f"""
+, ap AS (
+  SELECT workbook, platform, CAST(coalesce(sum(spend), 0) AS DOUBLE) AS spend,
+         CAST(coalesce(sum(clicks), 0) AS BIGINT) AS clicks,
+         CAST(coalesce(sum(impressions), 0) AS BIGINT) AS impressions,
+         CAST(coalesce(sum(conversions), 0) AS BIGINT) AS conversions
+  FROM clean_ads WHERE platform IS NOT NULL GROUP BY workbook, platform
+), abp AS (
+  SELECT workbook, platform, spend, clicks, impressions, conversions,
+         {safe_div('spend', 'clicks')} AS cpc, {safe_div('spend', 'conversions')} AS cpa,
+         CAST(row_number() OVER (PARTITION BY workbook ORDER BY
+           CASE WHEN conversions <> 0 THEN 1 WHEN spend <> 0 THEN 2 ELSE 3 END,
+           CASE WHEN conversions <> 0 THEN spend / conversions END NULLS LAST,
+           CASE WHEN conversions = 0 AND spend < 0 THEN 0 WHEN conversions = 0 AND spend > 0 THEN 1 END
+             NULLS LAST,
+           platform) AS BIGINT) AS rank
+  FROM ap
+)
+"""
+
+ADS_BY_PLATFORM_SQL = with_prelude(_RANKED_CTE + "SELECT * FROM abp")
+
+BEST_WORST_PLATFORM_SQL = with_prelude(_RANKED_CTE + """
+SELECT b.workbook, b.platform AS best_platform, b.cpa AS best_cpa,
+       w.platform AS worst_platform, w.cpa AS worst_cpa
+FROM (SELECT workbook, max(rank) AS last_rank FROM abp GROUP BY workbook) m
+JOIN abp b ON b.workbook = m.workbook AND b.rank = 1
+JOIN abp w ON w.workbook = m.workbook AND w.rank = m.last_rank
+""")
+
+PLATFORM_CPA_COMPARISON_SQL = with_prelude(_RANKED_CTE + """
+, best_match AS (
+  SELECT workbook, min(rank) AS match_rank FROM abp WHERE platform ILIKE '%linkedin%' GROUP BY workbook
+)
+SELECT l.workbook, l.platform AS lowest_platform, l.cpa AS lowest_cpa,
+       m.platform AS match_platform, m.cpa AS match_cpa
+FROM abp l
+LEFT JOIN best_match bm ON bm.workbook = l.workbook
+LEFT JOIN abp m ON m.workbook = bm.workbook AND m.rank = bm.match_rank
+WHERE l.rank = 1
+""")
+
+SPEND_VS_CONVERSIONS_SQL = with_prelude(_RANKED_CTE + """
+SELECT workbook, rank, platform, 'spend' AS series, spend AS value FROM abp
+UNION ALL
+SELECT workbook, rank, platform, 'conversions', CAST(conversions AS DOUBLE) FROM abp
+""")
+
+PLATFORM_SPEND_SHARE_SQL = with_prelude(_RANKED_CTE + """
+SELECT workbook, platform, rank, spend,
+       spend / NULLIF(sum(spend) OVER (PARTITION BY workbook), 0) AS share
+FROM abp
+""")
+
+ADS_MONTHLY_BY_PLATFORM_SQL = with_prelude(f"""
+SELECT workbook, month, platform, spend, clicks, conversions,
+       {safe_div('spend', 'clicks')} AS cpc, {safe_div('spend', 'conversions')} AS cpa
+FROM (
+  SELECT workbook, date_trunc('month', month_dt) AS month, platform,
+         CAST(coalesce(sum(spend), 0) AS DOUBLE) AS spend, CAST(coalesce(sum(clicks), 0) AS BIGINT) AS clicks,
+         CAST(coalesce(sum(conversions), 0) AS BIGINT) AS conversions
+  FROM clean_ads WHERE month_dt IS NOT NULL AND platform IS NOT NULL
+  GROUP BY workbook, date_trunc('month', month_dt), platform
+)
+""")
+
+AD_BUDGET_VS_SPEND_SQL = with_prelude(f"""
+SELECT workbook, platform, budget, spend, {safe_div('spend', 'budget')} AS utilisation
+FROM (
+  SELECT workbook, platform, CAST(coalesce(sum(budget), 0) AS DOUBLE) AS budget,
+         CAST(coalesce(sum(spend), 0) AS DOUBLE) AS spend
+  FROM clean_ads WHERE platform IS NOT NULL GROUP BY workbook, platform
+)
+""")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelspark.functions.duckdb_rules import with_prelude
 from funnelspark.functions.parsing import (
     parse_count, parse_date, parse_money, parse_month, parse_number, parse_percent, parse_points,
 )
@@ -94,3 +95,11 @@ def clean_ad_spend(raw: DataFrame) -> DataFrame:
         parse_number("cost_per_conversion").alias("cost_per_conversion"),
         "loaded_at",
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) for tests of the functions above.
+CLEAN_WEBSITE_TRAFFIC_SQL = with_prelude("SELECT * FROM clean_web")
+CLEAN_SOCIAL_MEDIA_SQL = with_prelude("SELECT * FROM clean_social")
+CLEAN_EMAIL_CAMPAIGNS_SQL = with_prelude("SELECT * FROM clean_email")
+CLEAN_SALES_DEALS_SQL = with_prelude("SELECT * FROM clean_deals")
+CLEAN_AD_SPEND_SQL = with_prelude("SELECT * FROM clean_ads")

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelspark.functions.duckdb_rules import with_prelude
 from funnelspark.operators.sales import open_deals
 
 # The event date: deals expected to close at or before 00:00 that day count.
@@ -71,3 +72,49 @@ def deals_due_by_month(deals: DataFrame, cutoff: dt.datetime = EVENT_DATE) -> Da
         .agg(F.count(F.lit(1)).alias("deals"),
              F.coalesce(F.sum("deal_value"), F.lit(0.0)).alias("open_value"))
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) for tests of the functions above.
+_DUE_CTE = """
+, due AS (
+  SELECT row_id, workbook, deal_stage, stage_norm, ticket_category, deal_value, expected_close_date
+  FROM clean_deals
+  WHERE NOT (deal_stage ILIKE '%closed%') AND expected_close_date IS NOT NULL
+    AND expected_close_date <= TIMESTAMP '2026-06-02 00:00:00'
+), due_by_category AS (
+  SELECT workbook, ticket_category, CAST(count(*) AS BIGINT) AS deals FROM due GROUP BY workbook, ticket_category
+), win_rates AS (
+  SELECT v.workbook,
+         CAST(count(d.row_id) FILTER (WHERE d.deal_stage ILIKE '%closed won%') AS DOUBLE)
+           / greatest(count(d.row_id) FILTER (WHERE d.deal_stage ILIKE '%closed%'), 1) AS win_rate
+  FROM valid_workbooks v LEFT JOIN clean_deals d ON d.workbook = v.workbook GROUP BY v.workbook
+), expected AS (
+  SELECT c.workbook, c.ticket_category, c.deals, r.win_rate, c.deals * r.win_rate AS expected_wins
+  FROM due_by_category c JOIN win_rates r ON r.workbook = c.workbook
+), won AS (
+  SELECT workbook, ticket_category, CAST(count(*) AS BIGINT) AS won
+  FROM clean_deals WHERE deal_stage ILIKE '%closed won%' GROUP BY workbook, ticket_category
+)
+"""
+
+DEALS_DUE_BY_SQL = with_prelude(_DUE_CTE + "SELECT * FROM due")
+OPEN_DEALS_BY_CATEGORY_SQL = with_prelude(_DUE_CTE + "SELECT * FROM due_by_category")
+EXPECTED_WINS_SQL = with_prelude(_DUE_CTE + "SELECT * FROM expected")
+
+FORECAST_VS_TARGETS_SQL = with_prelude(_DUE_CTE + """
+SELECT v.workbook, t.ticket_category, CAST(t.target AS BIGINT) AS target,
+       CAST(coalesce(w.won, 0) AS BIGINT) AS won_so_far,
+       CAST(coalesce(e.expected_wins, 0) AS DOUBLE) AS expected_wins,
+       coalesce(w.won, 0) + coalesce(e.expected_wins, 0) AS projected,
+       t.target - (coalesce(w.won, 0) + coalesce(e.expected_wins, 0)) AS gap
+FROM valid_workbooks v
+CROSS JOIN (VALUES ('Delegate', 300), ('Sponsor', 25)) AS t(ticket_category, target)
+LEFT JOIN won w ON w.workbook = v.workbook AND w.ticket_category = t.ticket_category
+LEFT JOIN expected e ON e.workbook = v.workbook AND e.ticket_category = t.ticket_category
+""")
+
+DEALS_DUE_BY_MONTH_SQL = with_prelude(_DUE_CTE + """
+SELECT workbook, ticket_category, date_trunc('month', expected_close_date) AS close_month,
+       CAST(count(*) AS BIGINT) AS deals, CAST(coalesce(sum(deal_value), 0) AS DOUBLE) AS open_value
+FROM due GROUP BY workbook, ticket_category, date_trunc('month', expected_close_date)
+""")

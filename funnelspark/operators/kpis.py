@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelspark.functions.duckdb_rules import safe_div, with_prelude
 from funnelspark.functions.parsing import ratio, sum0
 from funnelspark.functions.text import is_closed, is_lost, is_won
 
@@ -216,3 +217,99 @@ def portfolio_kpi_summary(measures: DataFrame, workbooks: DataFrame) -> DataFram
     grand = per_workbook.agg(*[F.coalesce(F.sum(name), F.lit(0).cast(dtype)).alias(name)
                                for name, dtype in MEASURES.items()])
     return unpivot_kpis(_with_rates(grand), keys=())
+
+
+# Reference SQL (DuckDB, raw tables as views) for tests of the functions above.
+_KPI_CTES = f"""
+, wk AS (
+  SELECT workbook, sessions, ticket_inquiries, {safe_div('ticket_inquiries', 'sessions')} AS cvr FROM (
+    SELECT v.workbook, CAST(coalesce(sum(w.sessions), 0) AS BIGINT) AS sessions,
+           CAST(coalesce(sum(w.ticket_inquiries), 0) AS BIGINT) AS ticket_inquiries
+    FROM valid_workbooks v LEFT JOIN clean_web w ON w.workbook = v.workbook GROUP BY v.workbook)
+), sk AS (
+  SELECT workbook, impressions, engagements, link_clicks,
+         {safe_div('engagements', 'impressions')} AS engagement_rate FROM (
+    SELECT v.workbook, CAST(coalesce(sum(s.impressions), 0) AS BIGINT) AS impressions,
+           CAST(coalesce(sum(s.engagements), 0) AS BIGINT) AS engagements,
+           CAST(coalesce(sum(s.link_clicks), 0) AS BIGINT) AS link_clicks
+    FROM valid_workbooks v LEFT JOIN clean_social s ON s.workbook = v.workbook GROUP BY v.workbook)
+), ek AS (
+  SELECT workbook, delivered, opens, clicks, ticket_inquiries, revenue_attributed,
+         {safe_div('opens', 'delivered')} AS open_rate, {safe_div('clicks', 'delivered')} AS ctr FROM (
+    SELECT v.workbook, CAST(coalesce(sum(e.delivered), 0) AS BIGINT) AS delivered,
+           CAST(coalesce(sum(e.opens), 0) AS BIGINT) AS opens,
+           CAST(coalesce(sum(e.clicks), 0) AS BIGINT) AS clicks,
+           CAST(coalesce(sum(e.ticket_inquiries), 0) AS BIGINT) AS ticket_inquiries,
+           CAST(coalesce(sum(e.revenue_attributed), 0) AS DOUBLE) AS revenue_attributed
+    FROM valid_workbooks v LEFT JOIN clean_email e ON e.workbook = v.workbook GROUP BY v.workbook)
+), ak AS (
+  SELECT workbook, spend, clicks, conversions, {safe_div('spend', 'clicks')} AS cpc,
+         {safe_div('spend', 'conversions')} AS cpa FROM (
+    SELECT v.workbook, CAST(coalesce(sum(a.spend), 0) AS DOUBLE) AS spend,
+           CAST(coalesce(sum(a.clicks), 0) AS BIGINT) AS clicks,
+           CAST(coalesce(sum(a.conversions), 0) AS BIGINT) AS conversions
+    FROM valid_workbooks v LEFT JOIN clean_ads a ON a.workbook = v.workbook GROUP BY v.workbook)
+), dk AS (
+  SELECT workbook, won, lost, closed, CAST(won AS DOUBLE) / greatest(closed, 1) AS win_rate,
+         revenue_won FROM (
+    SELECT v.workbook,
+           CAST(count(d.row_id) FILTER (WHERE d.deal_stage ILIKE '%closed won%') AS BIGINT) AS won,
+           CAST(count(d.row_id) FILTER (WHERE d.deal_stage ILIKE '%closed lost%') AS BIGINT) AS lost,
+           CAST(count(d.row_id) FILTER (WHERE d.deal_stage ILIKE '%closed%') AS BIGINT) AS closed,
+           CAST(coalesce(sum(d.deal_value) FILTER (WHERE d.deal_stage ILIKE '%closed won%'), 0) AS DOUBLE)
+             AS revenue_won
+    FROM valid_workbooks v LEFT JOIN clean_deals d ON d.workbook = v.workbook GROUP BY v.workbook)
+), figures AS (
+  SELECT wk.workbook, wk.sessions AS web_sessions, wk.ticket_inquiries AS web_ticket_inquiries,
+         wk.cvr AS web_cvr, sk.impressions AS social_impressions, sk.link_clicks AS social_link_clicks,
+         sk.engagement_rate AS social_engagement_rate, ek.delivered AS email_delivered,
+         ek.open_rate AS email_open_rate, ek.ctr AS email_ctr,
+         ek.ticket_inquiries AS email_ticket_inquiries, ek.revenue_attributed AS email_revenue_attributed,
+         ak.spend AS ad_spend, ak.conversions AS ad_conversions, ak.cpc AS ad_cpc, ak.cpa AS ad_cpa,
+         dk.won AS sales_won, dk.lost AS sales_lost, dk.win_rate AS sales_win_rate,
+         dk.revenue_won AS sales_revenue_won
+  FROM wk JOIN sk USING (workbook) JOIN ek USING (workbook) JOIN ak USING (workbook) JOIN dk USING (workbook)
+)
+"""
+
+WEBSITE_KPIS_SQL = with_prelude(_KPI_CTES + "SELECT * FROM wk")
+SOCIAL_KPIS_SQL = with_prelude(_KPI_CTES + "SELECT * FROM sk")
+EMAIL_KPIS_SQL = with_prelude(_KPI_CTES + "SELECT * FROM ek")
+AD_KPIS_SQL = with_prelude(_KPI_CTES + "SELECT * FROM ak")
+SALES_KPIS_SQL = with_prelude(_KPI_CTES + "SELECT * FROM dk")
+
+KPI_SUMMARY_SQL = with_prelude(_KPI_CTES + "\nUNION ALL\n".join(
+    f"SELECT workbook, CAST({pos} AS BIGINT) AS position, '{area}' AS area, '{metric}' AS metric, "
+    f"CAST({column} AS DOUBLE) AS value FROM figures"
+    for pos, (area, metric, column) in enumerate(KPI_ROWS, start=1)
+))
+
+_PORTFOLIO_TOTALS = f"""
+, totals AS (
+  SELECT sum(wk.sessions) AS s, sum(wk.ticket_inquiries) AS wi, sum(sk.impressions) AS si,
+         sum(sk.engagements) AS se, sum(sk.link_clicks) AS sl, sum(ek.delivered) AS ed,
+         sum(ek.opens) AS eo, sum(ek.clicks) AS ec, sum(ek.ticket_inquiries) AS ei,
+         sum(ek.revenue_attributed) AS er, sum(ak.spend) AS asp, sum(ak.clicks) AS ac,
+         sum(ak.conversions) AS acv, sum(dk.won) AS dw, sum(dk.lost) AS dl, sum(dk.closed) AS dc,
+         sum(dk.revenue_won) AS dr
+  FROM wk JOIN sk USING (workbook) JOIN ek USING (workbook) JOIN ak USING (workbook) JOIN dk USING (workbook)
+), grand AS (
+  SELECT coalesce(s, 0) AS web_sessions, coalesce(wi, 0) AS web_ticket_inquiries,
+         {safe_div('wi', 's')} AS web_cvr, coalesce(si, 0) AS social_impressions,
+         coalesce(sl, 0) AS social_link_clicks, {safe_div('se', 'si')} AS social_engagement_rate,
+         coalesce(ed, 0) AS email_delivered, {safe_div('eo', 'ed')} AS email_open_rate,
+         {safe_div('ec', 'ed')} AS email_ctr, coalesce(ei, 0) AS email_ticket_inquiries,
+         coalesce(er, 0) AS email_revenue_attributed, coalesce(asp, 0) AS ad_spend,
+         coalesce(acv, 0) AS ad_conversions, {safe_div('asp', 'ac')} AS ad_cpc,
+         {safe_div('asp', 'acv')} AS ad_cpa, coalesce(dw, 0) AS sales_won, coalesce(dl, 0) AS sales_lost,
+         CAST(coalesce(dw, 0) AS DOUBLE) / greatest(coalesce(dc, 0), 1) AS sales_win_rate,
+         coalesce(dr, 0) AS sales_revenue_won
+  FROM totals
+)
+"""
+
+PORTFOLIO_KPI_SUMMARY_SQL = with_prelude(_KPI_CTES + _PORTFOLIO_TOTALS + "\nUNION ALL\n".join(
+    f"SELECT CAST({pos} AS BIGINT) AS position, '{area}' AS area, '{metric}' AS metric, "
+    f"CAST({column} AS DOUBLE) AS value FROM grand"
+    for pos, (area, metric, column) in enumerate(KPI_ROWS, start=1)
+))

@@ -17,6 +17,7 @@ from funnelspark.functions.parsing import (
 from funnelspark.functions.text import (
     clean_label, normalize_stage, standard_lead_source, ticket_category,
 )
+from funnelspark.functions import duckdb_rules as duck
 from funnelspark.sources.sheets import SheetTables
 
 
@@ -114,3 +115,62 @@ def repeated_row_report(sheets: SheetTables) -> DataFrame:
             .select(F.lit(table).alias("table_name"), "workbook", "groups", "repeated_rows")
         )
     return reduce(DataFrame.union, parts)
+
+
+# Reference SQL (DuckDB, raw tables as views) for tests of the functions above.
+LEAD_SOURCE_MAPPING_SQL = duck.with_prelude(f"""
+SELECT ls_clean AS lead_source, {duck.lead_source_std('ls_clean')} AS lead_source_std,
+       CAST(count(*) AS BIGINT) AS deals
+FROM deals_labelled GROUP BY ls_clean
+""")
+
+STAGE_MAPPING_SQL = duck.with_prelude(f"""
+SELECT stage_clean AS deal_stage, {duck.stage_norm('stage_clean')} AS stage_norm, CAST(count(*) AS BIGINT) AS deals
+FROM deals_labelled GROUP BY stage_clean
+""")
+
+TICKET_CATEGORY_MAPPING_SQL = f"""
+SELECT ticket_type, {duck.category('ticket_type')} AS ticket_category, CAST(count(*) AS BIGINT) AS deals
+FROM crm_deals GROUP BY ticket_type
+"""
+
+_AUDITED = {
+    "web_traffic": [("week_starting", duck.date("week_starting")), ("bounce_rate", duck.number("bounce_rate")),
+                    ("conversion_rate", duck.number("conversion_rate"))],
+    "social_weekly": [("week_starting", duck.date("week_starting")),
+                      ("engagement_rate", duck.percent("engagement_rate", "engagement_rate_is_num"))],
+    "email_sends": [("send_date", duck.date("send_date")),
+                    ("open_rate", duck.percent("open_rate", "open_rate_is_num")),
+                    ("ctr", duck.percent("ctr", "ctr_is_num"))],
+    "crm_deals": [("deal_value", duck.money("deal_value"))]
+                 + [(c, duck.date(c)) for c in ("first_contact_date", "last_activity_date", "expected_close_date")],
+    "ad_spend": [("month_label", duck.month("month_label"))]
+                + [(c, duck.count(c) if c in ("impressions", "clicks", "conversions") else duck.number(c))
+                   for c in ("budget", "spend", "impressions", "clicks", "cpm", "cpc", "conversions",
+                             "cost_per_conversion")],
+}
+
+UNPARSED_VALUE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, CAST(count({column}) AS BIGINT) AS non_null, "
+    f"CAST(count(*) FILTER (WHERE {column} IS NOT NULL AND ({rule}) IS NULL) AS BIGINT) AS unparsed FROM {table}"
+    for table, rules in _AUDITED.items() for column, rule in rules
+)
+
+_CONTENT_COLUMNS = {
+    "web_traffic": "workbook, week_starting, sessions, ticket_inquiries, bounce_rate, conversion_rate",
+    "social_weekly": "workbook, week_starting, platform, impressions, engagements, link_clicks, engagement_rate, "
+                     "engagement_rate_is_num",
+    "email_sends": "workbook, send_date, campaign, delivered, opens, clicks, ticket_inquiries, revenue_attributed, "
+                   "open_rate, open_rate_is_num, ctr, ctr_is_num",
+    "crm_deals": "workbook, company, lead_source, ticket_type, deal_stage, deal_value, first_contact_date, "
+                 "last_activity_date, expected_close_date, notes",
+    "ad_spend": "workbook, month_label, platform, budget, spend, impressions, clicks, cpm, cpc, conversions, "
+                "cost_per_conversion",
+}
+
+REPEATED_ROW_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, workbook, CAST(count(*) AS BIGINT) AS groups, "
+    f"CAST(sum(n - 1) AS BIGINT) AS repeated_rows FROM (SELECT workbook, count(*) AS n FROM {table} "
+    f"GROUP BY {columns} HAVING count(*) >= 2) GROUP BY workbook"
+    for table, columns in _CONTENT_COLUMNS.items()
+)

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelspark.functions.duckdb_rules import safe_div, with_prelude
 from funnelspark.functions.text import is_won
 from funnelspark.operators.ranking import positions
 
@@ -138,3 +139,119 @@ def linkedin_paid_vs_organic(workbooks: DataFrame, comparison: DataFrame,
                 F.coalesce("paid_leads", F.lit(0)).cast("bigint").alias("paid_leads"),
                 F.coalesce("paid_revenue_won", F.lit(0.0)).alias("paid_revenue_won"))
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) for tests of the functions above.
+WEEKLY_CHANNEL_ROLLUP_SQL = with_prelude("""
+SELECT workbook, week,
+       CAST(coalesce(sum(ws), 0) AS BIGINT) AS web_sessions, CAST(coalesce(sum(wi), 0) AS BIGINT) AS web_inquiries,
+       CAST(coalesce(sum(si), 0) AS BIGINT) AS social_impressions,
+       CAST(coalesce(sum(sl), 0) AS BIGINT) AS social_link_clicks,
+       CAST(coalesce(sum(ed), 0) AS BIGINT) AS email_delivered,
+       CAST(coalesce(sum(ei), 0) AS BIGINT) AS email_inquiries
+FROM (
+  SELECT workbook, date_trunc('week', week_starting) AS week, sessions AS ws, ticket_inquiries AS wi,
+         NULL AS si, NULL AS sl, NULL AS ed, NULL AS ei FROM clean_web WHERE week_starting IS NOT NULL
+  UNION ALL
+  SELECT workbook, date_trunc('week', week_starting), NULL, NULL, impressions, link_clicks, NULL, NULL
+  FROM clean_social WHERE week_starting IS NOT NULL
+  UNION ALL
+  SELECT workbook, date_trunc('week', send_date), NULL, NULL, NULL, NULL, delivered, ticket_inquiries
+  FROM clean_email WHERE send_date IS NOT NULL
+) GROUP BY workbook, week
+""")
+
+MONTHLY_CHANNEL_ROLLUP_SQL = with_prelude("""
+SELECT workbook, month,
+       CAST(coalesce(sum(ws), 0) AS BIGINT) AS web_sessions, CAST(coalesce(sum(wi), 0) AS BIGINT) AS web_inquiries,
+       CAST(coalesce(sum(si), 0) AS BIGINT) AS social_impressions,
+       CAST(coalesce(sum(ed), 0) AS BIGINT) AS email_delivered,
+       CAST(coalesce(sum(ei), 0) AS BIGINT) AS email_inquiries,
+       CAST(coalesce(sum(er), 0) AS DOUBLE) AS email_revenue,
+       CAST(coalesce(sum(asp), 0) AS DOUBLE) AS ad_spend,
+       CAST(coalesce(sum(acv), 0) AS BIGINT) AS ad_conversions
+FROM (
+  SELECT workbook, date_trunc('month', week_starting) AS month, sessions AS ws, ticket_inquiries AS wi,
+         NULL AS si, NULL AS ed, NULL AS ei, NULL AS er, NULL AS asp, NULL AS acv
+  FROM clean_web WHERE week_starting IS NOT NULL
+  UNION ALL
+  SELECT workbook, date_trunc('month', week_starting), NULL, NULL, impressions, NULL, NULL, NULL, NULL, NULL
+  FROM clean_social WHERE week_starting IS NOT NULL
+  UNION ALL
+  SELECT workbook, date_trunc('month', send_date), NULL, NULL, NULL, delivered, ticket_inquiries,
+         revenue_attributed, NULL, NULL
+  FROM clean_email WHERE send_date IS NOT NULL
+  UNION ALL
+  SELECT workbook, date_trunc('month', month_dt), NULL, NULL, NULL, NULL, NULL, NULL, spend, conversions
+  FROM clean_ads WHERE month_dt IS NOT NULL
+) GROUP BY workbook, month
+""")
+
+INQUIRY_TO_DEAL_BRIDGE_SQL = with_prelude("""
+SELECT workbook, week,
+       CAST(coalesce(sum(wi), 0) AS BIGINT) AS web_inquiries,
+       CAST(coalesce(sum(ei), 0) AS BIGINT) AS email_inquiries,
+       CAST(coalesce(sum(nd), 0) AS BIGINT) AS new_deals,
+       CAST(coalesce(sum(nw), 0) AS BIGINT) AS new_deals_won
+FROM (
+  SELECT workbook, date_trunc('week', week_starting) AS week, ticket_inquiries AS wi, NULL AS ei,
+         NULL AS nd, NULL AS nw FROM clean_web WHERE week_starting IS NOT NULL
+  UNION ALL
+  SELECT workbook, date_trunc('week', send_date), NULL, ticket_inquiries, NULL, NULL
+  FROM clean_email WHERE send_date IS NOT NULL
+  UNION ALL
+  SELECT workbook, date_trunc('week', first_contact_date), NULL, NULL, 1,
+         CASE WHEN deal_stage ILIKE '%closed won%' THEN 1 ELSE 0 END
+  FROM clean_deals WHERE first_contact_date IS NOT NULL
+) GROUP BY workbook, week
+""")
+
+WORKBOOK_REVENUE_RANKING_SQL = with_prelude("""
+, per_workbook AS (
+  SELECT v.workbook,
+         CAST(count(d.row_id) FILTER (WHERE d.deal_stage ILIKE '%closed won%') AS BIGINT) AS won,
+         CAST(count(d.row_id) FILTER (WHERE d.deal_stage ILIKE '%closed%') AS BIGINT) AS closed,
+         CAST(coalesce(sum(d.deal_value) FILTER (WHERE d.deal_stage ILIKE '%closed won%'), 0) AS DOUBLE)
+           AS revenue_won
+  FROM valid_workbooks v LEFT JOIN clean_deals d ON d.workbook = v.workbook GROUP BY v.workbook
+)
+SELECT workbook, won, revenue_won, CAST(won AS DOUBLE) / greatest(closed, 1) AS win_rate,
+       CAST(row_number() OVER (ORDER BY revenue_won DESC, won DESC, workbook) AS BIGINT) AS rank
+FROM per_workbook
+""")
+
+LINKEDIN_PAID_VS_ORGANIC_SQL = with_prelude(f"""
+, ap AS (
+  SELECT workbook, platform, coalesce(sum(spend), 0) AS spend, coalesce(sum(conversions), 0) AS conversions
+  FROM clean_ads WHERE platform IS NOT NULL GROUP BY workbook, platform
+), ranked AS (
+  SELECT workbook, platform, {safe_div('spend', 'conversions')} AS cpa,
+         row_number() OVER (PARTITION BY workbook ORDER BY
+           CASE WHEN conversions <> 0 THEN 1 WHEN spend <> 0 THEN 2 ELSE 3 END,
+           CASE WHEN conversions <> 0 THEN spend / conversions END NULLS LAST,
+           CASE WHEN conversions = 0 AND spend < 0 THEN 0 WHEN conversions = 0 AND spend > 0 THEN 1 END
+             NULLS LAST, platform) AS rank
+  FROM ap
+), paid AS (
+  SELECT workbook, arg_min(platform, rank) AS paid_platform, min(rank) AS r
+  FROM ranked WHERE platform ILIKE '%linkedin%' GROUP BY workbook
+), sources AS (
+  SELECT workbook,
+         count(*) FILTER (WHERE lead_source_std = 'linkedin') AS organic_leads,
+         coalesce(sum(deal_value) FILTER (WHERE lead_source_std = 'linkedin' AND deal_stage = 'Closed Won'), 0)
+           AS organic_revenue_won,
+         count(*) FILTER (WHERE lead_source_std = 'paid linkedin') AS paid_leads,
+         coalesce(sum(deal_value) FILTER (WHERE lead_source_std = 'paid linkedin' AND deal_stage = 'Closed Won'), 0)
+           AS paid_revenue_won
+  FROM clean_deals GROUP BY workbook
+)
+SELECT v.workbook, p.paid_platform, rk.cpa AS paid_cpa,
+       CAST(coalesce(s.organic_leads, 0) AS BIGINT) AS organic_leads,
+       CAST(coalesce(s.organic_revenue_won, 0) AS DOUBLE) AS organic_revenue_won,
+       CAST(coalesce(s.paid_leads, 0) AS BIGINT) AS paid_leads,
+       CAST(coalesce(s.paid_revenue_won, 0) AS DOUBLE) AS paid_revenue_won
+FROM valid_workbooks v
+LEFT JOIN paid p ON p.workbook = v.workbook
+LEFT JOIN ranked rk ON rk.workbook = p.workbook AND rk.rank = p.r
+LEFT JOIN sources s ON s.workbook = v.workbook
+""")

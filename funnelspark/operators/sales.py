@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelspark.functions.duckdb_rules import safe_div, with_prelude
 from funnelspark.functions.parsing import ratio, sum0
 from funnelspark.functions.text import (
     FUNNEL_STAGES, is_closed, is_exact_lost, is_exact_won, is_lost, is_won,
@@ -122,3 +123,83 @@ def lead_source_by_category(deals: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("deals"), F.count_if(won).alias("won"),
              F.coalesce(F.sum(F.when(won, F.col("deal_value"))), F.lit(0.0)).alias("revenue_won"))
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) for tests of the functions above.
+_BY_SOURCE_CTE = f"""
+, src AS (
+  SELECT workbook, lead_source_std, CAST(count(*) AS BIGINT) AS leads,
+         CAST(count(*) FILTER (WHERE deal_stage = 'Closed Won') AS BIGINT) AS closed_won,
+         CAST(count(*) FILTER (WHERE deal_stage = 'Closed Lost') AS BIGINT) AS closed_lost,
+         CAST(coalesce(sum(deal_value) FILTER (WHERE deal_stage = 'Closed Won'), 0) AS DOUBLE) AS revenue_won
+  FROM clean_deals GROUP BY workbook, lead_source_std
+), by_source AS (
+  SELECT workbook, lead_source_std, leads, closed_won, closed_lost,
+         {safe_div('closed_won', 'leads')} AS lead_to_won_rate, revenue_won,
+         CAST(row_number() OVER (PARTITION BY workbook
+              ORDER BY revenue_won DESC, leads DESC, lead_source_std) AS BIGINT) AS rank
+  FROM src
+)
+"""
+
+SALES_BY_LEAD_SOURCE_SQL = with_prelude(_BY_SOURCE_CTE + "SELECT * FROM by_source")
+
+TOP_LEAD_SOURCES_SQL = with_prelude(_BY_SOURCE_CTE + """
+SELECT workbook, rank, lead_source_std, leads, closed_won, lead_to_won_rate, revenue_won
+FROM by_source WHERE rank <= 5
+""")
+
+OVERALL_LEAD_TO_WON_SQL = with_prelude(f"""
+SELECT workbook, deals, exact_won, {safe_div('exact_won', 'deals')} AS rate FROM (
+  SELECT workbook, CAST(count(*) AS BIGINT) AS deals,
+         CAST(count(*) FILTER (WHERE deal_stage = 'Closed Won') AS BIGINT) AS exact_won
+  FROM clean_deals GROUP BY workbook)
+""")
+
+LEAD_TO_WON_ROLLUP_SQL = with_prelude(_BY_SOURCE_CTE + f"""
+SELECT workbook, leads, closed_won, {safe_div('closed_won', 'leads')} AS rate FROM (
+  SELECT workbook, CAST(sum(leads) AS BIGINT) AS leads, CAST(sum(closed_won) AS BIGINT) AS closed_won
+  FROM by_source GROUP BY workbook)
+""")
+
+DEALS_BY_OUTCOME_SQL = with_prelude("""
+SELECT row_id, workbook, deal_stage, ticket_category, deal_value,
+       CASE WHEN deal_stage ILIKE '%closed won%' THEN 'won'
+            WHEN deal_stage ILIKE '%closed lost%' THEN 'lost' ELSE 'other' END AS outcome
+FROM clean_deals WHERE deal_stage ILIKE '%closed%'
+""")
+
+OPEN_DEALS_SQL = with_prelude("""
+SELECT row_id, workbook, deal_stage, stage_norm, ticket_category, deal_value, expected_close_date
+FROM clean_deals WHERE NOT (deal_stage ILIKE '%closed%')
+""")
+
+_FUNNEL_POSITION = ("CAST(list_position(['Lead', 'Contacted', 'Qualified', 'Negotiation', 'Closed Won', "
+                    "'Closed Lost'], stage_norm) AS BIGINT)")
+
+SALES_FUNNEL_SQL = with_prelude(f"""
+SELECT workbook, stage_norm AS stage, {_FUNNEL_POSITION} AS position, CAST(count(*) AS BIGINT) AS deals
+FROM clean_deals
+WHERE stage_norm IN ('Lead', 'Contacted', 'Qualified', 'Negotiation', 'Closed Won', 'Closed Lost')
+GROUP BY workbook, stage_norm
+""")
+
+FUNNEL_BY_LEAD_SOURCE_SQL = with_prelude(f"""
+SELECT workbook, lead_source_std, stage_norm AS stage, {_FUNNEL_POSITION} AS position,
+       CAST(count(*) AS BIGINT) AS deals
+FROM clean_deals
+WHERE stage_norm IN ('Lead', 'Contacted', 'Qualified', 'Negotiation', 'Closed Won', 'Closed Lost')
+GROUP BY workbook, lead_source_std, stage_norm
+""")
+
+WON_BY_CATEGORY_SQL = with_prelude("""
+SELECT workbook, ticket_category, CAST(count(*) AS BIGINT) AS won
+FROM clean_deals WHERE deal_stage ILIKE '%closed won%' GROUP BY workbook, ticket_category
+""")
+
+LEAD_SOURCE_BY_CATEGORY_SQL = with_prelude("""
+SELECT workbook, lead_source_std, ticket_category, CAST(count(*) AS BIGINT) AS deals,
+       CAST(count(*) FILTER (WHERE deal_stage ILIKE '%closed won%') AS BIGINT) AS won,
+       CAST(coalesce(sum(deal_value) FILTER (WHERE deal_stage ILIKE '%closed won%'), 0) AS DOUBLE) AS revenue_won
+FROM clean_deals GROUP BY workbook, lead_source_std, ticket_category
+""")

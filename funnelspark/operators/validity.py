@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelspark.functions.duckdb_rules import with_prelude
 from funnelspark.functions.parsing import parse_date
 from funnelspark.sources.sheets import SheetTables
 
@@ -83,3 +84,25 @@ def workbook_inventory(sheets: SheetTables, rejected: DataFrame) -> DataFrame:
             (~F.coalesce(F.col("rejected"), F.lit(False))).alias("valid"),
         )
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) for tests of the functions above.
+REJECTED_WORKBOOKS_SQL = with_prelude("SELECT workbook, table_name, bad_values, example FROM rejected")
+
+WORKBOOK_INVENTORY_SQL = with_prelude("""
+SELECT workbook,
+  CAST(count(*) FILTER (WHERE t = 'web_traffic') AS BIGINT) AS web_rows,
+  CAST(count(*) FILTER (WHERE t = 'social_weekly') AS BIGINT) AS social_rows,
+  CAST(count(*) FILTER (WHERE t = 'email_sends') AS BIGINT) AS email_rows,
+  CAST(count(*) FILTER (WHERE t = 'crm_deals') AS BIGINT) AS deal_rows,
+  CAST(count(*) FILTER (WHERE t = 'ad_spend') AS BIGINT) AS ad_rows,
+  min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded,
+  workbook NOT IN (SELECT workbook FROM rejected) AS valid
+FROM (
+  SELECT workbook, loaded_at, 'web_traffic' AS t FROM web_traffic
+  UNION ALL SELECT workbook, loaded_at, 'social_weekly' FROM social_weekly
+  UNION ALL SELECT workbook, loaded_at, 'email_sends' FROM email_sends
+  UNION ALL SELECT workbook, loaded_at, 'crm_deals' FROM crm_deals
+  UNION ALL SELECT workbook, loaded_at, 'ad_spend' FROM ad_spend
+) GROUP BY workbook
+""")
