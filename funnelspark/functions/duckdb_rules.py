@@ -11,7 +11,7 @@ tables (``clean_*`` for valid workbooks, ``*_all`` for every workbook).
 
 from __future__ import annotations
 
-_SPACE = r"[\s\x{0b}\x{85}\p{Z}]"
+_SPACE = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]"
 
 
 def strip(x: str) -> str:

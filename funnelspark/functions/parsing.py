@@ -1,19 +1,20 @@
 """Column expressions that read the untidy text cells of marketing workbooks.
 
-Every parser is a native Spark expression (regular expressions, ``try_cast``
-and ``try_make_timestamp_ntz``), so cleaning stays inside whole-stage codegen
+Every parser is a native Spark expression (string functions, ``try_cast``,
+``try_to_date``), so cleaning stays inside whole-stage codegen
 and never leaves the JVM. A value that cannot be read becomes NULL; nothing
 raises at run time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Leading or trailing white space in the Unicode sense (Python's ``str.strip``
-# also removes non-breaking and ideographic spaces; Spark's ``trim`` does not).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# White space as Python's ``str.strip`` knows it (tabs, line breaks, no-break
+# and ideographic spaces, ...), derived from the Unicode database. Spark's
+# ``trim`` only removes the plain space.
+WHITESPACE = "".join(ch for ch in map(chr, range(0x110000)) if ch.isspace())
 
 # A finite decimal number written in full: optional sign, digits with an
 # optional fraction (or a bare fraction such as .5), optional exponent.
@@ -33,8 +34,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_space(c: Column | str) -> Column:
-    """Remove surrounding white space, Unicode spaces included."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove surrounding white space, Unicode spaces included (no regular expression)."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def parse_number(c: Column | str) -> Column:
@@ -43,9 +44,12 @@ def parse_number(c: Column | str) -> Column:
     ``12``, ``-0.5``, ``.5``, ``1e3`` and ``12.0`` are numbers; ``45%``,
     ``1,200``, ``€5``, ``1d``, ``n/a``, empty text, ``inf`` and ``NaN`` are not.
     """
-    text = strip_space(c)
-    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(_INFINITY), value)
+    return _number_from(strip_space(c))
+
+
+def _number_from(text: Column) -> Column:
+    value = text.try_cast("double")
+    return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(value) < F.lit(_INFINITY)), value)
 
 
 def parse_points(c: Column | str) -> Column:
@@ -71,10 +75,16 @@ def parse_percent(text: Column | str, is_num: Column | str) -> Column:
     ``40.6`` stays 40.6. Text loses every ``%`` and is divided by 100, even
     without a ``%``: ``'4.12%'`` and ``'4.12'`` give 0.0412, ``'0.4'`` gives 0.004.
     """
-    text, is_num = _col(text), _col(is_num)
-    as_number = parse_number(text)
-    as_text = parse_number(F.regexp_replace(text, "%", "")) / F.lit(100.0)
-    return F.when(text.isNull(), F.lit(None).cast("double")).when(is_num, as_number).otherwise(as_text)
+    text = _col(text)
+    return _percent_from(text, _col(is_num), strip_space(text), strip_space(F.regexp_replace(text, "%", "")))
+
+
+def _percent_from(raw: Column, is_num: Column, trimmed: Column, trimmed_without_percent: Column) -> Column:
+    return (
+        F.when(raw.isNull(), F.lit(None).cast("double"))
+        .when(is_num, _number_from(trimmed))
+        .otherwise(_number_from(trimmed_without_percent) / F.lit(100.0))
+    )
 
 
 def parse_money(c: Column | str) -> Column:
@@ -84,7 +94,11 @@ def parse_money(c: Column | str) -> Column:
     2500, ``12.500,00`` gives 12.5, ``15k`` gives 15, ``(500)`` gives 500, while
     ``5000-7000`` and ``TBD`` give NULL.
     """
-    return parse_number(F.regexp_replace(_col(c), r"[^0-9.\-]", ""))
+    return _number_from(_money_text(c))
+
+
+def _money_text(c: Column | str) -> Column:
+    return F.regexp_replace(_col(c), r"[^0-9.\-]", "")
 
 
 def _month_number(name: Column) -> Column:
@@ -97,34 +111,45 @@ def _month_number(name: Column) -> Column:
     return F.try_element_at(lookup, F.lower(name))
 
 
-def _short_month_number(name: Column) -> Column:
-    """Month number of an English three-letter month name, any case."""
-    lower = F.lower(name)
-    return F.when(F.length(lower) == 3, _month_number(lower))
+def _timestamp(year: Column, month: Column, day: Column) -> Column:
+    zero = F.lit(0)
+    return F.try_make_timestamp_ntz(year, month, day, zero, zero, zero)
 
 
-def _part(text: Column, pattern: str, group: int) -> Column:
-    return F.regexp_extract(text, pattern, group).try_cast("int")
+# Shapes of the accepted date forms, with every ASCII digit written as 9 and
+# every ASCII letter as a.
+_ISO_SHAPES = ("9999-99-99", "9999-99-99 99:99", "9999-99-99 99:99:99")
+_SLASHED_SHAPES = ("9/9/9999", "9/99/9999", "99/9/9999", "99/99/9999")
+_MONTH_DAY_YEAR_SHAPES = ("aaa 9, 9999", "aaa 99, 9999")
+_DAY_MONTH_YEAR_SHAPES = ("9 aaa 9999", "99 aaa 9999")
 
+_DIGITS = "0123456789"
+_LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-def _timestamp(year: Column, month: Column, day: Column,
-               hour: Column | None = None, minute: Column | None = None,
-               second: Column | None = None) -> Column:
-    zero = F.lit(0)
-    return F.try_make_timestamp_ntz(
-        year, month, day,
-        F.coalesce(hour, zero) if hour is not None else zero,
-        F.coalesce(minute, zero) if minute is not None else zero,
-        F.coalesce(second, zero) if second is not None else zero,
-    )
+
+def _shape(text: Column) -> Column:
+    """The text with digits as 9 and letters as a, by one character translation."""
+    return F.translate(text, _DIGITS + _LETTERS, "9" * len(_DIGITS) + "a" * len(_LETTERS))
 
 
-_ISO = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2})(?::(\d{2}))?)?$"
-_SLASHED = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-_MONTH_DAY_YEAR = r"^([A-Za-z]{3}) (\d{1,2}), (\d{4})$"
-_DAY_MONTH_YEAR = r"^(\d{1,2}) ([A-Za-z]{3}) (\d{4})$"
-_MONTH_YEAR = r"^([A-Za-z]+) (\d{4})$"
-_YEAR_MONTH = r"^(\d{4})-(\d{2})$"
+def _day(text: Column, pattern: str) -> Column:
+    """A calendar date read by a fixed pattern, as midnight without zone (NULL if unreal)."""
+    return F.try_to_date(text, pattern).cast("timestamp_ntz")
+
+
+def _date_from(text: Column, shape: Column) -> Column:
+    """The date rule on trimmed text whose shape is known.
+
+    The shape picks the one form the text can be in; that form is then read by
+    Spark's own parsers, which also reject dates and times that do not exist.
+    Calendar dates go through ``date``, so no session time zone is involved.
+    """
+    return (
+        F.when(shape.isin(*_ISO_SHAPES), text.try_cast("timestamp_ntz"))
+        .when(shape.isin(*_SLASHED_SHAPES), F.coalesce(_day(text, "M/d/yyyy"), _day(text, "d/M/yyyy")))
+        .when(shape.isin(*_MONTH_DAY_YEAR_SHAPES), _day(text, "MMM d, yyyy"))
+        .when(shape.isin(*_DAY_MONTH_YEAR_SHAPES), _day(text, "d MMM yyyy"))
+    )
 
 
 def parse_date(c: Column | str) -> Column:
@@ -137,29 +162,7 @@ def parse_date(c: Column | str) -> Column:
     must name a real date and time.
     """
     text = strip_space(c)
-    iso = F.when(
-        text.rlike(_ISO),
-        _timestamp(_part(text, _ISO, 1), _part(text, _ISO, 2), _part(text, _ISO, 3),
-                   _part(text, _ISO, 4), _part(text, _ISO, 5), _part(text, _ISO, 6)),
-    )
-    first, second, year = (_part(text, _SLASHED, i) for i in (1, 2, 3))
-    slashed = F.when(
-        text.rlike(_SLASHED),
-        F.coalesce(_timestamp(year, first, second), _timestamp(year, second, first)),
-    )
-    mdy = F.when(
-        text.rlike(_MONTH_DAY_YEAR),
-        _timestamp(_part(text, _MONTH_DAY_YEAR, 3),
-                   _short_month_number(F.regexp_extract(text, _MONTH_DAY_YEAR, 1)),
-                   _part(text, _MONTH_DAY_YEAR, 2)),
-    )
-    dmy = F.when(
-        text.rlike(_DAY_MONTH_YEAR),
-        _timestamp(_part(text, _DAY_MONTH_YEAR, 3),
-                   _short_month_number(F.regexp_extract(text, _DAY_MONTH_YEAR, 2)),
-                   _part(text, _DAY_MONTH_YEAR, 1)),
-    )
-    return F.coalesce(iso, slashed, mdy, dmy)
+    return _date_from(text, _shape(text))
 
 
 def parse_month(c: Column | str) -> Column:
@@ -169,16 +172,73 @@ def parse_month(c: Column | str) -> Column:
     anything the date rule of :func:`parse_date` reads keeps its own day.
     """
     text = strip_space(c)
+    return _month_from(text, _shape(text))
+
+
+def _month_from(text: Column, shape: Column) -> Column:
     named = F.when(
-        text.rlike(_MONTH_YEAR),
-        _timestamp(_part(text, _MONTH_YEAR, 2),
-                   _month_number(F.regexp_extract(text, _MONTH_YEAR, 1)), F.lit(1)),
+        shape.rlike("^a+ 9999$"),
+        _timestamp(F.substring_index(text, " ", -1).try_cast("int"),
+                   _month_number(F.substring_index(text, " ", 1)), F.lit(1)),
     )
     numbered = F.when(
-        text.rlike(_YEAR_MONTH),
-        _timestamp(_part(text, _YEAR_MONTH, 1), _part(text, _YEAR_MONTH, 2), F.lit(1)),
+        shape == "9999-99",
+        _timestamp(F.substring(text, 1, 4).try_cast("int"), F.substring(text, 6, 2).try_cast("int"), F.lit(1)),
     )
-    return F.coalesce(named, numbered, parse_date(text))
+    return F.coalesce(named, numbered, _date_from(text, shape))
+
+
+# -- staged parsing of whole tables ------------------------------------------
+#
+# A rule written as one expression repeats its inner parts (the trimmed text
+# and its shape) in several branches, and Spark evaluates each copy
+# inside a conditional branch anew. For table cleaning the parts are computed
+# once per cell as helper columns in two projections; Catalyst keeps them as
+# separate projections because they are not cheap and are read more than once.
+
+_HELPER = "__cell_{}_{}"
+
+
+def _helper(part: str, column: str) -> Column:
+    return F.col(_HELPER.format(part, column))
+
+
+def stage_cells(df: DataFrame, rules: dict[str, str]) -> DataFrame:
+    """Add the helper columns that :func:`staged` reads.
+
+    ``rules`` maps each raw column to its rule: ``number``, ``points``,
+    ``count``, ``percent``, ``money``, ``date`` or ``month``.
+    """
+    first, second = {}, {}
+    for column, rule in rules.items():
+        if rule == "money":
+            first[_HELPER.format("text", column)] = _money_text(column)
+            continue
+        first[_HELPER.format("text", column)] = strip_space(column)
+        if rule == "percent":
+            first[_HELPER.format("plain", column)] = strip_space(F.regexp_replace(F.col(column), "%", ""))
+        if rule in ("date", "month"):
+            second[_HELPER.format("shape", column)] = _shape(_helper("text", column))
+    staged_df = df.withColumns(first)
+    return staged_df.withColumns(second) if second else staged_df
+
+
+def staged(column: str, rule: str, is_num: str | None = None) -> Column:
+    """The cleaned value of ``column`` by ``rule``, read from :func:`stage_cells` helpers."""
+    text = _helper("text", column)
+    if rule in ("number", "money"):
+        return _number_from(text)
+    if rule == "points":
+        return _number_from(text) / F.lit(100.0)
+    if rule == "count":
+        return _number_from(text).try_cast("bigint")
+    if rule == "percent":
+        return _percent_from(F.col(column), F.col(is_num), text, _helper("plain", column))
+    if rule == "date":
+        return _date_from(text, _helper("shape", column))
+    if rule == "month":
+        return _month_from(text, _helper("shape", column))
+    raise ValueError(f"unknown cleaning rule {rule!r}")
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:

@@ -11,46 +11,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelspark.functions.duckdb_rules import with_prelude
-from funnelspark.functions.parsing import (
-    parse_count, parse_date, parse_money, parse_month, parse_number, parse_percent, parse_points,
-)
+from funnelspark.functions.parsing import stage_cells, staged
 from funnelspark.functions.text import (
     clean_label, normalize_stage, standard_lead_source, ticket_category,
 )
 
 
+# The cleaning rule of every parsed column of each sheet table.
+WEB_RULES = {"week_starting": "date", "bounce_rate": "number", "conversion_rate": "points"}
+SOCIAL_RULES = {"week_starting": "date", "engagement_rate": "percent"}
+EMAIL_RULES = {"send_date": "date", "open_rate": "percent", "ctr": "percent"}
+DEAL_RULES = {"deal_value": "money", "first_contact_date": "date", "last_activity_date": "date",
+              "expected_close_date": "date"}
+AD_RULES = {"month_label": "month", "budget": "number", "spend": "number", "impressions": "count",
+            "clicks": "count", "cpm": "number", "cpc": "number", "conversions": "count",
+            "cost_per_conversion": "number"}
+
+
 def clean_website_traffic(raw: DataFrame) -> DataFrame:
     """Weeks parsed, bounce rate coerced unscaled, conversion-rate points made fractions."""
-    return raw.select(
+    return stage_cells(raw, WEB_RULES).select(
         "row_id", "workbook",
-        parse_date("week_starting").alias("week_starting"),
+        staged("week_starting", "date").alias("week_starting"),
         "sessions", "ticket_inquiries",
-        parse_number("bounce_rate").alias("bounce_rate"),
-        parse_points("conversion_rate").alias("conversion_rate"),
+        staged("bounce_rate", "number").alias("bounce_rate"),
+        staged("conversion_rate", "points").alias("conversion_rate"),
         "loaded_at",
     )
 
 
 def clean_social_media(raw: DataFrame) -> DataFrame:
     """Weeks parsed and engagement rates read from number cells or percent text."""
-    return raw.select(
+    return stage_cells(raw, SOCIAL_RULES).select(
         "row_id", "workbook",
-        parse_date("week_starting").alias("week_starting"),
+        staged("week_starting", "date").alias("week_starting"),
         "platform", "impressions", "engagements", "link_clicks",
-        parse_percent("engagement_rate", "engagement_rate_is_num").alias("engagement_rate"),
+        staged("engagement_rate", "percent", "engagement_rate_is_num").alias("engagement_rate"),
         "loaded_at",
     )
 
 
 def clean_email_campaigns(raw: DataFrame) -> DataFrame:
     """Send dates parsed, open rate and click rate read, revenue as double."""
-    return raw.select(
+    return stage_cells(raw, EMAIL_RULES).select(
         "row_id", "workbook",
-        parse_date("send_date").alias("send_date"),
+        staged("send_date", "date").alias("send_date"),
         "campaign", "delivered", "opens", "clicks", "ticket_inquiries",
         F.col("revenue_attributed").cast("double").alias("revenue_attributed"),
-        parse_percent("open_rate", "open_rate_is_num").alias("open_rate"),
-        parse_percent("ctr", "ctr_is_num").alias("ctr"),
+        staged("open_rate", "percent", "open_rate_is_num").alias("open_rate"),
+        staged("ctr", "percent", "ctr_is_num").alias("ctr"),
         "loaded_at",
     )
 
@@ -61,9 +70,12 @@ def clean_sales_deals(raw: DataFrame) -> DataFrame:
     Unreadable dates become NULL here (the pipeline export is never rejected
     for them), and exact repeats of a deal row are kept as repeats.
     """
-    lead_source = clean_label("lead_source", lower=True)
-    deal_stage = clean_label("deal_stage")
-    return raw.select(
+    labelled = stage_cells(raw, DEAL_RULES).withColumns({
+        "__lead_source": clean_label("lead_source", lower=True),
+        "__deal_stage": clean_label("deal_stage"),
+    })
+    lead_source, deal_stage = F.col("__lead_source"), F.col("__deal_stage")
+    return labelled.select(
         "row_id", "workbook", "company",
         lead_source.alias("lead_source"),
         standard_lead_source(lead_source).alias("lead_source_std"),
@@ -71,29 +83,21 @@ def clean_sales_deals(raw: DataFrame) -> DataFrame:
         ticket_category(F.col("ticket_type")).alias("ticket_category"),
         deal_stage.alias("deal_stage"),
         normalize_stage(deal_stage).alias("stage_norm"),
-        parse_money("deal_value").alias("deal_value"),
-        parse_date("first_contact_date").alias("first_contact_date"),
-        parse_date("last_activity_date").alias("last_activity_date"),
-        parse_date("expected_close_date").alias("expected_close_date"),
+        staged("deal_value", "money").alias("deal_value"),
+        staged("first_contact_date", "date").alias("first_contact_date"),
+        staged("last_activity_date", "date").alias("last_activity_date"),
+        staged("expected_close_date", "date").alias("expected_close_date"),
         "notes", "loaded_at",
     )
 
 
 def clean_ad_spend(raw: DataFrame) -> DataFrame:
     """Month labels parsed per value; money measures as double, counts truncated."""
-    return raw.select(
+    measures = [staged(c, rule).alias(c) for c, rule in AD_RULES.items() if c != "month_label"]
+    return stage_cells(raw, AD_RULES).select(
         "row_id", "workbook", "month_label",
-        parse_month("month_label").alias("month_dt"),
-        "platform",
-        parse_number("budget").alias("budget"),
-        parse_number("spend").alias("spend"),
-        parse_count("impressions").alias("impressions"),
-        parse_count("clicks").alias("clicks"),
-        parse_number("cpm").alias("cpm"),
-        parse_number("cpc").alias("cpc"),
-        parse_count("conversions").alias("conversions"),
-        parse_number("cost_per_conversion").alias("cost_per_conversion"),
-        "loaded_at",
+        staged("month_label", "month").alias("month_dt"),
+        "platform", *measures, "loaded_at",
     )
 
 

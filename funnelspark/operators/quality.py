@@ -11,9 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelspark.functions.parsing import (
-    parse_count, parse_date, parse_money, parse_month, parse_number, parse_percent, parse_points,
-)
+from funnelspark.functions.parsing import stage_cells, staged
 from funnelspark.functions.text import (
     clean_label, normalize_stage, standard_lead_source, ticket_category,
 )
@@ -48,30 +46,29 @@ def ticket_category_mapping(raw_deals: DataFrame) -> DataFrame:
 
 
 # Cleaned columns audited by the unparsed-value report, in report order:
-# (raw table, raw column, cleaning rule applied to the raw row).
+# (raw table, raw column, cleaning rule, flag column of a percent rule).
 CLEANING_RULES = (
-    ("web_traffic", "week_starting", lambda: parse_date("week_starting")),
-    ("web_traffic", "bounce_rate", lambda: parse_number("bounce_rate")),
-    ("web_traffic", "conversion_rate", lambda: parse_points("conversion_rate")),
-    ("social_weekly", "week_starting", lambda: parse_date("week_starting")),
-    ("social_weekly", "engagement_rate",
-     lambda: parse_percent("engagement_rate", "engagement_rate_is_num")),
-    ("email_sends", "send_date", lambda: parse_date("send_date")),
-    ("email_sends", "open_rate", lambda: parse_percent("open_rate", "open_rate_is_num")),
-    ("email_sends", "ctr", lambda: parse_percent("ctr", "ctr_is_num")),
-    ("crm_deals", "deal_value", lambda: parse_money("deal_value")),
-    ("crm_deals", "first_contact_date", lambda: parse_date("first_contact_date")),
-    ("crm_deals", "last_activity_date", lambda: parse_date("last_activity_date")),
-    ("crm_deals", "expected_close_date", lambda: parse_date("expected_close_date")),
-    ("ad_spend", "month_label", lambda: parse_month("month_label")),
-    ("ad_spend", "budget", lambda: parse_number("budget")),
-    ("ad_spend", "spend", lambda: parse_number("spend")),
-    ("ad_spend", "impressions", lambda: parse_count("impressions")),
-    ("ad_spend", "clicks", lambda: parse_count("clicks")),
-    ("ad_spend", "cpm", lambda: parse_number("cpm")),
-    ("ad_spend", "cpc", lambda: parse_number("cpc")),
-    ("ad_spend", "conversions", lambda: parse_count("conversions")),
-    ("ad_spend", "cost_per_conversion", lambda: parse_number("cost_per_conversion")),
+    ("web_traffic", "week_starting", "date", None),
+    ("web_traffic", "bounce_rate", "number", None),
+    ("web_traffic", "conversion_rate", "points", None),
+    ("social_weekly", "week_starting", "date", None),
+    ("social_weekly", "engagement_rate", "percent", "engagement_rate_is_num"),
+    ("email_sends", "send_date", "date", None),
+    ("email_sends", "open_rate", "percent", "open_rate_is_num"),
+    ("email_sends", "ctr", "percent", "ctr_is_num"),
+    ("crm_deals", "deal_value", "money", None),
+    ("crm_deals", "first_contact_date", "date", None),
+    ("crm_deals", "last_activity_date", "date", None),
+    ("crm_deals", "expected_close_date", "date", None),
+    ("ad_spend", "month_label", "month", None),
+    ("ad_spend", "budget", "number", None),
+    ("ad_spend", "spend", "number", None),
+    ("ad_spend", "impressions", "count", None),
+    ("ad_spend", "clicks", "count", None),
+    ("ad_spend", "cpm", "number", None),
+    ("ad_spend", "cpc", "number", None),
+    ("ad_spend", "conversions", "count", None),
+    ("ad_spend", "cost_per_conversion", "number", None),
 )
 
 
@@ -81,19 +78,19 @@ def unparsed_value_report(sheets: SheetTables) -> DataFrame:
     One aggregation per table computes all of its columns in a single scan.
     """
     parts = []
-    for table in dict.fromkeys(t for t, _, _ in CLEANING_RULES):
-        rules = [(column, rule) for t, column, rule in CLEANING_RULES if t == table]
-        raw = getattr(sheets, table)
+    for table in dict.fromkeys(t for t, _, _, _ in CLEANING_RULES):
+        rules = [(column, rule, flag) for t, column, rule, flag in CLEANING_RULES if t == table]
+        raw = stage_cells(getattr(sheets, table), {column: rule for column, rule, _ in rules})
         aggs = []
-        for column, rule in rules:
+        for column, rule, flag in rules:
             present = F.col(column).isNotNull()
             aggs += [F.count(column).alias(f"{column}__n"),
-                     F.count_if(present & rule().isNull()).alias(f"{column}__u")]
+                     F.count_if(present & staged(column, rule, flag).isNull()).alias(f"{column}__u")]
         totals = raw.agg(*aggs)
         entries = F.array(*[
             F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
                      F.col(f"{column}__n").alias("non_null"), F.col(f"{column}__u").alias("unparsed"))
-            for column, _ in rules
+            for column, _, _ in rules
         ])
         parts.append(totals.select(F.inline(entries)))
     return reduce(DataFrame.union, parts)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelspark.functions.duckdb_rules import with_prelude
-from funnelspark.functions.parsing import parse_date
+from funnelspark.functions.parsing import stage_cells, staged
 from funnelspark.sources.sheets import SheetTables
 
 # The date columns whose unreadable values reject a workbook.
@@ -37,9 +37,9 @@ def bad_date_rows(sheets: SheetTables) -> DataFrame:
     """Rows whose strict date is present but unreadable: workbook, table_name, raw value, loaded_at."""
     parts = []
     for table, column in STRICT_DATE_COLUMNS:
-        raw = getattr(sheets, table)
+        raw = stage_cells(getattr(sheets, table).select("workbook", column, "loaded_at"), {column: "date"})
         parts.append(
-            raw.where(F.col(column).isNotNull() & parse_date(column).isNull())
+            raw.where(F.col(column).isNotNull() & staged(column, "date").isNull())
             .select("workbook", F.lit(table).alias("table_name"),
                     F.col(column).alias("raw_value"), "loaded_at")
         )
