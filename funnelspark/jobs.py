@@ -267,3 +267,18 @@ def unparsed_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """See :attr:`MarketingModel.repeated_row_report`."""
     return model(spark, tables_dir).repeated_row_report
+
+
+def kpi_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """See :attr:`MarketingModel.kpi_tiles`."""
+    return model(spark, tables_dir).kpi_tiles
+
+
+def ceo_memo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """See :attr:`MarketingModel.ceo_memo`."""
+    return model(spark, tables_dir).ceo_memo
+
+
+def insights_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """See :attr:`MarketingModel.insights_report`."""
+    return model(spark, tables_dir).insights_report

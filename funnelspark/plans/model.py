@@ -19,7 +19,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from funnelspark.operators import ads, channels, cleaning, forecast, kpis, quality, rollups, sales, validity
+from funnelspark.operators import (
+    ads, channels, cleaning, forecast, kpis, quality, reports, rollups, sales, validity,
+)
 from funnelspark.operators.joins import BROADCAST_ROW_LIMIT, MeasuredSide
 from funnelspark.sources.sheets import SheetTables
 
@@ -301,3 +303,18 @@ class MarketingModel:
     @cached_property
     def repeated_row_report(self) -> DataFrame:
         return quality.repeated_row_report(self.sheets)
+
+    # -- display text ----------------------------------------------------------
+
+    @cached_property
+    def kpi_tiles(self) -> DataFrame:
+        return reports.kpi_tiles(self.kpi_figures)
+
+    @cached_property
+    def ceo_memo(self) -> DataFrame:
+        return reports.ceo_memo(self.kpi_figures, self.platform_cpa_comparison)
+
+    @cached_property
+    def insights_report(self) -> DataFrame:
+        return reports.insights_report(self.kpi_figures, self.best_worst_platform, self.lead_to_won_rollup,
+                                       self.forecast_vs_targets)

@@ -238,3 +238,31 @@ def test_empty_tables(spark):
     assert m.kpi_summary.count() == 0
     assert m.portfolio_kpi_summary.count() == 19
     assert m.ads_by_platform.count() == 0
+
+
+def test_kpi_tiles_text(model):
+    tiles = {r.position: (r.label, r.text) for r in model.kpi_tiles.collect()}
+    assert tiles == {
+        1: ("Website sessions", "5,000"), 2: ("Website inquiries", "70"), 3: ("Website CVR", "1.40%"),
+        4: ("Social impressions", "10,000"), 5: ("Email delivered", "4,000"), 6: ("Email open rate", "25.0%"),
+        7: ("Ad spend", "€5,200"), 8: ("Ad CPA (blended)", "€130.00"),
+    }
+
+
+def test_number_formats_round_half_to_even(spark):
+    from funnelspark.operators.reports import euros, percent, whole
+    df = spark.createDataFrame([(2.5, 2.675, 0.014265, 1234.565)], "a double, b double, c double, d double")
+    row = df.select(whole(F.col("a")), euros(F.col("b"), 2), percent(F.col("c"), 2), euros(F.col("d"), 2)).first()
+    assert tuple(row) == ("2", "€2.67", "1.43%", f"€{1234.565:,.2f}")
+
+
+def test_memo_and_report_lines(model):
+    memo = model.ceo_memo.orderBy("section", "position").collect()
+    assert any(r.text.startswith("Website: 5,000 sessions, 70 inquiries (CVR 1.40%)") for r in memo)
+    assert any("Cheapest platform: Meta Ads at CPA ~€50" in r.text for r in memo)
+    report = {(r.section, r.position): r.text for r in model.insights_report.collect()}
+    assert report[("best and worst platform", 1)] == "Best: Meta Ads (CPA ~€50.00)"
+    assert report[("best and worst platform", 2)] == "Worst: Print (CPA ~n/a)"
+    assert report[("conversion", 1)] == "Overall lead to won: 25.0%"
+    assert report[("forecast", 2)] == "Closed won so far: Delegates=2, Sponsors=1"
+    assert all(len(text) <= 120 for (section, _), text in report.items() if section == "forecast")
