@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelspark.plans import bundle
 from funnelspark.plans.model import MarketingModel
+from funnelspark.session import work_dir
+from funnelspark.sources import cells
 from funnelspark.sources.sheets import read_sheet_tables
 
 
@@ -282,3 +285,44 @@ def ceo_memo(spark: SparkSession, tables_dir: str) -> DataFrame:
 def insights_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """See :attr:`MarketingModel.insights_report`."""
     return model(spark, tables_dir).insights_report
+
+
+# -- raw uploads in cell form --------------------------------------------------
+
+
+def sheet_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sheet of every upload in ``workbook_cells``, in workbook order."""
+    return cells.sheet_catalog(cells.read_cells(spark, tables_dir))
+
+
+def workbook_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads in ``workbook_cells`` that miss a required sheet or header."""
+    return cells.workbook_validation(cells.read_cells(spark, tables_dir))
+
+
+def bind_workbook_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per data row of the required sheets of each complete upload."""
+    raw = cells.read_cells(spark, tables_dir)
+    return cells.bind_workbook_rows(raw, cells.workbook_validation(raw))
+
+
+# -- whole jobs that write the model -------------------------------------------
+
+
+def marketing_model_bundle(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clean, compute and write the eight model tables; return table names and row counts.
+
+    Output goes to ``output_dir``, by default a folder under the shared
+    checkpoint folder; each run adds a new run folder and manifest.
+    """
+    target = output_dir or work_dir(spark, "marketing_model_bundle")
+    return bundle.write_model_bundle(model(spark, tables_dir), target)
+
+
+def upload_model_bundle(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The whole job for raw uploads: validate, bind, clean, compute and write the eight tables."""
+    raw = cells.read_cells(spark, tables_dir)
+    records = cells.bind_workbook_rows(raw, cells.workbook_validation(raw))
+    sheets = cells.bound_sheet_tables(records, raw)
+    target = output_dir or work_dir(spark, "upload_model_bundle")
+    return bundle.write_model_bundle(MarketingModel(sheets), target)

@@ -48,3 +48,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor shares")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="funnelspark-checkpoint-"))
     return sc.getCheckpointDir()
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A stable folder for ``name`` under the shared checkpoint folder.
+
+    With ``spark.checkpoint.dir`` set, the same job writes to the same place in
+    every session, so reruns and restarts find their earlier output.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir")
+    base = configured or checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/funnelspark/{name}"

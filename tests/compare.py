@@ -27,7 +27,20 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return columns, rel.fetchall()
 
 
+def _struct(value):
+    """A struct value, from Spark (Row) or DuckDB (dict), as a tuple of its fields."""
+    if hasattr(value, "asDict"):
+        return tuple(_norm(v) for v in value)
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
+    return _norm(value)
+
+
 def _norm(value):
+    if isinstance(value, dict):
+        return tuple(sorted((k, _struct(v)) for k, v in value.items()))
+    if hasattr(value, "asDict"):
+        return _struct(value)
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"

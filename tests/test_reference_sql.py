@@ -8,13 +8,15 @@ import pytest
 from compare import diff, duckdb_rows
 from funnelspark import jobs
 
-MODULES = ("cleaning", "validity", "kpis", "ads", "channels", "sales", "forecast", "rollups", "quality")
+MODULES = tuple(f"funnelspark.operators.{name}" for name in (
+    "cleaning", "validity", "kpis", "ads", "channels", "sales", "forecast", "rollups", "quality",
+)) + ("funnelspark.sources.cells", "funnelspark.plans.bundle")
 
 
 def reference_queries() -> dict[str, str]:
     found = {}
     for name in MODULES:
-        module = importlib.import_module(f"funnelspark.operators.{name}")
+        module = importlib.import_module(name)
         for key, value in vars(module).items():
             if key.endswith("_SQL") and not key.startswith("_"):
                 found[key[: -len("_SQL")].lower()] = value
