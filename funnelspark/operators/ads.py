@@ -47,7 +47,13 @@ def cpa_order() -> list:
 
 def ads_by_platform(ads: DataFrame) -> DataFrame:
     """Per workbook and platform: totals, cpc, cpa and the cost-per-conversion rank."""
-    ranked = rank_within(platform_totals(ads), "workbook", cpa_order())
+    return rank_platforms(platform_totals(ads))
+
+
+def rank_platforms(totals: DataFrame) -> DataFrame:
+    """Rank per-platform totals of each workbook by cost per conversion."""
+    with_rates = totals.withColumns({"cpc": ratio("spend", "clicks"), "cpa": ratio("spend", "conversions")})
+    ranked = rank_within(with_rates, "workbook", cpa_order())
     return ranked.select("workbook", "platform", "spend", "clicks", "impressions", "conversions",
                          "cpc", "cpa", "rank")
 

@@ -28,7 +28,23 @@ AD_RULES = {"month_label": "month", "budget": "number", "spend": "number", "impr
             "cost_per_conversion": "number"}
 
 
-def clean_website_traffic(raw: DataFrame) -> DataFrame:
+# Columns of each clean table, in order.
+CLEAN_COLUMNS = {
+    "clean_website_traffic": ("row_id", "workbook", "week_starting", "sessions", "ticket_inquiries",
+                              "bounce_rate", "conversion_rate", "loaded_at"),
+    "clean_social_media": ("row_id", "workbook", "week_starting", "platform", "impressions", "engagements",
+                           "link_clicks", "engagement_rate", "loaded_at"),
+    "clean_email_campaigns": ("row_id", "workbook", "send_date", "campaign", "delivered", "opens", "clicks",
+                              "ticket_inquiries", "revenue_attributed", "open_rate", "ctr", "loaded_at"),
+    "clean_sales_deals": ("row_id", "workbook", "company", "lead_source", "lead_source_std", "ticket_type",
+                          "ticket_category", "deal_stage", "stage_norm", "deal_value", "first_contact_date",
+                          "last_activity_date", "expected_close_date", "notes", "loaded_at"),
+    "clean_ad_spend": ("row_id", "workbook", "month_label", "month_dt", "platform", "budget", "spend",
+                       "impressions", "clicks", "cpm", "cpc", "conversions", "cost_per_conversion", "loaded_at"),
+}
+
+
+def clean_website_traffic(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Weeks parsed, bounce rate coerced unscaled, conversion-rate points made fractions."""
     return stage_cells(raw, WEB_RULES).select(
         "row_id", "workbook",
@@ -36,22 +52,22 @@ def clean_website_traffic(raw: DataFrame) -> DataFrame:
         "sessions", "ticket_inquiries",
         staged("bounce_rate", "number").alias("bounce_rate"),
         staged("conversion_rate", "points").alias("conversion_rate"),
-        "loaded_at",
+        "loaded_at", *keep,
     )
 
 
-def clean_social_media(raw: DataFrame) -> DataFrame:
+def clean_social_media(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Weeks parsed and engagement rates read from number cells or percent text."""
     return stage_cells(raw, SOCIAL_RULES).select(
         "row_id", "workbook",
         staged("week_starting", "date").alias("week_starting"),
         "platform", "impressions", "engagements", "link_clicks",
         staged("engagement_rate", "percent", "engagement_rate_is_num").alias("engagement_rate"),
-        "loaded_at",
+        "loaded_at", *keep,
     )
 
 
-def clean_email_campaigns(raw: DataFrame) -> DataFrame:
+def clean_email_campaigns(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Send dates parsed, open rate and click rate read, revenue as double."""
     return stage_cells(raw, EMAIL_RULES).select(
         "row_id", "workbook",
@@ -60,11 +76,11 @@ def clean_email_campaigns(raw: DataFrame) -> DataFrame:
         F.col("revenue_attributed").cast("double").alias("revenue_attributed"),
         staged("open_rate", "percent", "open_rate_is_num").alias("open_rate"),
         staged("ctr", "percent", "ctr_is_num").alias("ctr"),
-        "loaded_at",
+        "loaded_at", *keep,
     )
 
 
-def clean_sales_deals(raw: DataFrame) -> DataFrame:
+def clean_sales_deals(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Amounts, lenient dates, standard lead sources, ticket categories and stages.
 
     Unreadable dates become NULL here (the pipeline export is never rejected
@@ -87,17 +103,17 @@ def clean_sales_deals(raw: DataFrame) -> DataFrame:
         staged("first_contact_date", "date").alias("first_contact_date"),
         staged("last_activity_date", "date").alias("last_activity_date"),
         staged("expected_close_date", "date").alias("expected_close_date"),
-        "notes", "loaded_at",
+        "notes", "loaded_at", *keep,
     )
 
 
-def clean_ad_spend(raw: DataFrame) -> DataFrame:
+def clean_ad_spend(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Month labels parsed per value; money measures as double, counts truncated."""
     measures = [staged(c, rule).alias(c) for c, rule in AD_RULES.items() if c != "month_label"]
     return stage_cells(raw, AD_RULES).select(
         "row_id", "workbook", "month_label",
         staged("month_label", "month").alias("month_dt"),
-        "platform", *measures, "loaded_at",
+        "platform", *measures, "loaded_at", *keep,
     )
 
 

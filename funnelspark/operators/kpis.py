@@ -183,13 +183,22 @@ def _with_rates(totals: DataFrame) -> DataFrame:
     })
 
 
+def measure_totals(measures: DataFrame) -> DataFrame:
+    """Sums of every channel measure per workbook (NULL when nothing was summed)."""
+    return measures.groupBy("workbook").agg(*[F.sum(name).alias(name) for name in MEASURES])
+
+
+def figures_from_totals(totals: DataFrame, workbooks: DataFrame | None = None) -> DataFrame:
+    """The nineteen figures from measure totals; with ``workbooks``, one row for each of them."""
+    rows = workbooks.join(totals, "workbook", "left") if workbooks is not None else totals
+    filled = rows.select("workbook", *[F.coalesce(F.col(name), F.lit(0).cast(dtype)).alias(name)
+                                       for name, dtype in MEASURES.items()])
+    return _with_rates(filled)
+
+
 def kpi_figures(measures: DataFrame, workbooks: DataFrame) -> DataFrame:
     """All nineteen figures of each valid workbook side by side, one row per workbook."""
-    sums = measures.groupBy("workbook").agg(*[F.sum(name).alias(name) for name in MEASURES])
-    totals = workbooks.join(sums, "workbook", "left").select(
-        "workbook", *[F.coalesce(F.col(name), F.lit(0).cast(dtype)).alias(name)
-                      for name, dtype in MEASURES.items()])
-    return _with_rates(totals)
+    return figures_from_totals(measure_totals(measures), workbooks)
 
 
 def unpivot_kpis(figures: DataFrame, keys: tuple[str, ...] = ("workbook",)) -> DataFrame:

@@ -19,25 +19,34 @@ from funnelspark.functions.text import (
 from funnelspark.operators.ranking import rank_within
 
 
-def sales_by_lead_source(deals: DataFrame) -> DataFrame:
-    """Leads, exact wins and losses, lead-to-won rate and won revenue per standard source,
-    ranked by won revenue, then leads, then source name."""
+def lead_source_totals(deals: DataFrame) -> DataFrame:
+    """Leads, exact wins and losses and exact-won revenue per workbook and standard source."""
     stage = F.col("deal_stage")
-    totals = (
+    return (
         deals.groupBy("workbook", "lead_source_std")
         .agg(F.count(F.lit(1)).alias("leads"),
              F.count_if(is_exact_won(stage)).alias("closed_won"),
              F.count_if(is_exact_lost(stage)).alias("closed_lost"),
              F.coalesce(F.sum(F.when(is_exact_won(stage), F.col("deal_value"))), F.lit(0.0))
              .alias("revenue_won"))
-        .withColumn("lead_to_won_rate", ratio("closed_won", "leads"))
     )
-    ranked = rank_within(totals, "workbook", [
+
+
+def rank_lead_sources(totals: DataFrame) -> DataFrame:
+    """Lead-to-won rate and rank by won revenue, then leads, then source name."""
+    with_rate = totals.withColumn("lead_to_won_rate", ratio("closed_won", "leads"))
+    ranked = rank_within(with_rate, "workbook", [
         F.col("revenue_won").desc(), F.col("leads").desc(), F.col("lead_source_std").asc()])
     return ranked.select("workbook", "lead_source_std", "leads", "closed_won", "closed_lost",
                          "lead_to_won_rate", "revenue_won", "rank")
 
 
+def sales_by_lead_source(deals: DataFrame) -> DataFrame:
+    """Leads, exact wins and losses, lead-to-won rate and won revenue per standard source,
+    ranked by won revenue, then leads, then source name."""
+    return rank_lead_sources(lead_source_totals(deals))
+
+
 def top_lead_sources(by_source: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best-ranked lead sources of each workbook."""
     return by_source.where(F.col("rank") <= k).select(

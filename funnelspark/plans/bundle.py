@@ -46,12 +46,19 @@ def write_model_bundle(model: MarketingModel, output_dir: str, fmt: str = "parqu
                        run_id: str | None = None) -> DataFrame:
     """Write the eight tables of ``model`` as a new run; return ``table_name, rows``."""
     spark = model.sheets.web_traffic.sparkSession
+    clean = {name: getattr(model, name) for name in CLEAN_TABLES}
+    return write_bundle(spark, clean, output_dir, fmt, run_id)
+
+
+def write_bundle(spark: SparkSession, clean: dict[str, DataFrame], output_dir: str, fmt: str = "parquet",
+                 run_id: str | None = None) -> DataFrame:
+    """Write the five clean tables of valid workbooks and the three tables computed from them."""
     run_id = run_id or new_run_id()
     run_dir = os.path.join(output_dir, "runs", run_id)
     paths = {name: os.path.join(run_dir, name) for name in BUNDLE_TABLES}
 
     for name in CLEAN_TABLES:
-        _write(getattr(model, name), paths[name], fmt)
+        _write(clean[name], paths[name], fmt)
     written = {name: spark.read.format(fmt).load(paths[name]) for name in CLEAN_TABLES}
     web, social, email = (written["clean_website_traffic"], written["clean_social_media"],
                           written["clean_email_campaigns"])

@@ -44,14 +44,22 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return float(f"{value:.9g}")
+        return value
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
     return value
 
 
+def _rounded(value):
+    if isinstance(value, float) and not math.isnan(value):
+        return float(f"{value:.6g}")
+    if isinstance(value, tuple):
+        return tuple(_rounded(v) for v in value)
+    return value
+
+
 def _key(row: tuple) -> tuple:
-    return tuple((v is None, "" if v is None else str(type(v)), "" if v is None else v) for v in row)
+    return tuple((v is None, "" if v is None else str(type(v)), "" if v is None else _rounded(v)) for v in row)
 
 
 def normalized(rows) -> list[tuple]:
@@ -61,6 +69,8 @@ def normalized(rows) -> list[tuple]:
 def _close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     return a == b
 
 
