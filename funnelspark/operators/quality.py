@@ -16,6 +16,7 @@ from funnelspark.functions.text import (
     clean_label, normalize_stage, standard_lead_source, ticket_category,
 )
 from funnelspark.functions import duckdb_rules as duck
+from funnelspark.operators.joins import MeasuredSide
 from funnelspark.sources.sheets import SheetTables
 
 
@@ -100,14 +101,24 @@ def repeated_row_report(sheets: SheetTables) -> DataFrame:
     """Per table and workbook: groups of rows equal in all columns but ids and load times.
 
     NULLs are equal to NULLs (grouping treats them so) and text compares exactly.
+    Rows are first grouped by a 64-bit hash of their content, which moves only
+    the hash through the shuffle; rows whose hash occurs once cannot repeat
+    another row. Only rows of colliding hashes are then grouped by their full
+    content, so the result stays exact. The candidate list is broadcast when
+    its measured size allows, so long texts then cross the network only for
+    candidate repeats.
     """
     parts = []
     for table, raw in sheets.items():
         content = [c for c in raw.columns if c not in ("row_id", "loaded_at")]
-        groups = raw.groupBy(*content).agg(F.count(F.lit(1)).alias("copies")) \
-            .where(F.col("copies") >= 2)
+        hashed = raw.select(*content, F.xxhash64(*[F.col(c) for c in content]).alias("__content_hash"))
+        candidates = (hashed.groupBy("workbook", "__content_hash").agg(F.count(F.lit(1)).alias("__n"))
+                      .where(F.col("__n") >= 2).select("workbook", "__content_hash"))
+        repeats = (MeasuredSide(candidates).semi_join(hashed, ["workbook", "__content_hash"])
+                   .groupBy(*content).agg(F.count(F.lit(1)).alias("copies"))
+                   .where(F.col("copies") >= 2))
         parts.append(
-            groups.groupBy("workbook")
+            repeats.groupBy("workbook")
             .agg(F.count(F.lit(1)).alias("groups"), F.sum(F.col("copies") - 1).alias("repeated_rows"))
             .select(F.lit(table).alias("table_name"), "workbook", "groups", "repeated_rows")
         )
