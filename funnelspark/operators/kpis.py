@@ -229,7 +229,7 @@ def portfolio_kpi_summary(measures: DataFrame, workbooks: DataFrame) -> DataFram
 
 
 # Reference SQL (DuckDB, raw tables as views) for tests of the functions above.
-_KPI_CTES = f"""
+KPI_FIGURES_CTES = f"""
 , wk AS (
   SELECT workbook, sessions, ticket_inquiries, {safe_div('ticket_inquiries', 'sessions')} AS cvr FROM (
     SELECT v.workbook, CAST(coalesce(sum(w.sessions), 0) AS BIGINT) AS sessions,
@@ -281,13 +281,13 @@ _KPI_CTES = f"""
 )
 """
 
-WEBSITE_KPIS_SQL = with_prelude(_KPI_CTES + "SELECT * FROM wk")
-SOCIAL_KPIS_SQL = with_prelude(_KPI_CTES + "SELECT * FROM sk")
-EMAIL_KPIS_SQL = with_prelude(_KPI_CTES + "SELECT * FROM ek")
-AD_KPIS_SQL = with_prelude(_KPI_CTES + "SELECT * FROM ak")
-SALES_KPIS_SQL = with_prelude(_KPI_CTES + "SELECT * FROM dk")
+WEBSITE_KPIS_SQL = with_prelude(KPI_FIGURES_CTES + "SELECT * FROM wk")
+SOCIAL_KPIS_SQL = with_prelude(KPI_FIGURES_CTES + "SELECT * FROM sk")
+EMAIL_KPIS_SQL = with_prelude(KPI_FIGURES_CTES + "SELECT * FROM ek")
+AD_KPIS_SQL = with_prelude(KPI_FIGURES_CTES + "SELECT * FROM ak")
+SALES_KPIS_SQL = with_prelude(KPI_FIGURES_CTES + "SELECT * FROM dk")
 
-KPI_SUMMARY_SQL = with_prelude(_KPI_CTES + "\nUNION ALL\n".join(
+KPI_SUMMARY_SQL = with_prelude(KPI_FIGURES_CTES + "\nUNION ALL\n".join(
     f"SELECT workbook, CAST({pos} AS BIGINT) AS position, '{area}' AS area, '{metric}' AS metric, "
     f"CAST({column} AS DOUBLE) AS value FROM figures"
     for pos, (area, metric, column) in enumerate(KPI_ROWS, start=1)
@@ -317,7 +317,7 @@ _PORTFOLIO_TOTALS = f"""
 )
 """
 
-PORTFOLIO_KPI_SUMMARY_SQL = with_prelude(_KPI_CTES + _PORTFOLIO_TOTALS + "\nUNION ALL\n".join(
+PORTFOLIO_KPI_SUMMARY_SQL = with_prelude(KPI_FIGURES_CTES + _PORTFOLIO_TOTALS + "\nUNION ALL\n".join(
     f"SELECT CAST({pos} AS BIGINT) AS position, '{area}' AS area, '{metric}' AS metric, "
     f"CAST({column} AS DOUBLE) AS value FROM grand"
     for pos, (area, metric, column) in enumerate(KPI_ROWS, start=1)

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelspark.functions.duckdb_rules import with_prelude
 from funnelspark.operators.forecast import TARGETS
+from funnelspark.operators.kpis import KPI_FIGURES_CTES
 
 NOT_AVAILABLE = "n/a"
 
@@ -194,3 +196,19 @@ def insights_report(figures: DataFrame, best_worst: DataFrame, rollup: DataFrame
     return _lines(df, ["workbook"], [("kpi snapshot", snapshot), ("best and worst platform", platforms),
                                      ("conversion", conversion), ("forecast", forecast_lines),
                                      ("recommendations", actions)])
+
+
+# Reference SQL (DuckDB, raw tables as views) for tests of the tiles.
+_TILE_SQL_FORMATS = {
+    "whole": "format('{{:,.0f}}', CAST({} AS DOUBLE))",
+    "percent1": "format('{{:.1f}}', {} * 100.0) || '%'",
+    "percent2": "format('{{:.2f}}', {} * 100.0) || '%'",
+    "euros0": "'€' || format('{{:,.0f}}', CAST({} AS DOUBLE))",
+    "euros2": "'€' || format('{{:,.2f}}', CAST({} AS DOUBLE))",
+}
+
+KPI_TILES_SQL = with_prelude(KPI_FIGURES_CTES + "\nUNION ALL\n".join(
+    f"SELECT workbook, CAST({pos} AS BIGINT) AS position, '{label}' AS label, "
+    f"coalesce({_TILE_SQL_FORMATS[fmt].format(column)}, 'n/a') AS text FROM figures"
+    for pos, label, column, fmt in TILES
+))
