@@ -12,31 +12,44 @@ BROADCAST_ROW_LIMIT = 200_000
 
 
 class MeasuredSide:
-    """A small join side, persisted once and counted, then broadcast if it fits.
+    """A small join side whose size is measured before it is broadcast.
 
-    Beyond the limit the join falls back to a shuffle join, where adaptive
-    execution splits skewed partitions of the large side.
+    At most ``limit + 1`` rows are fetched in one job. When the side fits, those
+    rows are the broadcast side (nothing is computed twice); beyond the limit
+    the join falls back to a shuffle join, where adaptive execution splits
+    skewed partitions of the large side.
     """
 
     def __init__(self, df: DataFrame, limit: int = BROADCAST_ROW_LIMIT):
-        self.df = df.persist()
+        self.df = df
         self.limit = limit
-        self._rows: int | None = None
+        self._small: DataFrame | None = None
+        self._fits: bool | None = None
+
+    def _measure(self) -> None:
+        if self._fits is None:
+            rows = self.df.limit(self.limit + 1).collect()
+            self._fits = len(rows) <= self.limit
+            if self._fits:
+                self._small = self.df.sparkSession.createDataFrame(rows, self.df.schema)
+                self._empty = not rows
 
     @property
-    def rows(self) -> int:
-        if self._rows is None:
-            self._rows = self.df.count()
-        return self._rows
+    def empty(self) -> bool:
+        self._measure()
+        return bool(self._fits and self._empty)
 
     def side(self) -> DataFrame:
-        return F.broadcast(self.df) if self.rows <= self.limit else self.df
+        self._measure()
+        return F.broadcast(self._small) if self._fits else self.df
 
     def anti_join(self, big: DataFrame, on: str | list[str]) -> DataFrame:
         """Rows of ``big`` without a match; no join at all when this side is empty."""
-        if self.rows == 0:
+        if self.empty:
             return big
         return big.join(self.side(), on, "left_anti").select(*big.columns)
 
     def semi_join(self, big: DataFrame, on: str | list[str]) -> DataFrame:
+        if self.empty:
+            return big.limit(0)
         return big.join(self.side(), on, "left_semi").select(*big.columns)

@@ -171,7 +171,7 @@ def channel_measures(web: DataFrame, social: DataFrame, email: DataFrame, ads: D
     return reduce(DataFrame.union, parts)
 
 
-def _with_rates(totals: DataFrame) -> DataFrame:
+def with_rates(totals: DataFrame) -> DataFrame:
     return totals.withColumns({
         "web_cvr": ratio("web_ticket_inquiries", "web_sessions"),
         "social_engagement_rate": ratio("social_engagements", "social_impressions"),
@@ -193,11 +193,15 @@ def figures_from_totals(totals: DataFrame, workbooks: DataFrame | None = None) -
     rows = workbooks.join(totals, "workbook", "left") if workbooks is not None else totals
     filled = rows.select("workbook", *[F.coalesce(F.col(name), F.lit(0).cast(dtype)).alias(name)
                                        for name, dtype in MEASURES.items()])
-    return _with_rates(filled)
+    return with_rates(filled)
 
 
-def kpi_figures(measures: DataFrame, workbooks: DataFrame) -> DataFrame:
-    """All nineteen figures of each valid workbook side by side, one row per workbook."""
+def kpi_figures(measures: DataFrame, workbooks: DataFrame | None = None) -> DataFrame:
+    """All nineteen figures per workbook side by side, one row per workbook.
+
+    ``measures`` holds every row of the five tables, so every workbook that has
+    any row gets a figure row; ``workbooks`` restricts (and completes) the list.
+    """
     return figures_from_totals(measure_totals(measures), workbooks)
 
 
@@ -211,21 +215,25 @@ def unpivot_kpis(figures: DataFrame, keys: tuple[str, ...] = ("workbook",)) -> D
     return figures.select(*keys, F.inline(entries))
 
 
-def kpi_summary(measures: DataFrame, workbooks: DataFrame) -> DataFrame:
+def kpi_summary(measures: DataFrame, workbooks: DataFrame | None = None) -> DataFrame:
     """The nineteen headline KPIs of each valid workbook as a long table in fixed order."""
     return unpivot_kpis(kpi_figures(measures, workbooks))
 
 
-def portfolio_kpi_summary(measures: DataFrame, workbooks: DataFrame) -> DataFrame:
+def portfolio_kpi_summary(measures: DataFrame, workbooks: DataFrame | None = None) -> DataFrame:
     """The nineteen KPIs over all valid workbooks at once, as if they were one workbook.
 
     Sums are taken per workbook first, restricted to valid workbooks, then summed
     again; rates are ratios of the grand totals, never averages of workbook rates.
     """
-    per_workbook = kpi_figures(measures, workbooks)
-    grand = per_workbook.agg(*[F.coalesce(F.sum(name), F.lit(0).cast(dtype)).alias(name)
-                               for name, dtype in MEASURES.items()])
-    return unpivot_kpis(_with_rates(grand), keys=())
+    return portfolio_from_figures(kpi_figures(measures, workbooks))
+
+
+def portfolio_from_figures(figures: DataFrame) -> DataFrame:
+    """Re-aggregate per-workbook figures into the nineteen portfolio KPIs."""
+    grand = figures.agg(*[F.coalesce(F.sum(name), F.lit(0).cast(dtype)).alias(name)
+                          for name, dtype in MEASURES.items()])
+    return unpivot_kpis(with_rates(grand), keys=())
 
 
 # Reference SQL (DuckDB, raw tables as views) for tests of the functions above.

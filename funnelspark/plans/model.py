@@ -133,7 +133,9 @@ class MarketingModel:
 
     @cached_property
     def kpi_figures(self) -> DataFrame:
-        return kpis.kpi_figures(self.channel_measures, self.valid_workbooks)
+        # The channel union holds every row of every table, so its totals list
+        # every workbook; dropping rejected ones leaves exactly the valid ones.
+        return kpis.figures_from_totals(self.drop_rejected(kpis.measure_totals(self.channel_measures)))
 
     @cached_property
     def kpi_summary(self) -> DataFrame:
@@ -141,7 +143,7 @@ class MarketingModel:
 
     @cached_property
     def portfolio_kpi_summary(self) -> DataFrame:
-        return kpis.portfolio_kpi_summary(self.channel_measures, self.valid_workbooks)
+        return kpis.portfolio_from_figures(self.kpi_figures)
 
     # -- paid ads ------------------------------------------------------------
 
