@@ -63,14 +63,22 @@ def ticket_category(ticket_type: Column,
     return result.otherwise(default)
 
 
+# Inserted after every non-letter so that ``initcap``, which starts a word only
+# after a space, starts one there too; removed again afterwards.
+_WORD_BREAK = "\u0000 "
+
+
 def title_case(c: Column) -> Column:
     """Upper-case every letter that starts the text or follows a non-letter.
 
     All other letters become lower case, so ``follow-up`` gives ``Follow-Up`` and
-    ``2nd call`` gives ``2Nd Call`` (Spark's ``initcap`` only splits at spaces).
+    ``2nd call`` gives ``2Nd Call``. Spark's ``initcap`` only starts words after a
+    space, so a break marker plus a space is inserted after each non-letter,
+    ``initcap`` runs, and the markers are removed. Every step is a codegen-able
+    string function (no lambda), so the expression stays in whole-stage codegen.
     """
-    runs = F.regexp_extract_all(c, F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    return F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+    marked = F.regexp_replace(c, r"(\P{L})", "$1" + _WORD_BREAK)
+    return F.replace(F.initcap(marked), F.lit(_WORD_BREAK), F.lit(""))
 
 
 def normalize_stage(stage: Column) -> Column:
