@@ -21,9 +21,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelspark.functions import duckdb_rules as duck
 from funnelspark.functions.duckdb_rules import with_prelude
 from funnelspark.operators import ads, kpis, sales
 from funnelspark.plans.model import MarketingModel
+from funnelspark.sources.cells import BIND_WORKBOOK_ROWS_SQL, SHEET_HEADERS
+from funnelspark.sources.sheets import SHEET_NAMES, SHEET_SCHEMAS
 
 CLEAN_TABLES = ("clean_website_traffic", "clean_social_media", "clean_email_campaigns",
                 "clean_sales_deals", "clean_ad_spend")
@@ -116,3 +119,36 @@ UNION ALL SELECT 'sales_by_lead_source', count(*) FROM (SELECT DISTINCT workbook
 UNION ALL SELECT 'ads_by_platform', count(*)
   FROM (SELECT DISTINCT workbook, platform FROM clean_ads WHERE platform IS NOT NULL)
 """)
+
+
+def _bound_sheet_sql() -> str:
+    """DuckDB CTEs that rebuild the five sheet tables from ``workbook_cells``."""
+    whole = {"sessions", "ticket_inquiries", "impressions", "engagements", "link_clicks", "delivered",
+             "opens", "clicks", "revenue_attributed"}
+    flagged = {"engagement_rate", "open_rate", "ctr"}
+    bound = BIND_WORKBOOK_ROWS_SQL.replace("\nSELECT r.workbook", "\n, bound AS (SELECT r.workbook", 1) + ")"
+    ctes = [bound, ", loads AS (SELECT workbook, max(loaded_at) AS loaded_at FROM workbook_cells GROUP BY workbook)"]
+    for table, sheet in SHEET_NAMES.items():
+        values = {"row_id": "b.row_num", "workbook": "b.workbook", "loaded_at": "l.loaded_at"}
+        for header, column in SHEET_HEADERS[sheet].items():
+            text = f"(b.fields['{header}']).text"
+            if column in whole and table != "ad_spend":
+                n = duck.number(text)
+                values[column] = f"(CASE WHEN {n} = floor({n}) THEN TRY_CAST({n} AS BIGINT) END)"
+            else:
+                values[column] = text
+            if column in flagged:
+                values[f"{column}_is_num"] = f"(b.fields['{header}']).is_num"
+        select = ", ".join(
+            f"CAST({values.get(f.name, 'NULL')} AS {_DUCK_TYPES[f.dataType.simpleString()]}) AS {f.name}"
+            for f in SHEET_SCHEMAS[table].fields)
+        ctes.append(f", {table} AS (SELECT {select} FROM bound b JOIN loads l ON l.workbook = b.workbook "
+                    f"WHERE b.sheet = '{sheet}')")
+    return "".join(ctes)
+
+
+_DUCK_TYPES = {"bigint": "BIGINT", "string": "VARCHAR", "boolean": "BOOLEAN", "timestamp_ntz": "TIMESTAMP",
+               "decimal(18,4)": "DECIMAL(18,4)"}
+
+# Reference SQL for the upload job: the same counts, over sheet tables rebuilt from the cells.
+UPLOAD_MODEL_BUNDLE_SQL = _bound_sheet_sql() + MARKETING_MODEL_BUNDLE_SQL.replace("\nWITH\n", "\n,", 1)
