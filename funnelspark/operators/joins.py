@@ -53,3 +53,7 @@ class MeasuredSide:
         if self.empty:
             return big.limit(0)
         return big.join(self.side(), on, "left_semi").select(*big.columns)
+
+    def join(self, big: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+        """Join ``big`` (left) with this side; broadcast when it fits, shuffle otherwise."""
+        return big.join(self.side(), on, how)

@@ -128,9 +128,12 @@ def bind_workbook_rows(cells: DataFrame, validation: DataFrame) -> DataFrame:
         .groupBy("workbook", "sheet", F.col("text").alias("header"))
         .agg(F.min("col_num").alias("col_num"))
     )
+    # Header lists are small (one row per sheet column); broadcasting them keeps
+    # the cells of a very large upload from meeting in one join partition.
     entries = (
-        usable.where((F.col("row_num") >= 1) & ~F.col("text").isin(*MISSING_TOKENS))
-        .join(headers, ["workbook", "sheet", "col_num"])
+        MeasuredSide(headers).join(
+            usable.where((F.col("row_num") >= 1) & ~F.col("text").isin(*MISSING_TOKENS)),
+            ["workbook", "sheet", "col_num"])
         .groupBy("workbook", "sheet", "row_num")
         .agg(F.map_from_entries(F.collect_list(F.struct(
             "header", F.struct("text", "is_num")))).alias("fields"))
@@ -170,8 +173,8 @@ def bound_sheet_tables(records: DataFrame, cells: DataFrame) -> SheetTables:
     time. Count and revenue cells that are not whole numbers become NULL; text
     columns keep the cell text; columns the sheets lack stay NULL.
     """
-    loads = cells.groupBy("workbook").agg(F.max("loaded_at").alias("loaded_at"))
-    with_load = records.join(loads, "workbook")
+    loads = MeasuredSide(cells.groupBy("workbook").agg(F.max("loaded_at").alias("loaded_at")))
+    with_load = loads.join(records, "workbook")
     tables = {}
     for table, sheet in SHEET_NAMES.items():
         rows = with_load.where(F.col("sheet") == sheet)
