@@ -56,9 +56,13 @@ class _Report:
         return os.path.join(self.root, "checkpoints", part)
 
     def run(self, outputs: dict[str, tuple[DataFrame, KeyedLog | FirstSeenLog, str]]) -> None:
+        """Process everything that has arrived, then compact the keyed logs."""
         queries = [start(df, log, self.checkpoint(part), output_mode=mode)
                    for part, (df, log, mode) in outputs.items()]
         await_all(queries)
+        for _, log, _ in outputs.values():
+            if isinstance(log, KeyedLog):
+                log.compact(self.spark)
 
     def rejections(self) -> KeyedLog:
         return self.log("rejections", ["workbook", "table_name"])
@@ -294,6 +298,7 @@ def run_deal_upsert(spark: SparkSession, landing_dir: str, state_dir: str, files
     deals = cleaning.clean_sales_deals(streams.crm_deals)
     log = KeyedLog(os.path.join(root, "logs", "deals"), ["row_id"], dedupe=True)
     await_all([start(deals, log, os.path.join(root, "checkpoints", "deals"), output_mode="append")])
+    log.compact(spark)
     return deal_upsert_view(spark, state_dir)
 
 

@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "__batch_id"
@@ -42,13 +43,51 @@ class KeyedLog:
             batch = batch.dropDuplicates(self.keys)
         batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(self.path)
 
+    @property
+    def snapshots(self) -> str:
+        return self.path.rstrip("/") + "__snapshots"
+
+    def _latest_snapshot(self, spark: SparkSession) -> tuple[DataFrame, int] | None:
+        try:
+            snaps = spark.read.parquet(self.snapshots)
+        except AnalysisException:
+            return None
+        upto = snaps.agg(F.max("upto")).first()[0]
+        if upto is None:
+            return None
+        return snaps.where(F.col("upto") == upto).drop("upto"), int(upto)
+
+    def _entries(self, spark: SparkSession) -> DataFrame:
+        log = spark.read.parquet(self.path)
+        latest = self._latest_snapshot(spark)
+        if latest is None:
+            return log
+        snapshot, upto = latest
+        return log.where(F.col(BATCH_COLUMN) > upto).unionByName(snapshot)
+
     def current(self, spark: SparkSession) -> DataFrame:
         """One row per key: its values from the newest micro-batch that emitted it."""
-        log = spark.read.parquet(self.path)
+        log = self._entries(spark)
         values = [c for c in log.columns if c not in self.keys and c != BATCH_COLUMN]
         newest = F.max_by(F.struct(*values), BATCH_COLUMN).alias("__newest")
         return log.groupBy(*self.keys).agg(newest).select(*self.keys, "__newest.*")
 
+    def compact(self, spark: SparkSession) -> None:
+        """Store the current values as a snapshot, so reads skip the log entries it covers.
+
+        The snapshot is tagged with the highest batch id it includes; entries of
+        later batches still win over it. Nothing is deleted: old log files and
+        snapshots are left for the storage retention policy.
+        """
+        upto = self._entries(spark).agg(F.max(BATCH_COLUMN)).first()[0]
+        if upto is None:
+            return
+        latest = self._latest_snapshot(spark)
+        if latest is not None and latest[1] >= upto:
+            return
+        (self.current(spark).withColumn(BATCH_COLUMN, F.lit(upto).cast("bigint"))
+         .write.mode("errorifexists").parquet(f"{self.snapshots}/upto={upto}"))
+
 
 class FirstSeenLog:
     """Rows of keys seen for the first time; a key is stored once, also across restarts."""
