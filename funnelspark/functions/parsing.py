@@ -241,6 +241,19 @@ def staged(column: str, rule: str, is_num: str | None = None) -> Column:
     raise ValueError(f"unknown cleaning rule {rule!r}")
 
 
+def period_start(c: Column | str, period: str) -> Column:
+    """Midnight starting the ``week`` (Monday) or ``month`` holding a ``timestamp_ntz``.
+
+    Truncation works on the calendar date, so the session time zone plays no part.
+    """
+    return F.trunc(_col(c).cast("date"), period).cast("timestamp_ntz")
+
+
+def timestamp_literal(moment) -> Column:
+    """A ``timestamp_ntz`` literal with the same wall-clock time in every session time zone."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """``numerator / denominator`` as double, NULL when the denominator is 0."""
     return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))

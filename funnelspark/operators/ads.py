@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from funnelspark.functions.duckdb_rules import safe_div, with_prelude
-from funnelspark.functions.parsing import ratio, sum0
+from funnelspark.functions.parsing import period_start, ratio, sum0
 from funnelspark.operators.ranking import rank_within
 
 
@@ -105,7 +105,7 @@ def platform_spend_share(ranked: DataFrame) -> DataFrame:
 def ads_monthly_by_platform(ads: DataFrame) -> DataFrame:
     """Spend, clicks, conversions, cpc and cpa per workbook, calendar month and platform."""
     rows = ads.where(F.col("month_dt").isNotNull() & F.col("platform").isNotNull()) \
-        .withColumn("month", F.date_trunc("month", "month_dt").cast("timestamp_ntz"))
+        .withColumn("month", period_start("month_dt", "month"))
     return (
         rows.groupBy("workbook", "month", "platform")
         .agg(F.coalesce(F.sum("spend"), F.lit(0.0)).alias("spend"),

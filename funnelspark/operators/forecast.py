@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelspark.functions.duckdb_rules import with_prelude
+from funnelspark.functions.parsing import period_start, timestamp_literal
 from funnelspark.operators.sales import open_deals
 
 # The event date: deals expected to close at or before 00:00 that day count.
@@ -23,7 +24,7 @@ TARGETS = (("Delegate", 300), ("Sponsor", 25))
 
 def deals_due_by(deals: DataFrame, cutoff: dt.datetime = EVENT_DATE) -> DataFrame:
     """Open deals with a known expected close at or before the cutoff; overdue ones count."""
-    due = F.col("expected_close_date") <= F.lit(cutoff).cast("timestamp_ntz")
+    due = F.col("expected_close_date") <= timestamp_literal(cutoff)
     return open_deals(deals).where(F.col("expected_close_date").isNotNull() & due)
 
 
@@ -66,7 +67,7 @@ def forecast_vs_targets(workbooks: DataFrame, won: DataFrame, expected: DataFram
 def deals_due_by_month(deals: DataFrame, cutoff: dt.datetime = EVENT_DATE) -> DataFrame:
     """Deals due by the cutoff and their value per ticket category and close month."""
     due = deals_due_by(deals, cutoff).withColumn(
-        "close_month", F.date_trunc("month", "expected_close_date").cast("timestamp_ntz"))
+        "close_month", period_start("expected_close_date", "month"))
     return (
         due.groupBy("workbook", "ticket_category", "close_month")
         .agg(F.count(F.lit(1)).alias("deals"),

@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelspark.functions.duckdb_rules import safe_div, with_prelude
+from funnelspark.functions.parsing import period_start
 from funnelspark.functions.text import is_won
 from funnelspark.operators.ranking import positions
 
 
 def _project(df: DataFrame, when: str, period: str, measures: dict[str, str],
              values: dict[str, Column]) -> DataFrame:
-    start = F.date_trunc(period, F.col(when)).cast("timestamp_ntz")
+    start = period_start(when, period)
     return df.where(F.col(when).isNotNull()).select(
         "workbook", start.alias("period"),
         *[(values[name] if name in values else F.lit(None)).cast(dtype).alias(name)

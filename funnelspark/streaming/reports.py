@@ -24,7 +24,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelspark.functions.parsing import parse_date
+from funnelspark.functions.parsing import parse_date, timestamp_literal
 from funnelspark.functions.text import is_closed, is_won
 from funnelspark.operators import ads, channels, cleaning, forecast, kpis, sales, validity
 from funnelspark.operators.joins import MeasuredSide
@@ -202,7 +202,7 @@ def run_forecast_vs_targets(spark: SparkSession, landing_dir: str, state_dir: st
     outcomes = reduce(DataFrame.union, parts).groupBy("workbook").agg(
         F.sum("won").alias("won"), F.sum("closed").alias("closed"))
     due = (~is_closed(stage) & F.col("expected_close_date").isNotNull()
-           & (F.col("expected_close_date") <= F.lit(cutoff).cast("timestamp_ntz")))
+           & (F.col("expected_close_date") <= timestamp_literal(cutoff)))
     categories = deals.groupBy("workbook", "ticket_category").agg(
         F.count_if(is_won(stage)).alias("won"), F.count_if(due).alias("due"))
     report.run({

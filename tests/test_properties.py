@@ -80,3 +80,17 @@ def test_cleaning_runs_without_python_or_shuffle(model):
 def test_kpi_summary_reads_only_needed_columns(model):
     plan = _plan(model.kpi_summary)
     assert "notes" not in plan and "company" not in plan and "campaign" not in plan
+
+
+def test_reports_do_not_depend_on_the_session_time_zone(spark, tables_dir):
+    names = ("weekly_channel_rollup", "monthly_channel_rollup", "deals_due_by_month", "ads_monthly_by_platform",
+             "forecast_vs_targets", "clean_sales_deals")
+    utc = MarketingModel(read_sheet_tables(spark, tables_dir))
+    expected = {name: [tuple(r) for r in getattr(utc, name).collect()] for name in names}
+    spark.conf.set("spark.sql.session.timeZone", "America/Santiago")
+    try:
+        other = MarketingModel(read_sheet_tables(spark, tables_dir))
+        for name in names:
+            assert diff([tuple(r) for r in getattr(other, name).collect()], expected[name]) == [], name
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
