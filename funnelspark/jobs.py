@@ -23,267 +23,267 @@ def model(spark: SparkSession, tables_dir: str) -> MarketingModel:
 
 
 def clean_website_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.clean_website_traffic`."""
+    """Weeks parsed, bounce rate coerced unscaled, conversion-rate points made fractions."""
     return model(spark, tables_dir).clean_website_traffic
 
 
 def clean_social_media(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.clean_social_media`."""
+    """Weeks parsed and engagement rates read from number cells or percent text."""
     return model(spark, tables_dir).clean_social_media
 
 
 def clean_email_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.clean_email_campaigns`."""
+    """Send dates parsed, open rate and click rate read, revenue as double."""
     return model(spark, tables_dir).clean_email_campaigns
 
 
 def clean_sales_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.clean_sales_deals`."""
+    """Amounts, lenient dates, standard lead sources, ticket categories and stages."""
     return model(spark, tables_dir).clean_sales_deals
 
 
 def clean_ad_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.clean_ad_spend`."""
+    """Month labels parsed per value; money measures as double, counts truncated."""
     return model(spark, tables_dir).clean_ad_spend
 
 
 def rejected_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.rejected_workbooks`."""
+    """Workbooks with unreadable website, social or email dates, with a count and the smallest bad value per table."""
     return model(spark, tables_dir).rejected_workbooks
 
 
 def workbook_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.workbook_inventory`."""
+    """Every workbook of the sheet tables with its row counts per table, first and last load time, and validity."""
     return model(spark, tables_dir).workbook_inventory
 
 
 def website_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.website_kpis`."""
+    """Sessions, ticket inquiries and cvr = inquiries / sessions per workbook."""
     return model(spark, tables_dir).website_kpis
 
 
 def social_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.social_kpis`."""
+    """Impressions, engagements, link clicks and engagement_rate = engagements / impressions."""
     return model(spark, tables_dir).social_kpis
 
 
 def email_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.email_kpis`."""
+    """Delivered, opens, clicks, inquiries, revenue; open rate and CTR over delivered."""
     return model(spark, tables_dir).email_kpis
 
 
 def ad_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.ad_kpis`."""
+    """Spend, clicks, conversions over all ad rows; blended cpc and cpa."""
     return model(spark, tables_dir).ad_kpis
 
 
 def sales_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.sales_kpis`."""
+    """Won, lost and closed deals, win rate over closed deals, won revenue."""
     return model(spark, tables_dir).sales_kpis
 
 
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.kpi_summary`."""
+    """The nineteen headline KPIs of each valid workbook as a long table in fixed order."""
     return model(spark, tables_dir).kpi_summary
 
 
 def portfolio_kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.portfolio_kpi_summary`."""
+    """The nineteen KPIs over all valid workbooks at once, as if they were one workbook."""
     return model(spark, tables_dir).portfolio_kpi_summary
 
 
 def ads_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.ads_by_platform`."""
+    """Per workbook and platform: totals, cpc, cpa and the cost-per-conversion rank."""
     return model(spark, tables_dir).ads_by_platform
 
 
 def best_worst_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.best_worst_platform`."""
+    """Platform and cpa of the first and the last rank of each workbook."""
     return model(spark, tables_dir).best_worst_platform
 
 
 def platform_cpa_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.platform_cpa_comparison`."""
+    """The cheapest platform beside the best-ranked platform whose name contains ``name``."""
     return model(spark, tables_dir).platform_cpa_comparison
 
 
 def spend_vs_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.spend_vs_conversions`."""
+    """Two long series per platform, spend and conversions, in ranking order."""
     return model(spark, tables_dir).spend_vs_conversions
 
 
 def platform_spend_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.platform_spend_share`."""
+    """Each platform's share of its workbook's platform spend."""
     return model(spark, tables_dir).platform_spend_share
 
 
 def ads_monthly_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.ads_monthly_by_platform`."""
+    """Spend, clicks, conversions, cpc and cpa per workbook, calendar month and platform."""
     return model(spark, tables_dir).ads_monthly_by_platform
 
 
 def ad_budget_vs_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.ad_budget_vs_spend`."""
+    """Planned budget against actual spend per platform; utilisation = spend / budget."""
     return model(spark, tables_dir).ad_budget_vs_spend
 
 
 def social_weekly_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.social_weekly_impressions`."""
+    """Impressions per workbook, parsed week and exact platform text; no gap filling."""
     return model(spark, tables_dir).social_weekly_impressions
 
 
 def social_platform_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.social_platform_kpis`."""
+    """Impressions, engagements, link clicks and weighted engagement rate per platform."""
     return model(spark, tables_dir).social_platform_kpis
 
 
 def email_by_campaign(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.email_by_campaign`."""
+    """Sends and results per campaign subject; a missing subject is one group."""
     return model(spark, tables_dir).email_by_campaign
 
 
 def website_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.website_trend`."""
+    """Website rows of each workbook numbered in week order, null weeks last."""
     return model(spark, tables_dir).website_trend
 
 
 def sales_by_lead_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.sales_by_lead_source`."""
+    """Leads, exact wins and losses, lead-to-won rate and won revenue per standard source, ranked by won revenue, then leads, then source name."""
     return model(spark, tables_dir).sales_by_lead_source
 
 
 def top_lead_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.top_lead_sources`."""
+    """The ``k`` best-ranked lead sources of each workbook."""
     return model(spark, tables_dir).top_lead_sources
 
 
 def overall_lead_to_won(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.overall_lead_to_won`."""
+    """Share of all deals of each workbook whose stage is exactly Closed Won."""
     return model(spark, tables_dir).overall_lead_to_won
 
 
 def lead_to_won_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.lead_to_won_rollup`."""
+    """The overall rate re-aggregated from per-source counts."""
     return model(spark, tables_dir).lead_to_won_rollup
 
 
 def deals_by_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.deals_by_outcome`."""
+    """Closed deals with their outcome: won, lost or otherwise closed."""
     return model(spark, tables_dir).deals_by_outcome
 
 
 def open_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.open_deals`."""
+    """Deals whose stage does not mention 'closed'; a missing stage is open."""
     return model(spark, tables_dir).open_deals
 
 
 def sales_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.sales_funnel`."""
+    """Deals per canonical stage in funnel order; other stages and empty stages have no row."""
     return model(spark, tables_dir).sales_funnel
 
 
 def funnel_by_lead_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.funnel_by_lead_source`."""
+    """Funnel stage counts for each standard lead source."""
     return model(spark, tables_dir).funnel_by_lead_source
 
 
 def won_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.won_by_category`."""
+    """Deals won so far (broad test) per ticket category; categories without wins are absent."""
     return model(spark, tables_dir).won_by_category
 
 
 def lead_source_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.lead_source_by_category`."""
+    """Deals, broad wins and won revenue per lead source and ticket category pair."""
     return model(spark, tables_dir).lead_source_by_category
 
 
 def deals_due_by(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.deals_due_by`."""
+    """Open deals with a known expected close at or before the cutoff; overdue ones count."""
     return model(spark, tables_dir).deals_due_by
 
 
 def open_deals_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.open_deals_by_category`."""
+    """Count of deals due by the cutoff per ticket category."""
     return model(spark, tables_dir).open_deals_by_category
 
 
 def expected_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.expected_wins`."""
+    """Deals due by the cutoff times the workbook's win rate (not weighted, not rounded)."""
     return model(spark, tables_dir).expected_wins
 
 
 def forecast_vs_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.forecast_vs_targets`."""
+    """Wins so far plus expected wins against each target, for every valid workbook."""
     return model(spark, tables_dir).forecast_vs_targets
 
 
 def deals_due_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.deals_due_by_month`."""
+    """Deals due by the cutoff and their value per ticket category and close month."""
     return model(spark, tables_dir).deals_due_by_month
 
 
 def weekly_channel_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.weekly_channel_rollup`."""
+    """One line per workbook and ISO week (Monday 00:00) across website, social and email."""
     return model(spark, tables_dir).weekly_channel_rollup
 
 
 def monthly_channel_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.monthly_channel_rollup`."""
+    """One line per workbook and calendar month across website, social, email and paid ads."""
     return model(spark, tables_dir).monthly_channel_rollup
 
 
 def inquiry_to_deal_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.inquiry_to_deal_bridge`."""
+    """Weekly website and email inquiries beside new CRM deals (by first contact) and their wins."""
     return model(spark, tables_dir).inquiry_to_deal_bridge
 
 
 def workbook_revenue_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.workbook_revenue_ranking`."""
+    """All valid workbooks ranked by won revenue, then wins, then name."""
     return model(spark, tables_dir).workbook_revenue_ranking
 
 
 def linkedin_paid_vs_organic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.linkedin_paid_vs_organic`."""
+    """LinkedIn paid ads' cpa beside leads and won revenue from organic and paid LinkedIn sources."""
     return model(spark, tables_dir).linkedin_paid_vs_organic
 
 
 def lead_source_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.lead_source_mapping`."""
+    """Each cleaned lead source, its standard source and its number of deal rows."""
     return model(spark, tables_dir).lead_source_mapping
 
 
 def stage_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.stage_mapping`."""
+    """Each cleaned deal stage, its canonical funnel stage and its number of deal rows."""
     return model(spark, tables_dir).stage_mapping
 
 
 def ticket_category_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.ticket_category_mapping`."""
+    """Each ticket type as given (NULL is one group), its category and its number of deal rows."""
     return model(spark, tables_dir).ticket_category_mapping
 
 
 def unparsed_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.unparsed_value_report`."""
+    """Per cleaned column: present raw values, and how many of them cleaning turned into NULL."""
     return model(spark, tables_dir).unparsed_value_report
 
 
 def repeated_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.repeated_row_report`."""
+    """Per table and workbook: groups of rows equal in all columns but ids and load times."""
     return model(spark, tables_dir).repeated_row_report
 
 
 def kpi_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.kpi_tiles`."""
+    """Eight display tiles per workbook from its KPI figures."""
     return model(spark, tables_dir).kpi_tiles
 
 
 def ceo_memo(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.ceo_memo`."""
+    """A short memo per workbook: one line per channel, the CPA comparison, next actions."""
     return model(spark, tables_dir).ceo_memo
 
 
 def insights_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """See :attr:`MarketingModel.insights_report`."""
+    """The insights report per workbook as lines by section."""
     return model(spark, tables_dir).insights_report
 
 
