@@ -9,7 +9,8 @@ Where rejection is applied matters at scale:
 * row-level outputs (clean tables, deal lists) drop rejected workbooks with an
   anti-join against the measured rejected list (broadcast when small);
 * grouped outputs aggregate all rows first and drop rejected workbooks from the
-  much smaller aggregate, or join the aggregate to the valid-workbook list.
+  much smaller aggregate with a plain anti-join in the same plan, or join the
+  aggregate to the valid-workbook list.
 """
 
 from __future__ import annotations
@@ -44,14 +45,30 @@ class MarketingModel:
     def rejected_workbooks(self) -> DataFrame:
         return validity.rejected_workbooks(self.sheets)
 
+    @cached_property
+    def _rejected_keys(self) -> DataFrame:
+        return self.rejected_workbooks.select("workbook").distinct()
+
     @cached_property
     def _rejected(self) -> MeasuredSide:
-        return MeasuredSide(self.rejected_workbooks.select("workbook").distinct(), self.broadcast_rows)
+        return MeasuredSide(self._rejected_keys, self.broadcast_rows)
 
-    def drop_rejected(self, df: DataFrame) -> DataFrame:
-        """Leave out every row of a rejected workbook."""
+    def drop_rejected_rows(self, df: DataFrame) -> DataFrame:
+        """Leave out every row of a rejected workbook from a row-level table.
+
+        The rejected list is measured first and broadcast when small, so the
+        rows are filtered where they are read and never shuffled for it.
+        """
         return self._rejected.anti_join(df, "workbook")
 
+    def drop_rejected(self, df: DataFrame) -> DataFrame:
+        """Leave out rejected workbooks from an aggregate (bounded by workbooks x keys).
+
+        A plain anti-join inside the same plan: the aggregate is small at any
+        input size, so no separate measuring job is needed.
+        """
+        return df.join(self._rejected_keys, "workbook", "left_anti")
+
     @cached_property
     def valid_workbooks(self) -> DataFrame:
         return self.drop_rejected(validity.all_workbooks(self.sheets))
@@ -86,23 +103,23 @@ class MarketingModel:
 
     @cached_property
     def clean_website_traffic(self) -> DataFrame:
-        return self.drop_rejected(self.web_rows)
+        return self.drop_rejected_rows(self.web_rows)
 
     @cached_property
     def clean_social_media(self) -> DataFrame:
-        return self.drop_rejected(self.social_rows)
+        return self.drop_rejected_rows(self.social_rows)
 
     @cached_property
     def clean_email_campaigns(self) -> DataFrame:
-        return self.drop_rejected(self.email_rows)
+        return self.drop_rejected_rows(self.email_rows)
 
     @cached_property
     def clean_sales_deals(self) -> DataFrame:
-        return self.drop_rejected(self.deal_rows)
+        return self.drop_rejected_rows(self.deal_rows)
 
     @cached_property
     def clean_ad_spend(self) -> DataFrame:
-        return self.drop_rejected(self.ad_rows)
+        return self.drop_rejected_rows(self.ad_rows)
 
     # -- KPIs ----------------------------------------------------------------
 

@@ -74,8 +74,9 @@ class _Report:
         return counts, self.rejections(), "update"
 
     def drop_rejected(self, df: DataFrame) -> DataFrame:
-        rejected = MeasuredSide(self.rejections().current(self.spark).select("workbook").distinct())
-        return rejected.anti_join(df, "workbook")
+        """Leave rejected workbooks out of an aggregated view (bounded by workbooks x keys)."""
+        rejected = self.rejections().current(self.spark).select("workbook").distinct()
+        return df.join(rejected, "workbook", "left_anti")
 
 
 def run_kpi_summary(spark: SparkSession, landing_dir: str, state_dir: str, files_per_trigger: int = 1) -> DataFrame:
