@@ -53,8 +53,12 @@ MEASURES = {
     "ad_spend": "double", "ad_clicks": "bigint", "ad_conversions": "bigint",
     "sales_won": "bigint", "sales_lost": "bigint", "sales_closed": "bigint",
     "sales_revenue_won": "double",
+    "unreadable_dates": "bigint",
 }
 
+# Column holding the raw strict date beside a cleaned row, when the caller keeps it.
+RAW_DATE = "__raw_strict_date"
+
 
 def _per_workbook(rows: DataFrame, workbooks: DataFrame, *aggs) -> DataFrame:
     """Aggregate ``rows`` by workbook, keeping every workbook of ``workbooks``."""
@@ -152,16 +156,25 @@ def channel_measures(web: DataFrame, social: DataFrame, email: DataFrame, ads: D
     def one_if(test: Column) -> Column:
         return F.when(test, 1).otherwise(0)
 
+    def unreadable(df: DataFrame, parsed: str) -> dict[str, Column]:
+        """Rows whose kept raw strict date is present but was not read (rejects the workbook)."""
+        if RAW_DATE not in df.columns:
+            return {}
+        return {"unreadable_dates": one_if(F.col(RAW_DATE).isNotNull() & F.col(parsed).isNull())}
+
     parts = [
         _measures(web, {"web_sessions": F.col("sessions"),
-                        "web_ticket_inquiries": F.col("ticket_inquiries")}),
+                        "web_ticket_inquiries": F.col("ticket_inquiries"),
+                        **unreadable(web, "week_starting")}),
         _measures(social, {"social_impressions": F.col("impressions"),
                            "social_engagements": F.col("engagements"),
-                           "social_link_clicks": F.col("link_clicks")}),
+                           "social_link_clicks": F.col("link_clicks"),
+                           **unreadable(social, "week_starting")}),
         _measures(email, {"email_delivered": F.col("delivered"), "email_opens": F.col("opens"),
                           "email_clicks": F.col("clicks"),
                           "email_ticket_inquiries": F.col("ticket_inquiries"),
-                          "email_revenue_attributed": F.col("revenue_attributed")}),
+                          "email_revenue_attributed": F.col("revenue_attributed"),
+                          **unreadable(email, "send_date")}),
         _measures(ads, {"ad_spend": F.col("spend"), "ad_clicks": F.col("clicks"),
                         "ad_conversions": F.col("conversions")}),
         _measures(deals, {"sales_won": one_if(is_won(stage)), "sales_lost": one_if(is_lost(stage)),
@@ -188,6 +201,11 @@ def measure_totals(measures: DataFrame) -> DataFrame:
     return measures.groupBy("workbook").agg(*[F.sum(name).alias(name) for name in MEASURES])
 
 
+def valid_totals(totals: DataFrame) -> DataFrame:
+    """Totals of workbooks without an unreadable strict date (needs the raw dates kept)."""
+    return totals.where(F.coalesce(F.col("unreadable_dates"), F.lit(0)) == 0)
+
+
 def figures_from_totals(totals: DataFrame, workbooks: DataFrame | None = None) -> DataFrame:
     """The nineteen figures from measure totals; with ``workbooks``, one row for each of them."""
     rows = workbooks.join(totals, "workbook", "left") if workbooks is not None else totals

@@ -19,6 +19,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from funnelspark.operators import (
     ads, channels, cleaning, forecast, kpis, quality, reports, rollups, sales, validity,
@@ -145,14 +146,27 @@ class MarketingModel:
 
     @cached_property
     def channel_measures(self) -> DataFrame:
-        return kpis.channel_measures(self.web_rows, self.social_rows, self.email_rows,
-                                     self.ad_rows, self.deal_rows)
+        """Every row of the five tables as channel measures, with the strict-date check.
+
+        The raw strict dates travel beside the cleaned rows, so the rejection test
+        is one more summed measure: one scan per table and one aggregation give
+        both the figures and the validity of each workbook.
+        """
+        def keep_raw(raw: DataFrame, column: str) -> DataFrame:
+            return raw.withColumn(kpis.RAW_DATE, F.col(column))
+
+        keep = (kpis.RAW_DATE,)
+        return kpis.channel_measures(
+            cleaning.clean_website_traffic(keep_raw(self.sheets.web_traffic, "week_starting"), keep=keep),
+            cleaning.clean_social_media(keep_raw(self.sheets.social_weekly, "week_starting"), keep=keep),
+            cleaning.clean_email_campaigns(keep_raw(self.sheets.email_sends, "send_date"), keep=keep),
+            self.ad_rows, self.deal_rows)
 
     @cached_property
     def kpi_figures(self) -> DataFrame:
         # The channel union holds every row of every table, so its totals list
-        # every workbook; dropping rejected ones leaves exactly the valid ones.
-        return kpis.figures_from_totals(self.drop_rejected(kpis.measure_totals(self.channel_measures)))
+        # every workbook; those without an unreadable strict date are the valid ones.
+        return kpis.figures_from_totals(kpis.valid_totals(kpis.measure_totals(self.channel_measures)))
 
     @cached_property
     def kpi_summary(self) -> DataFrame:

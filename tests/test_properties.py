@@ -94,3 +94,9 @@ def test_reports_do_not_depend_on_the_session_time_zone(spark, tables_dir):
             assert diff([tuple(r) for r in getattr(other, name).collect()], expected[name]) == [], name
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_kpi_summary_scans_each_table_once(model):
+    plan = model.kpi_summary._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan parquet") == 5
+    assert "Join" not in plan
