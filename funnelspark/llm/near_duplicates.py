@@ -6,9 +6,12 @@ band are candidates, and a link counts only after the full shingle sets have bee
 
 Documents with the same set are one node from the start. In a band's group, members are not compared
 in all pairs: some of them are heads, every other member is compared with the heads only, and linked members
-become one component. A group is done when all its members are in one component; otherwise the next round
-takes more heads among the rest. So large groups of copies cost one comparison for each member, and
-no link between components is missed, since pairs stay open until compared or already connected.
+become one component. A group is done when all its members are in one component. Heads are the documents that share the most bands with others, which in a group of
+edited copies is the original that all of them resemble. So large groups of copies cost one comparison for each member.
+
+Documents that share a common passage, but aren't similar enough, stay apart in their groups. They are grouped anew by
+their rarest shingles: with a similarity of 0.8, two sets must have one in common among the rarest fifth of each, while a common
+passage isn't rare. Then more and more heads are taken, until every pair is compared or connected, so no link is missed.
 """
 
 from __future__ import annotations
@@ -54,12 +57,12 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(0, batch.num_rows, 1000):
-                sets = [shingles(t, words).tobytes() for t in batch.column(0).slice(k, 1000).to_pylist()]
+                sets = [shingles(t, words) for t in batch.column(0).slice(k, 1000).to_pylist()]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
-                    pa.array(sets, pa.binary())], ["digest", "shingles"])
+                    pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+                    pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["digest", "shingles"])
 
-    return docs.select(F.col("text").cast("string")).mapInArrow(work, "digest binary, shingles binary")
+    return docs.select(F.col("text").cast("string")).mapInArrow(work, "digest binary, shingles array<bigint>")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -69,7 +72,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for left, right in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(s.as_buffer(), np.int64).view(np.uint64) for s in (left, right))
+                x, y = (s.values.to_numpy().view(np.uint64) for s in (left, right))
                 if len(x) > len(y):
                     x, y = y, x
                 at = np.minimum(np.searchsorted(y, x), len(y) - 1)
@@ -95,8 +98,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")).withColumn(
         "node", F.monotonically_increasing_id()), "nodes")
     banded = nodes.select("node", "size", F.posexplode("bands").alias("band", "key"))
-    crowded = stored(banded.groupBy("band", "key").count().filter("count > 1").drop("count"), "crowded-bands")
+    crowded = stored(banded.groupBy("band", "key").count().filter("count > 1"), "crowded-bands")
     members = stored(banded.join(crowded, ["band", "key"]).withColumn("part", F.col("node")), "band-members")
+    central = stored(members.groupBy("node").agg(F.sum("count").alias("known_by")), "central-nodes")
+    members = stored(members.drop("count").join(central, "node"), "band-members")
     wanted = members.select("node").distinct().join(nodes.select("node", "digest", "first_id"), "node")
     sets = _sets_of(docs, stored(wanted, "candidates"), words)
 
@@ -104,9 +109,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     for k in count():
         if members.isEmpty():
             break
-        spread = F.pmod(F.xxhash64(F.lit(k), "node"), F.lit(4 ** min(k, 15)))
+        if k == 1:
+            members = _by_rare_shingles(members, sets, percent)
+        spread = F.pmod(F.xxhash64(F.lit(k), "node"), F.lit(4 ** max(0, min(k - 1, 15))))
         heads = stored(members.groupBy("band", "key", spread.alias("share")).agg(
-            F.min(F.struct("node", "part", "size")).alias("head")), "heads")
+            F.max(F.struct("known_by", "node", "part", "size")).alias("head")), "heads")
         smaller, larger = F.least("size", "head.size"), F.greatest("size", "head.size")
         pairs = members.join(heads, ["band", "key"]).filter(
             (F.col("part") != F.col("head.part")) & (100 * smaller >= percent * larger)).select(
@@ -120,8 +127,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             merged = merged.withColumnRenamed("node", "part")
             parts, members = (stored(t.join(merged, "part", "left").withColumn("part", F.coalesce("component", "part")).drop(
                 "component"), "parts") for t in (parts, members))
-        mixed = members.groupBy("band", "key").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
-        members = stored(members.join(stored(mixed.select("band", "key"), "open-bands"), ["band", "key"]), "band-members")
+        members = _in_mixed_groups(members)
 
     owned = stored(nodes.select("node", "digest", "first_id").join(parts, "node"), "owned")
     firsts = owned.groupBy("part").agg(F.min("first_id").alias("component"))
@@ -131,6 +137,27 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
+def _in_mixed_groups(members: DataFrame) -> DataFrame:
+    """``members`` of the groups that hold more than one component."""
+    mixed = members.groupBy("band", "key").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
+    return stored(members.join(stored(mixed.select("band", "key"), "open-groups"), ["band", "key"]), "group-members")
+
+
+def _by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The nodes of ``members`` in one group for each of their rarest shingles.
+
+    If a set of n shingles has ``percent`` of them in common with another, one of its n - percent * n / 100 + 1 rarest is
+    among the rarest of the other one too, as long as all sets order shingles alike.
+    """
+    nodes = members.select("node", "part", "size", "known_by").distinct()
+    held = stored(sets.join(nodes.select("node"), "node").select("node", F.explode("shingles").alias("key")), "open-shingles")
+    counts = held.groupBy("key").count()
+    few = F.floor(F.size("all") * (100 - percent) / 100).cast("int") + 1
+    rare = held.join(counts, "key").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("count", "key"))).alias("all"))
+    rare = rare.select("node", F.explode(F.slice("all", F.lit(1), few)).alias("one")).filter("one.count > 1")
+    return _in_mixed_groups(stored(rare.select("node", F.lit(-1).alias("band"), "one.key").join(nodes, "node"), "rare-shingles"))
+
+
 def _sets_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """``node`` and ``shingles`` of the ``wanted`` nodes; only their documents' texts are read again."""
     ids = wanted.select(F.col("first_id").alias("_id")).distinct()

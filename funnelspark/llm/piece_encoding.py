@@ -26,8 +26,10 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelspark.llm.word_cache import WordCache
+
 SPACE = "▁"
-CACHE_WORDS = 800_000
+CACHE_WORDS = 700_000
 _WORD_START = re.compile(f"(?<=[^{SPACE}])(?={SPACE})")
 
 
@@ -60,7 +62,7 @@ class PieceEncoder:
         self.longest = max(map(len, self.reachable), default=1)
         self.shorter = {i: self._longest_piece(t, len(t) - 1) for t, i in self.reachable.items()}
         self.pairs: dict[int, bool] = {}
-        self.words: dict[str, bytes] = {}
+        self.words = WordCache(CACHE_WORDS)
 
     def merged(self, text: str) -> list[str]:
         """Plain merging of a short text: the best-scored neighbours join first, the leftmost of equals."""
@@ -138,16 +140,11 @@ class PieceEncoder:
                 known = run in self.letters or len(run) > 1
                 ids = array("i", self.backtrack(run) if known else
                             [self.id_of_byte.get(b, self.unknown) for b in run.encode()]).tobytes()
-                self._remember(run, ids)
+                if len(run) <= 64:
+                    words.put(run, ids)
             out.append(ids)
         return b"".join(out)
 
-    def _remember(self, text: str, ids: bytes) -> None:
-        if len(text) <= 64:
-            if len(self.words) >= CACHE_WORDS:
-                self.words.clear()
-            self.words[text] = ids
-
     def encode(self, text: str) -> bytes:
         """All ids of a text as consecutive 32-bit integers."""
         text = self.library.normalize(text)
@@ -160,14 +157,16 @@ class PieceEncoder:
             parts = [SPACE + word for word in rest]
             if head:
                 parts.insert(0, head)
-        words, out = self.words, []
-        for part in parts:
-            ids = words.get(part)
-            if ids is None:
-                ids = self._encode_part(part)
-                self._remember(part, ids)
-            out.append(ids)
-        return b"".join(out)
+        ids = list(map(self.words.recent.get, parts))
+        if None in ids:
+            for k, part in enumerate(parts):
+                if ids[k] is None:
+                    ids[k] = self.words.get(part)
+                    if ids[k] is None:
+                        ids[k] = self._encode_part(part)
+                        if len(part) <= 64:
+                            self.words.put(part, ids[k])
+        return b"".join(ids)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, without the space that encoding puts in front."""

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,13 +26,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelspark.llm.storage import new_folder, open_store, stored
+from funnelspark.llm.word_cache import WordCache
 
 NO_ID = np.iinfo(np.int64).min  # stands for a missing doc_id in the files
-CACHE_WORDS = 400_000
+CACHE_WORDS = 700_000
 READ_IDS = 1 << 21  # ids in one batch that a reader returns
 
 # Both sides of such a space belong to different words in every byte-level vocabulary.
 _LONE_SPACE = regex.compile(r"(?<=\S) (?=\S)")
+_HEAD = "\ud800"  # no text has a lone surrogate
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
@@ -49,31 +52,44 @@ class WordEncoder:
         self.library = Tokenizer.from_file(tokenizer_file)
         self.library.encode_special_tokens = True
         self.size = self.library.get_vocab_size()
-        self.chunks: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.chunks = WordCache(CACHE_WORDS)
+        self.words = WordCache(CACHE_WORDS // 4)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as consecutive unsigned 32-bit integers."""
-        split = []
+        split, coded, missing = [], [], set()
         for text in texts:
             plain = "  " not in text and "\n " not in text and text.replace("\n", "").isprintable()
-            head, *rest = text.split(" ") if plain else _LONE_SPACE.split(text)
-            split.append([head, *(" " + chunk for chunk in rest)])
-        if len(self.chunks) > CACHE_WORDS:
-            self.chunks.clear()
-        chunks = self.chunks
-        new = {c: _WORDS.findall(c) for c in {c for parts in split for c in parts} if c not in chunks}
-        if len(self.words) > CACHE_WORDS:
-            self.words.clear()
-        words = self.words
-        unseen = [w for w in {w for found in new.values() for w in found} if w not in words]
+            head, *parts = text.split(" ") if plain else _LONE_SPACE.split(text)
+            parts.append(_HEAD + head)
+            split.append(parts)
+            coded.append(ids := list(map(self.chunks.recent.get, parts)))
+            if None in ids:
+                missing.update(chunk for chunk, known in zip(parts, ids) if known is None)
+        found = self._look_up(missing)
+        out = []
+        for parts, ids in zip(split, coded):
+            if None in ids:
+                ids = [found[chunk] if known is None else known for chunk, known in zip(parts, ids)]
+            out.append(b"".join([ids[-1], *ids[:-1]]))
+        return out
+
+    def _look_up(self, chunks: set[str]) -> dict[str, bytes]:
+        """Ids of chunks, each of which follows a space unless it is marked as a text's head."""
+        found = {c: self.chunks.get(c) for c in chunks}
+        new = {c: _WORDS.findall(c[1:] if c[:1] == _HEAD else " " + c) for c, known in found.items() if known is None}
+        words = {w: self.words.get(w) for split in new.values() for w in split}
+        unseen = [w for w, known in words.items() if known is None]
         for k in range(0, len(unseen), 10_000):
             part = unseen[k:k + 10_000]
             for word, coded in zip(part, self.library.encode_batch_fast(part, add_special_tokens=False)):
-                words[word] = np.array(coded.ids, "<u4").tobytes()
-        for chunk, found in new.items():
-            chunks[chunk] = b"".join([words[w] for w in found])
-        return [b"".join([chunks[c] for c in parts]) for parts in split]
+                words[word] = array("I", coded.ids).tobytes()
+                self.words.put(word, words[word])
+        for chunk, split in new.items():
+            found[chunk] = b"".join([words[w] for w in split])
+            if len(chunk) <= 64:
+                self.chunks.put(chunk, found[chunk])
+        return found
 
 
 _encoders: dict[str, WordEncoder] = {}
