@@ -33,6 +33,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def exact_sum(c: Column | str) -> Column:
+    """Sum of money amounts, the same in any order; no amounts give 0.
+
+    Amounts are added as decimals. Only where one is too large for a decimal
+    (18 digits before the point), all are added as doubles.
+    """
+    amount = _col(c)
+    exact = amount.try_cast("decimal(28,10)")
+    fits = F.count(amount) == F.count(exact)
+    return F.coalesce(F.when(fits, F.sum(exact).cast("double")).otherwise(F.sum(amount)), F.lit(0.0))
+
+
 def strip_space(c: Column | str) -> Column:
     """Remove surrounding white space, Unicode spaces included (no regular expression)."""
     return F.btrim(_col(c), F.lit(WHITESPACE))

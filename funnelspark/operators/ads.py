@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from funnelspark.functions.duckdb_rules import safe_div, with_prelude
-from funnelspark.functions.parsing import period_start, ratio, sum0
+from funnelspark.functions.parsing import exact_sum, period_start, ratio, sum0
 from funnelspark.operators.ranking import rank_within
 
 
@@ -22,7 +22,7 @@ def platform_totals(ads: DataFrame, keys: tuple[str, ...] = ("workbook", "platfo
     return (
         rows.groupBy(*keys)
         .agg(
-            F.coalesce(F.sum("spend"), F.lit(0.0)).alias("spend"),
+            exact_sum("spend").alias("spend"),
             sum0("clicks").alias("clicks"),
             sum0("impressions").alias("impressions"),
             sum0("conversions").alias("conversions"),

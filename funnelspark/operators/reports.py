@@ -55,6 +55,7 @@ TILES = (
 
 _FORMATS = {
     "whole": whole,
+    "decimal1": lambda x: decimals(x, 1),
     "percent1": lambda x: percent(x, 1),
     "percent2": lambda x: percent(x, 2),
     "euros0": lambda x: euros(x, 0),
@@ -72,63 +73,74 @@ def kpi_tiles(figures: DataFrame) -> DataFrame:
     return figures.select("workbook", F.inline(entries))
 
 
-def _lines(df: DataFrame, keys: list[str], sections: list[tuple[str, list[Column]]]) -> DataFrame:
-    """Explode sections of text lines into rows of section, position (within the section), text."""
-    entries = [
-        F.struct(F.lit(section).alias("section"), F.lit(pos).cast("bigint").alias("position"),
-                 line.alias("text"))
-        for section, lines in sections
-        for pos, line in enumerate(lines, start=1)
-    ]
-    return df.select(*keys, F.inline(F.array(*entries)))
-
+# Figures of the reports: section, label, figure column, format.
+FIGURES = (
+    ("website", "sessions", "web_sessions", "whole"),
+    ("website", "ticket inquiries", "web_ticket_inquiries", "whole"),
+    ("website", "inquiries per session", "web_cvr", "percent2"),
+    ("social media", "impressions", "social_impressions", "whole"),
+    ("social media", "link clicks", "social_link_clicks", "whole"),
+    ("social media", "engagement rate", "social_engagement_rate", "percent2"),
+    ("email", "delivered", "email_delivered", "whole"),
+    ("email", "open rate", "email_open_rate", "percent1"),
+    ("email", "click rate", "email_ctr", "percent1"),
+    ("email", "attributed revenue", "email_revenue_attributed", "euros0"),
+    ("paid ads", "spend", "ad_spend", "euros0"),
+    ("paid ads", "conversions", "ad_conversions", "whole"),
+    ("paid ads", "cost per conversion", "ad_cpa", "euros2"),
+    ("sales", "deals won", "sales_won", "whole"),
+    ("sales", "deals lost", "sales_lost", "whole"),
+    ("sales", "win rate", "sales_win_rate", "percent1"),
+    ("sales", "revenue won", "sales_revenue_won", "euros0"),
+)
 
-# Next steps printed under every memo and report; they do not depend on data.
+# What a reader does with the figures; callers can pass their own list.
 NEXT_ACTIONS = (
-    "Move paid LinkedIn budget from cold prospecting to retargeting and sponsor lead forms.",
-    "Log every inquiry as a CRM lead within a day, tagged by source, with nurture and sales follow-up.",
-    "Track the delegate path from inquiry to paid booking and review its drop-offs every week.",
+    "Correct the unreadable cells that the data quality tables list, then load the workbook again.",
+    "Ask the owner of each deal that is due before the event for its next step and date.",
+    "Hold the spend of platforms without conversions until their tracking has been tested.",
 )
 
 
-def _c(name: str) -> Column:
-    return F.col(name)
+def _figure(section: str, label: str, value: Column, fmt: str) -> Column:
+    """One row of a report; ``text`` is the label and the formatted value."""
+    return F.struct(F.lit(section).alias("section"), F.lit(label).alias("label"), value.cast("double").alias("value"),
+                    F.concat(F.lit(f"{label}: "), or_na(_FORMATS[fmt](value))).alias("text"))
+
+
+def _named_figure(section: str, label: str, name: Column, value: Column) -> Column:
+    """A row about a platform: its name and its cost per conversion."""
+    text = F.concat(F.lit(f"{label}: "), or_na(name), F.lit(", "), or_na(euros(value, 2)))
+    return F.struct(F.lit(section).alias("section"), F.lit(label).alias("label"), value.cast("double").alias("value"),
+                    text.alias("text"))
+
 
+def _action(text: str) -> Column:
+    return F.struct(F.lit("next actions").alias("section"), F.lit("action").alias("label"),
+                    F.lit(None).cast("double").alias("value"), F.lit(text).alias("text"))
 
-def ceo_memo(figures: DataFrame, comparison: DataFrame) -> DataFrame:
+
+def _rows(df: DataFrame, rows: list[Column]) -> DataFrame:
+    """The rows of each workbook's report, numbered in reading order."""
+    entries = F.posexplode(F.array(*rows)).alias("at", "row")
+    return df.select("workbook", entries).select("workbook", (F.col("at") + 1).cast("bigint").alias("position"), "row.*")
+
+
+def ceo_memo(figures: DataFrame, comparison: DataFrame, actions: tuple[str, ...] = NEXT_ACTIONS) -> DataFrame:
     """A short memo per workbook: one line per channel, the CPA comparison, next actions.
 
     ``comparison`` holds the cheapest platform and the best LinkedIn platform
     of each workbook (see :func:`funnelspark.operators.ads.platform_cpa_comparison`).
     """
-    df = figures.join(comparison, "workbook", "left")
-    channel_lines = [
-        F.concat_ws("", F.lit("Website: "), or_na(whole(_c("web_sessions"))), F.lit(" sessions, "),
-                    or_na(whole(_c("web_ticket_inquiries"))), F.lit(" inquiries (CVR "),
-                    or_na(percent(_c("web_cvr"), 2)), F.lit(")")),
-        F.concat_ws("", F.lit("Social: "), or_na(whole(_c("social_impressions"))), F.lit(" impressions, "),
-                    or_na(whole(_c("social_link_clicks"))), F.lit(" link clicks (engagement "),
-                    or_na(percent(_c("social_engagement_rate"), 2)), F.lit(")")),
-        F.concat_ws("", F.lit("Email: "), or_na(whole(_c("email_delivered"))), F.lit(" delivered; open "),
-                    or_na(percent(_c("email_open_rate"), 1)), F.lit(", CTR "), or_na(percent(_c("email_ctr"), 1)),
-                    F.lit("; "), or_na(euros(_c("email_revenue_attributed"))), F.lit(" attributed")),
-        F.concat_ws("", F.lit("Paid ads: "), or_na(euros(_c("ad_spend"))), F.lit(" spend, "),
-                    or_na(whole(_c("ad_conversions"))), F.lit(" conversions (blended CPA "),
-                    or_na(euros(_c("ad_cpa"), 0, separators=False)), F.lit(")")),
-        F.concat_ws("", F.lit("Sales: "), _c("sales_won").cast("string"), F.lit(" won / "),
-                    _c("sales_lost").cast("string"), F.lit(" lost (win rate "),
-                    or_na(percent(_c("sales_win_rate"), 1)), F.lit("), "),
-                    or_na(euros(_c("sales_revenue_won"))), F.lit(" won")),
-    ]
-    cpa_line = F.concat_ws(
-        "", F.lit("Cheapest platform: "), F.coalesce(_c("lowest_platform"), F.lit(NOT_AVAILABLE)),
-        F.lit(" at CPA ~"), or_na(euros(_c("lowest_cpa"))), F.lit("; best LinkedIn platform: "),
-        F.coalesce(_c("match_platform"), F.lit(NOT_AVAILABLE)), F.lit(" at CPA ~"),
-        or_na(euros(_c("match_cpa"))),
-    )
-    actions = [F.lit(f"{i}) {text}") for i, text in enumerate(NEXT_ACTIONS, start=1)]
-    return _lines(df, ["workbook"], [("snapshot", channel_lines), ("paid efficiency", [cpa_line]),
-                                     ("next actions", actions)])
+    channels = []
+    for channel in dict.fromkeys(section for section, *_ in FIGURES):
+        parts = [F.concat(F.lit(f"{label} "), or_na(_FORMATS[fmt](F.col(column))))
+                 for section, label, column, fmt in FIGURES if section == channel]
+        channels.append(F.struct(F.lit("channels").alias("section"), F.lit(channel).alias("label"),
+                                 F.lit(None).cast("double").alias("value"), F.concat_ws(", ", *parts).alias("text")))
+    platforms = [_named_figure("cost per conversion", "cheapest platform", F.col("lowest_platform"), F.col("lowest_cpa")),
+                 _named_figure("cost per conversion", "best LinkedIn platform", F.col("match_platform"), F.col("match_cpa"))]
+    return _rows(figures.join(comparison, "workbook", "left"), [*channels, *platforms, *map(_action, actions)])
 
 
 def _forecast_columns(forecast: DataFrame) -> DataFrame:
@@ -143,59 +155,25 @@ def _forecast_columns(forecast: DataFrame) -> DataFrame:
 
 
 def insights_report(figures: DataFrame, best_worst: DataFrame, rollup: DataFrame,
-                    forecast: DataFrame) -> DataFrame:
-    """The insights report per workbook as lines by section.
+                    forecast: DataFrame, actions: tuple[str, ...] = NEXT_ACTIONS) -> DataFrame:
+    """The insights report per workbook, a row for each figure: section, label, value and text.
 
-    Sections: KPI snapshot, best and worst platform by CPA, overall lead-to-won
-    rate (recomputed from per-source counts), forecast against targets (lines
-    cut at 120 characters) and recommendations.
+    It has the KPIs of all channels, the best and the worst platform, the share of leads won, and
+    for each ticket category with a target the wins so far, the expected ones and the target.
     """
     df = (figures.join(best_worst, "workbook", "left")
           .join(rollup.select("workbook", F.col("rate").alias("lead_to_won")), "workbook", "left")
           .join(_forecast_columns(forecast), "workbook", "left"))
-    snapshot = [
-        F.concat_ws("", F.lit("Website: "), or_na(whole(_c("web_sessions"))), F.lit(" sessions; "),
-                    or_na(whole(_c("web_ticket_inquiries"))), F.lit(" inquiries; CVR "),
-                    or_na(percent(_c("web_cvr"), 2))),
-        F.concat_ws("", F.lit("Social: "), or_na(whole(_c("social_impressions"))), F.lit(" impressions; "),
-                    or_na(whole(_c("social_link_clicks"))), F.lit(" link clicks; engagement "),
-                    or_na(percent(_c("social_engagement_rate"), 2))),
-        F.concat_ws("", F.lit("Email: "), or_na(whole(_c("email_delivered"))), F.lit(" delivered; open "),
-                    or_na(percent(_c("email_open_rate"), 1)), F.lit("; CTR "),
-                    or_na(percent(_c("email_ctr"), 1)), F.lit("; attributed "),
-                    or_na(euros(_c("email_revenue_attributed")))),
-        F.concat_ws("", F.lit("Ads: spend "), or_na(euros(_c("ad_spend"))), F.lit("; conversions "),
-                    or_na(whole(_c("ad_conversions"))), F.lit("; blended CPA "),
-                    or_na(euros(_c("ad_cpa"), 2, separators=False))),
-        F.concat_ws("", F.lit("Sales: won "), _c("sales_won").cast("string"), F.lit("; lost "),
-                    _c("sales_lost").cast("string"), F.lit("; win rate "),
-                    or_na(percent(_c("sales_win_rate"), 1)), F.lit("; won revenue "),
-                    or_na(euros(_c("sales_revenue_won")))),
-    ]
-    platforms = [
-        F.concat_ws("", F.lit("Best: "), F.coalesce(_c("best_platform"), F.lit(NOT_AVAILABLE)),
-                    F.lit(" (CPA ~"), or_na(euros(_c("best_cpa"), 2, separators=False)), F.lit(")")),
-        F.concat_ws("", F.lit("Worst: "), F.coalesce(_c("worst_platform"), F.lit(NOT_AVAILABLE)),
-                    F.lit(" (CPA ~"), or_na(euros(_c("worst_cpa"), 2, separators=False)), F.lit(")")),
-    ]
-    conversion = [F.concat_ws("", F.lit("Overall lead to won: "), or_na(percent(_c("lead_to_won"), 1)))]
-    targets = " / ".join(f"{target} {category.lower()}s" for category, target in TARGETS)
-    forecast_lines = [
-        F.concat_ws("", F.lit("Targets: "), F.lit(targets)),
-        F.concat_ws("", F.lit("Closed won so far: Delegates="),
-                    F.coalesce(_c("delegate_won"), F.lit(0)).cast("string"),
-                    F.lit(", Sponsors="), F.coalesce(_c("sponsor_won"), F.lit(0)).cast("string")),
-        F.concat_ws("", F.lit("Using win rate "), or_na(percent(_c("sales_win_rate"), 1)),
-                    F.lit(", expected additional wins: Delegates~"),
-                    decimals(F.coalesce(_c("delegate_expected"), F.lit(0.0)), 1, separators=False),
-                    F.lit(", Sponsors~"),
-                    decimals(F.coalesce(_c("sponsor_expected"), F.lit(0.0)), 1, separators=False)),
-    ]
-    forecast_lines = [F.substring(line, 1, 120) for line in forecast_lines]
-    actions = [F.lit(text) for text in NEXT_ACTIONS]
-    return _lines(df, ["workbook"], [("kpi snapshot", snapshot), ("best and worst platform", platforms),
-                                     ("conversion", conversion), ("forecast", forecast_lines),
-                                     ("recommendations", actions)])
+    rows = [_figure(section, label, F.col(column), fmt) for section, label, column, fmt in FIGURES]
+    rows += [_named_figure("platforms", f"{rank} cost per conversion", F.col(f"{rank}_platform"), F.col(f"{rank}_cpa"))
+             for rank in ("best", "worst")]
+    rows.append(_figure("sales", "leads won", F.col("lead_to_won"), "percent1"))
+    for category, target in TARGETS:
+        key = category.lower()
+        rows += [_figure("forecast", f"{key} deals won", F.coalesce(f"{key}_won", F.lit(0)), "whole"),
+                 _figure("forecast", f"{key} deals expected", F.coalesce(f"{key}_expected", F.lit(0.0)), "decimal1"),
+                 _figure("forecast", f"{key} target", F.lit(target), "whole")]
+    return _rows(df, rows + [_action(text) for text in actions])
 
 
 # Reference SQL (DuckDB, raw tables as views) for tests of the tiles.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelspark.functions.duckdb_rules import safe_div, with_prelude
-from funnelspark.functions.parsing import ratio, sum0
+from funnelspark.functions.parsing import exact_sum, ratio, sum0
 from funnelspark.functions.text import (
     FUNNEL_STAGES, is_closed, is_exact_lost, is_exact_won, is_lost, is_won,
 )
@@ -27,8 +27,7 @@ def lead_source_totals(deals: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("leads"),
              F.count_if(is_exact_won(stage)).alias("closed_won"),
              F.count_if(is_exact_lost(stage)).alias("closed_lost"),
-             F.coalesce(F.sum(F.when(is_exact_won(stage), F.col("deal_value"))), F.lit(0.0))
-             .alias("revenue_won"))
+             exact_sum(F.when(is_exact_won(stage), F.col("deal_value"))).alias("revenue_won"))
     )
 
 

@@ -21,8 +21,10 @@ import datetime as dt
 import os
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from funnelspark.functions.parsing import parse_date, timestamp_literal
 from funnelspark.functions.text import is_closed, is_won
@@ -33,10 +35,11 @@ from funnelspark.sources.sheets import SHEET_SCHEMAS, SheetTables
 from funnelspark.streaming.state import FirstSeenLog, KeyedLog, await_all, start
 
 
-def sheet_streams(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> SheetTables:
-    """The five worksheet tables as file streams, ``files_per_trigger`` arrivals per micro-batch."""
+def sheet_streams(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> SheetTables:
+    """The five worksheet tables as file streams, at most ``files_per_trigger`` files per micro-batch if given."""
+    limit = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {}
     return SheetTables(**{
-        name: spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+        name: spark.readStream.schema(schema).options(**limit)
         .parquet(os.path.join(landing_dir, name, "*"))
         for name, schema in SHEET_SCHEMAS.items()
     })
@@ -79,7 +82,7 @@ class _Report:
         return df.join(rejected, "workbook", "left_anti")
 
 
-def run_kpi_summary(spark: SparkSession, landing_dir: str, state_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def run_kpi_summary(spark: SparkSession, landing_dir: str, state_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """The nineteen KPIs of every valid workbook, kept current as rows of all five tables arrive."""
     report = _Report(spark, state_dir, "kpi_summary")
     streams = sheet_streams(spark, landing_dir, files_per_trigger)
@@ -101,7 +104,7 @@ def kpi_summary_view(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def run_ads_by_platform(spark: SparkSession, landing_dir: str, state_dir: str,
-                        files_per_trigger: int = 1) -> DataFrame:
+                        files_per_trigger: int | None = None) -> DataFrame:
     """The per-platform cost-per-conversion ranking, re-ranked whenever a workbook's figures change."""
     report = _Report(spark, state_dir, "ads_by_platform")
     streams = sheet_streams(spark, landing_dir, files_per_trigger)
@@ -120,7 +123,7 @@ def ads_by_platform_view(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def run_sales_by_lead_source(spark: SparkSession, landing_dir: str, state_dir: str,
-                             files_per_trigger: int = 1) -> DataFrame:
+                             files_per_trigger: int | None = None) -> DataFrame:
     """Lead-source conversion and won revenue, ranked, as CRM rows arrive (repeats count again)."""
     report = _Report(spark, state_dir, "sales_by_lead_source")
     streams = sheet_streams(spark, landing_dir, files_per_trigger)
@@ -142,7 +145,7 @@ _WEEK_KEYS = ["workbook", "week_starting", "platform"]
 
 
 def run_weekly_impressions(spark: SparkSession, landing_dir: str, state_dir: str,
-                           files_per_trigger: int = 1) -> DataFrame:
+                           files_per_trigger: int | None = None) -> DataFrame:
     """Weekly social impressions per platform; late rows update their own (earlier) week."""
     report = _Report(spark, state_dir, "weekly_impressions")
     streams = sheet_streams(spark, landing_dir, files_per_trigger)
@@ -160,7 +163,7 @@ def weekly_impressions_view(spark: SparkSession, state_dir: str) -> DataFrame:
     return weekly.select("workbook", "week_starting", "platform", "impressions")
 
 
-def run_sales_funnel(spark: SparkSession, landing_dir: str, state_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def run_sales_funnel(spark: SparkSession, landing_dir: str, state_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Funnel stage counts per workbook as CRM rows arrive."""
     report = _Report(spark, state_dir, "sales_funnel")
     streams = sheet_streams(spark, landing_dir, files_per_trigger)
@@ -181,7 +184,7 @@ def sales_funnel_view(spark: SparkSession, state_dir: str) -> DataFrame:
 def run_forecast_vs_targets(spark: SparkSession, landing_dir: str, state_dir: str,
                             cutoff: dt.datetime = forecast.EVENT_DATE,
                             targets: tuple[tuple[str, int], ...] = forecast.TARGETS,
-                            files_per_trigger: int = 1) -> DataFrame:
+                            files_per_trigger: int | None = None) -> DataFrame:
     """Wins so far plus expected wins against targets, recomputed as CRM rows arrive.
 
     Every valid workbook gets its target rows, so the workbook list is kept
@@ -227,7 +230,7 @@ def forecast_vs_targets_view(spark: SparkSession, state_dir: str,
 
 
 def run_rejection_alerts(spark: SparkSession, landing_dir: str, state_dir: str,
-                         files_per_trigger: int = 1) -> DataFrame:
+                         files_per_trigger: int | None = None) -> DataFrame:
     """One alert per workbook and table, raised when its first unreadable strict date arrives."""
     report = _Report(spark, state_dir, "rejection_alerts")
     streams = sheet_streams(spark, landing_dir, files_per_trigger)
@@ -255,7 +258,7 @@ UNREADABLE = "__unreadable_strict_date"
 
 
 def run_bundle_refresh(spark: SparkSession, landing_dir: str, state_dir: str, output_dir: str,
-                       files_per_trigger: int = 1) -> DataFrame:
+                       files_per_trigger: int | None = None) -> DataFrame:
     """Ingest arriving rows exactly once, then publish the eight model tables.
 
     Each table's cleaned rows go to a Parquet file sink, whose commit log makes
@@ -271,6 +274,7 @@ def run_bundle_refresh(spark: SparkSession, landing_dir: str, state_dir: str, ou
         column = _STRICT_DATES.get(table)
         flag = (F.col(column).isNotNull() & parse_date(column).isNull()) if column else F.lit(False)
         rows = clean(raw.withColumn(UNREADABLE, flag), keep=(UNREADABLE,))
+        _ensure_table(spark, os.path.join(root, "rows", table), rows.schema)
         queries.append(
             rows.writeStream.format("parquet").option("checkpointLocation", os.path.join(root, "checkpoints", table))
             .trigger(availableNow=True).start(os.path.join(root, "rows", table)))
@@ -278,6 +282,14 @@ def run_bundle_refresh(spark: SparkSession, landing_dir: str, state_dir: str, ou
     return publish_bundle(spark, state_dir, output_dir)
 
 
+def _ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """An empty table, so the bundle can be published before this sheet has had a row."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        spark.createDataFrame([], schema).write.mode("append").parquet(path)
+
+
 def publish_bundle(spark: SparkSession, state_dir: str, output_dir: str) -> DataFrame:
     """Write the eight model tables from the rows stored so far; return table names and counts."""
     root = os.path.join(state_dir, "bundle_refresh")
@@ -289,7 +301,7 @@ def publish_bundle(spark: SparkSession, state_dir: str, output_dir: str) -> Data
     return bundle.write_bundle(spark, clean, output_dir)
 
 
-def run_deal_upsert(spark: SparkSession, landing_dir: str, state_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def run_deal_upsert(spark: SparkSession, landing_dir: str, state_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Merge arriving CRM rows into a clean deals table keyed by row id; re-sent rows replace, never double.
 
     Rejection does not apply: every workbook's deals are kept.

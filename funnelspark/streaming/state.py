@@ -7,12 +7,13 @@ row from the highest batch id. Replaying a micro-batch after a failure appends
 the same rows with the same batch id again, which changes no current value, so
 the log is idempotent without deleting or overwriting anything.
 
-:class:`FirstSeenLog` keeps only the first row ever seen per key (alerts): a
-micro-batch appends the keys that are not stored yet.
+:class:`FirstSeenLog` keeps the smallest row per key (alerts): a micro-batch
+appends keys that are not stored yet or have a smaller row now.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "__batch_id"
+_SNAPSHOTS = "upto bigint, folder string"
 
 
 class KeyedLog:
@@ -45,17 +47,16 @@ class KeyedLog:
 
     @property
     def snapshots(self) -> str:
+        """The list of finished snapshots: ``upto`` and ``folder``."""
         return self.path.rstrip("/") + "__snapshots"
 
     def _latest_snapshot(self, spark: SparkSession) -> tuple[DataFrame, int] | None:
         try:
-            snaps = spark.read.parquet(self.snapshots)
-        except AnalysisException:
+            newest = spark.read.schema(_SNAPSHOTS).parquet(self.snapshots).agg(
+                F.max(F.struct("upto", "folder")).alias("s")).first()["s"]
+        except AnalysisException:  # no snapshot has been listed yet
             return None
-        upto = snaps.agg(F.max("upto")).first()[0]
-        if upto is None:
-            return None
-        return snaps.where(F.col("upto") == upto).drop("upto"), int(upto)
+        return None if newest is None else (spark.read.parquet(newest["folder"]), newest["upto"])
 
     def _entries(self, spark: SparkSession) -> DataFrame:
         log = spark.read.parquet(self.path)
@@ -76,8 +77,10 @@ class KeyedLog:
         """Store the current values as a snapshot, so reads skip the log entries it covers.
 
         The snapshot is tagged with the highest batch id it includes; entries of
-        later batches still win over it. Nothing is deleted: old log files and
-        snapshots are left for the storage retention policy.
+        later batches still win over it. Each snapshot has a folder of its own, which
+        is listed after it has been written as a whole: a stop before that leaves files
+        that nothing reads, and the next run makes a new snapshot. Nothing is deleted: old
+        log files and snapshots are left for the storage retention policy.
         """
         upto = self._entries(spark).agg(F.max(BATCH_COLUMN)).first()[0]
         if upto is None:
@@ -85,12 +88,13 @@ class KeyedLog:
         latest = self._latest_snapshot(spark)
         if latest is not None and latest[1] >= upto:
             return
-        (self.current(spark).withColumn(BATCH_COLUMN, F.lit(upto).cast("bigint"))
-         .write.mode("errorifexists").parquet(f"{self.snapshots}/upto={upto}"))
+        folder = f"{self.path.rstrip('/')}__snapshot-{upto}-{uuid.uuid4().hex}"
+        self.current(spark).withColumn(BATCH_COLUMN, F.lit(upto).cast("bigint")).write.parquet(folder)
+        spark.createDataFrame([(upto, folder)], _SNAPSHOTS).coalesce(1).write.mode("append").parquet(self.snapshots)
 
 
 class FirstSeenLog:
-    """Rows of keys seen for the first time; a key is stored once, also across restarts."""
+    """The smallest row of each key; what arrives later counts only if it is smaller."""
 
     def __init__(self, path: str, keys: list[str]):
         self.path = path
@@ -100,13 +104,18 @@ class FirstSeenLog:
         spark.createDataFrame([], schema).write.mode("append").parquet(self.path)
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        stored = spark.read.parquet(self.path).select(*self.keys)
-        fresh = batch.join(stored, self.keys, "left_anti")
-        fresh.write.mode("append").parquet(self.path)
+        values = F.struct(*[c for c in batch.columns if c not in self.keys])
+        stored = self._smallest(batch.sparkSession)
+        fresh = batch.join(stored, self.keys, "left").where(F.col("__first").isNull() | (values < F.col("__first")))
+        fresh.select(*batch.columns).write.mode("append").parquet(self.path)
+
+    def _smallest(self, spark: SparkSession) -> DataFrame:
+        log = spark.read.parquet(self.path)
+        values = [c for c in log.columns if c not in self.keys]
+        return log.groupBy(*self.keys).agg(F.min(F.struct(*values)).alias("__first"))
 
     def current(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
+        return self._smallest(spark).select(*self.keys, "__first.*")
 
 
 def start(df: DataFrame, log: KeyedLog | FirstSeenLog, checkpoint: str, output_mode: str = "update",

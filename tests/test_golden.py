@@ -257,12 +257,22 @@ def test_number_formats_round_half_to_even(spark):
 
 
 def test_memo_and_report_lines(model):
-    memo = model.ceo_memo.orderBy("section", "position").collect()
-    assert any(r.text.startswith("Website: 5,000 sessions, 70 inquiries (CVR 1.40%)") for r in memo)
-    assert any("Cheapest platform: Meta Ads at CPA ~€50" in r.text for r in memo)
-    report = {(r.section, r.position): r.text for r in model.insights_report.collect()}
-    assert report[("best and worst platform", 1)] == "Best: Meta Ads (CPA ~€50.00)"
-    assert report[("best and worst platform", 2)] == "Worst: Print (CPA ~n/a)"
-    assert report[("conversion", 1)] == "Overall lead to won: 25.0%"
-    assert report[("forecast", 2)] == "Closed won so far: Delegates=2, Sponsors=1"
-    assert all(len(text) <= 120 for (section, _), text in report.items() if section == "forecast")
+    memo = {r.label: r.text for r in model.ceo_memo.collect()}
+    assert memo["website"] == "sessions 5,000, ticket inquiries 70, inquiries per session 1.40%"
+    assert memo["cheapest platform"] == "cheapest platform: Meta Ads, €50.00"
+    report = {r.label: (r.section, r.value, r.text) for r in model.insights_report.collect()}
+    assert report["best cost per conversion"] == ("platforms", 50.0, "best cost per conversion: Meta Ads, €50.00")
+    assert report["worst cost per conversion"] == ("platforms", None, "worst cost per conversion: Print, n/a")
+    assert report["leads won"] == ("sales", 0.25, "leads won: 25.0%")
+    assert report["delegate deals won"][1] == 2 and report["sponsor deals won"][1] == 1
+    assert report["delegate target"][1] == 300
+
+
+def test_money_sums_are_exact_in_any_order(spark):
+    """Three amounts whose double sum depends on their order, and three that add up to nothing."""
+    from funnelspark.functions.parsing import exact_sum
+    for amounts in ([0.1, 0.2, 0.3], [0.3, 0.2, 0.1], [0.2, 0.3, 0.1]):
+        assert spark.createDataFrame([(x,) for x in amounts], "x double").agg(exact_sum("x")).first()[0] == 0.6
+    assert spark.createDataFrame([(0.1,), (0.2,), (-0.3,)], "x double").agg(exact_sum("x")).first()[0] == 0.0
+    assert spark.createDataFrame([(1e30,), (1.0,), (None,)], "x double").agg(exact_sum("x")).first()[0] == 1e30
+    assert spark.createDataFrame([], "x double").agg(exact_sum("x")).first()[0] == 0.0

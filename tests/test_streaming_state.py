@@ -2,6 +2,8 @@
 
 import tempfile
 
+import pytest
+
 from funnelspark.streaming.state import FirstSeenLog, KeyedLog
 
 
@@ -37,3 +39,21 @@ def test_first_seen_log_keeps_the_first_row(spark):
     log.append(spark.createDataFrame([("a.xlsx", 2), ("b.xlsx", 3)], schema), 1)
     log.append(spark.createDataFrame([("a.xlsx", 2), ("b.xlsx", 3)], schema), 1)
     assert _rows(log.current(spark)) == [("a.xlsx", 1), ("b.xlsx", 3)]
+    log.append(spark.createDataFrame([("b.xlsx", 2)], schema), 2)  # late, but earlier than what is stored
+    assert _rows(log.current(spark)) == [("a.xlsx", 1), ("b.xlsx", 2)]
+
+
+def test_a_stop_while_a_snapshot_is_written_loses_nothing(spark, monkeypatch):
+    path = tempfile.mkdtemp(prefix="keyed-log-") + "/log"
+    log = KeyedLog(path, ["workbook"])
+    rows = spark.createDataFrame([("a.xlsx", 1), ("b.xlsx", 2)], "workbook string, deals bigint")
+    log.prepare(spark, rows.schema)
+    log.append(rows, 0)
+    with monkeypatch.context() as stopped:  # the snapshot is written, but the run ends before it is listed
+        stopped.setattr(type(spark), "createDataFrame", lambda *a, **k: (_ for _ in ()).throw(KeyboardInterrupt()))
+        with pytest.raises(KeyboardInterrupt):
+            log.compact(spark)
+    assert _rows(log.current(spark)) == [("a.xlsx", 1), ("b.xlsx", 2)]
+    log.compact(spark)
+    log.append(spark.createDataFrame([("b.xlsx", 5)], rows.schema), 1)
+    assert _rows(log.current(spark)) == [("a.xlsx", 1), ("b.xlsx", 5)]
