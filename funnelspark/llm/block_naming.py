@@ -98,8 +98,9 @@ def exact_duplicates(docs: DataFrame, **options) -> DataFrame:
     ``keep_id`` is the largest ``doc_id`` of the group, ``group_size`` its number of rows, and ``kept`` is
     true for exactly one row, also where rows repeat. A missing ``doc_id`` is smaller than any other.
     """
-    rows = text_identities(docs, **options)
-    groups = rows.groupBy("identity").agg(F.max(F.struct("doc_id", "row")).alias("last"), F.count(F.lit(1)).alias("group_size"))
+    rows = stored(text_identities(docs, **options), "identities")
+    groups = stored(rows.groupBy("identity").agg(  # read as a table, so that the join can split a large group
+        F.max(F.struct("doc_id", "row")).alias("last"), F.count(F.lit(1)).alias("group_size")), "text-groups")
     return rows.join(groups, "identity").select(
         "doc_id", F.col("last.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("last.row")).alias("kept"), "text_sha256")
 
