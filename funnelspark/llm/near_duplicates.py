@@ -9,9 +9,11 @@ in all pairs: some of them are heads, every other member is compared with the he
 become one component. A group is done when all its members are in one component. Heads are the documents that share the most bands with others, which in a group of
 edited copies is the original that all of them resemble. So large groups of copies cost one comparison for each member.
 
-Documents that share a common passage, but aren't similar enough, stay apart in their groups. They are grouped anew by
-their rarest shingles: with a similarity of 0.8, two sets must have one in common among the rarest fifth of each, while a common
-passage isn't rare. Then more and more heads are taken, until every pair is compared or connected, so no link is missed.
+Members that stay apart are grouped anew by how they differ from the head that they have met. What two sets differ in
+follows from what each differs from the head in: if they are similar, but not both linked with it, these differences overlap, and by how
+much at least is known from the sizes. So one of the rarest differences is common to both, which edits made
+apart seldom have. Members far from the head are grouped by their own rarest shingles in the same way. Then more and more heads
+are taken, until every pair in a group is compared or connected, so no link is missed.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelspark.llm.components import connected_components
@@ -65,6 +67,18 @@ def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(F.col("text").cast("string")).mapInArrow(work, "digest binary, shingles array<bigint>")
 
 
+def _overlap(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Which values of ``x`` are in ``y``; both are sorted, and ``y`` isn't empty."""
+    return y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``a``, ``b``, and the shingles of both."""
+    with_a = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
+    with_b = with_a.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
+    return with_b.select("a", "b", "of_a", "of_b")
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose full sets have 100 * intersection >= ``percent`` * union."""
 
@@ -72,17 +86,41 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for left, right in zip(batch.column(2), batch.column(3)):
-                x, y = (s.values.to_numpy().view(np.uint64) for s in (left, right))
-                if len(x) > len(y):
-                    x, y = y, x
-                at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-                same = int(np.count_nonzero(y[at] == x))
+                x, y = sorted((s.values.to_numpy().view(np.uint64) for s in (left, right)), key=len)
+                same = int(np.count_nonzero(_overlap(x, y)))
                 keep.append(100 * same >= percent * (len(x) + len(y) - same))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    with_a = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
-    with_b = with_a.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
-    return with_b.select("a", "b", "of_a", "of_b").mapInArrow(work, "a bigint, b bigint")
+    return _with_sets(pairs, sets).mapInArrow(work, "a bigint, b bigint")
+
+
+def differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """How the set of each node ``a`` differs from that of its head ``b``.
+
+    ``rest`` holds the shingles that only one of them has, or is null if their similarity is below half of ``percent``;
+    ``far`` says that it is too low for all that ``a`` may be linked with to have a ``rest``. As similarity changes by
+    100 - ``percent`` at most between linked sets, two of them both have a ``rest`` or are both ``far``.
+    ``reach`` is set where ``a`` is linked with ``b`` and limits the places that its first common difference can have.
+    """
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            far, reach, rest = [], [], []
+            for left, right in zip(batch.column(2), batch.column(3)):
+                x, y = (s.values.to_numpy().view(np.uint64) for s in (left, right))
+                common = _overlap(x, y)
+                same = int(np.count_nonzero(common))
+                union = len(x) + len(y) - same
+                far.append(200 * same < (200 - percent) * union)
+                linked = 100 * same >= percent * union
+                reach.append((100 + percent) * (union - same) + (100 - percent) * (len(x) - len(y)) if linked else None)
+                rest.append(np.concatenate([x[~common], y[~_overlap(y, x)]]).view(np.int64)
+                            if 200 * same >= percent * union else None)
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), batch.column(1), pa.array(far, pa.bool_()), pa.array(reach, pa.int64()),
+                pa.array(rest, pa.list_(pa.int64()))], ["a", "b", "far", "reach", "rest"])
+
+    return _with_sets(pairs, sets).mapInArrow(work, "a bigint, b bigint, far boolean, reach bigint, rest array<bigint>")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -101,7 +139,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     crowded = stored(banded.groupBy("band", "key").count().filter("count > 1"), "crowded-bands")
     members = stored(banded.join(crowded, ["band", "key"]).withColumn("part", F.col("node")), "band-members")
     central = stored(members.groupBy("node").agg(F.sum("count").alias("known_by")), "central-nodes")
-    members = stored(members.drop("count").join(central, "node"), "band-members")
+    members = stored(members.drop("count").join(central, "node").select(
+        "*", F.lit(0).alias("at"), F.lit(0).alias("differing"), F.lit(True).alias("leads")), "band-members")
     wanted = members.select("node").distinct().join(nodes.select("node", "digest", "first_id"), "node")
     sets = _sets_of(docs, stored(wanted, "candidates"), words)
 
@@ -110,13 +149,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         if members.isEmpty():
             break
         if k == 1:
-            members = _by_rare_shingles(members, sets, percent)
-        spread = F.pmod(F.xxhash64(F.lit(k), "node"), F.lit(4 ** max(0, min(k - 1, 15))))
-        heads = stored(members.groupBy("band", "key", spread.alias("share")).agg(
-            F.max(F.struct("known_by", "node", "part", "size")).alias("head")), "heads")
-        smaller, larger = F.least("size", "head.size"), F.greatest("size", "head.size")
+            members = _by_differences(members, heads, sets, percent)
+        spread = F.pmod(F.xxhash64(F.lit(k), "node"), F.lit(16 ** max(0, min(k - 1, 15))))
+        heads = stored(members.filter("leads").groupBy("band", "key", spread.alias("share")).agg(
+            F.max(F.struct("known_by", "node", "part", "size", "at", "differing")).alias("head")), "heads")
         pairs = members.join(heads, ["band", "key"]).filter(
-            (F.col("part") != F.col("head.part")) & (100 * smaller >= percent * larger)).select(
+            (F.col("part") != F.col("head.part")) & _may_be_similar(percent)).select(
             F.least("node", "head.node").alias("a"), F.greatest("node", "head.node").alias("b")).distinct()
         links = stored(confirmed(pairs, sets, percent), "links")
         members = members.join(heads.select("band", "key", F.col("head.node").alias("node")), ["band", "key", "node"], "left_anti")
@@ -137,25 +175,49 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
+def _may_be_similar(percent: int) -> Column:
+    """Whether sizes, and the places of a common difference in both lists, allow a member and a head to be linked.
+
+    Linked sets differ in at most (100 - percent) / (100 + percent) of their summed sizes. This asks for a number of common
+    differences, and all but the first of these must come after it in either list.
+    """
+    smaller, larger = F.least("size", "head.size"), F.greatest("size", "head.size")
+    more = F.col("differing") - F.col("head.differing")
+    furthest = F.greatest(2 * F.col("at") - more, 2 * F.col("head.at") + more)
+    return (100 * smaller >= percent * larger) & ((100 + percent) * furthest <= (100 - percent) * (smaller + larger))
+
+
 def _in_mixed_groups(members: DataFrame) -> DataFrame:
-    """``members`` of the groups that hold more than one component."""
-    mixed = members.groupBy("band", "key").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
+    """``members`` of the groups that hold more than one component and can still have a head."""
+    mixed = members.groupBy("band", "key").agg(
+        F.min("part").alias("low"), F.max("part").alias("high"), F.max("leads").alias("led")).filter("low < high and led")
     return stored(members.join(stored(mixed.select("band", "key"), "open-groups"), ["band", "key"]), "group-members")
 
 
-def _by_rare_shingles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The nodes of ``members`` in one group for each of their rarest shingles.
+def _by_differences(members: DataFrame, heads: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The nodes of ``members`` in one group for each of the rarest differences from each of their ``heads``.
 
-    If a set of n shingles has ``percent`` of them in common with another, one of its n - percent * n / 100 + 1 rarest is
-    among the rarest of the other one too, as long as all sets order shingles alike.
+    ``at`` is the place of the difference among the ``differing`` ones of the node, the rarest first. The first common difference
+    of two linked nodes is early in both lists, and earlier in the shorter one: there the node ``leads``, and
+    only pairs with such a node need a comparison.
     """
     nodes = members.select("node", "part", "size", "known_by").distinct()
-    held = stored(sets.join(nodes.select("node"), "node").select("node", F.explode("shingles").alias("key")), "open-shingles")
-    counts = held.groupBy("key").count()
-    few = F.floor(F.size("all") * (100 - percent) / 100).cast("int") + 1
-    rare = held.join(counts, "key").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("count", "key"))).alias("all"))
-    rare = rare.select("node", F.explode(F.slice("all", F.lit(1), few)).alias("one")).filter("one.count > 1")
-    return _in_mixed_groups(stored(rare.select("node", F.lit(-1).alias("band"), "one.key").join(nodes, "node"), "rare-shingles"))
+    met = members.join(heads.select("band", "key", F.col("head.node").alias("b")), ["band", "key"])
+    found = stored(differences(met.select(F.col("node").alias("a"), "b").distinct(), sets, percent), "differences")
+    near = found.filter("rest is not null").select(F.col("a").alias("node"), F.col("b").alias("band"), "reach", "rest")
+    far = found.filter("far").select(F.col("a").alias("node")).distinct().join(sets, "node").select(
+        "node", F.lit(-1).cast("bigint").alias("band"), F.lit(None).cast("bigint").alias("reach"), F.col("shingles").alias("rest"))
+    held = near.unionByName(far).select("node", "band", "reach", F.size("rest").alias("differing"), F.explode("rest").alias("key"))
+    shared = stored(held.groupBy("band", "key").count().filter("count > 1"), "shared-differences")
+    lists = held.join(shared, ["band", "key"], "left").groupBy("node", "band", "reach", "differing").agg(
+        F.sort_array(F.collect_list(F.struct(F.coalesce("count", F.lit(1)).alias("count"), "key"))).alias("all"))
+    early = F.floor(F.col("size") * (100 - percent) / percent).cast("int") + 1
+    placed = lists.join(nodes, "node").select(
+        *nodes.columns, "band", "reach", "differing", F.posexplode(F.slice("all", F.lit(1), early)).alias("at", "one"))
+    leads = (2 * percent * F.col("at") <= (100 - percent) * F.col("size")) & (
+        F.col("reach").isNull() | (2 * (100 + percent) * F.col("at") <= F.col("reach")))
+    return _in_mixed_groups(stored(placed.filter("one.count > 1").select(
+        *nodes.columns, "band", "one.key", "at", "differing", leads.alias("leads")), "rare-differences"))
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:

@@ -44,7 +44,8 @@ def collected(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-def test_near_duplicates_match_all_pairs(spark, rows):
+def components_of_all_pairs(rows):
+    """What near-duplicate detection must return, from a comparison of every pair."""
     def shingles(text):
         w = (text or "").lower().split()
         return frozenset(tuple(w[k:k + 4]) for k in range(max(1, len(w) - 3))) if w else frozenset()
@@ -55,12 +56,28 @@ def test_near_duplicates_match_all_pairs(spark, rows):
             if x and 100 * len(x & y) >= 80 * len(x | y):
                 group = [group[b] if g == group[a] else g for g in group]
     first = {g: min((i for (i, _), h in zip(rows, group) if h == g and i is not None), default=None) for g in group}
-    found = near_duplicates.near_duplicates(table(spark, rows), words=4)
-    assert collected(found) == Counter((i, len(s), first[g], i == first[g]) for (i, _), s, g in zip(rows, sets, group))
+    return Counter((i, len(s), first[g], i == first[g]) for (i, _), s, g in zip(rows, sets, group))
+
+
+def test_near_duplicates_match_all_pairs(spark, rows):
+    assert collected(near_duplicates.near_duplicates(table(spark, rows), words=4)) == components_of_all_pairs(rows)
     kept = near_duplicates.without_near_copies(table(spark, rows), words=4)
     assert kept.columns == table(spark, []).columns and kept.count() < len(rows)
 
 
+def test_near_duplicates_link_edited_copies_through_others(spark):
+    rng, copies = random.Random(5), [words(4, 110)]
+    for k in range(240):  # edits of the first text or of an earlier edit; many are just below or above the limit
+        text = list(copies[0] if k % 3 else rng.choice(copies))
+        for at in rng.sample(range(len(text) - 10), rng.choice([1, 2, 3, 4, 5, 6])):
+            text[at:at + 1] = rng.choice([["new%d" % rng.randrange(9999)], ["same"], [], [text[at], "more"]])
+        copies.append(text[:rng.choice([len(text), 95])])
+    rows = [(k, " ".join(t)) for k, t in enumerate(copies)]
+    expected = components_of_all_pairs(rows)
+    assert len({component for _, _, component, _ in expected}) > 5
+    assert collected(near_duplicates.near_duplicates(table(spark, rows), words=4)) == expected
+
+
 def test_components_of_chains_stars_and_loops(spark):
     edges = [(k, k + 1) for k in range(100, 140)] + [(7, k) for k in range(8, 60)] + [(1, 1), (7, 8)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
