@@ -12,7 +12,7 @@ Cell rules, as a spreadsheet reader applies them: shared, inline and formula
 strings become text; numbers keep their stored text and ``is_num`` true;
 numbers styled as dates become ISO dates (``yyyy-MM-dd``, with `` HH:mm:ss``
 when there is a time of day), honouring the 1904 date system; booleans become
-``TRUE``/``FALSE``; empty cells are absent.
+``TRUE``/``FALSE``; empty cells and errors of formulas are absent.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -82,6 +83,11 @@ def _serial_to_iso(value: float, date1904: bool) -> str:
     return moment.strftime("%Y-%m-%d") if moment.time() == dt.time() else moment.strftime("%Y-%m-%d %H:%M:%S")
 
 
+# What damaged, encrypted or incomplete files raise.
+_UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, TypeError,
+               OverflowError, EOFError, RuntimeError)
+
+
 def read_workbook(content: bytes):
     """Yield (sheet, sheet_pos, row_num, col_num, text, is_num) for every non-empty cell."""
     archive = zipfile.ZipFile(io.BytesIO(content))
@@ -100,10 +106,16 @@ def read_workbook(content: bytes):
         target = targets[sheet.get(f"{_REL}id")]
         part = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
         root = ElementTree.fromstring(archive.read(part))
+        row_index = -1
         for row in root.iter(f"{_MAIN}row"):
-            row_index = int(row.get("r")) - 1
+            # Positions are optional; without one, a row or cell follows its predecessor.
+            row_index = int(row.get("r")) - 1 if row.get("r") else row_index + 1
+            col_index = -1
             for cell in row.iter(f"{_MAIN}c"):
+                col_index = _column_index(cell.get("r")) if cell.get("r") else col_index + 1
                 kind = cell.get("t", "n")
+                if kind == "e":  # a formula's error is no value
+                    continue
                 value = cell.find(f"{_MAIN}v")
                 raw = value.text if value is not None else None
                 if kind == "inlineStr":
@@ -113,7 +125,7 @@ def read_workbook(content: bytes):
                     text, is_num = (shared[int(raw)] if raw is not None else None), False
                 elif kind == "b":
                     text, is_num = (("TRUE" if raw == "1" else "FALSE") if raw is not None else None), False
-                elif kind in ("str", "e"):
+                elif kind == "str":
                     text, is_num = raw, False
                 else:
                     style = int(cell.get("s", "0"))
@@ -123,26 +135,39 @@ def read_workbook(content: bytes):
                         text, is_num = raw, True
                 if text is None or text == "":
                     continue
-                yield sheet.get("name"), pos, row_index, _column_index(cell.get("r")), text, is_num
+                yield sheet.get("name"), pos, row_index, col_index, text, is_num
 
 
 def _decode(batches):
+    """The cells of one file at a time; a file that can't be read gives one row with the ``problem``."""
     for batch in batches:
-        rows = []
         for path, content, modified in zip(batch["path"], batch["content"], batch["modificationTime"]):
-            name = posixpath.basename(path)
-            for sheet, pos, row_num, col_num, text, is_num in read_workbook(content):
-                rows.append((name, sheet, pos, row_num, col_num, text, is_num, modified))
-        yield pd.DataFrame(rows, columns=["workbook", "sheet", "sheet_pos", "row_num", "col_num", "text",
-                                          "is_num", "loaded_at"])
+            try:
+                rows = [(*cell, None) for cell in read_workbook(content)]
+            except _UNREADABLE as error:
+                rows = [(None, None, None, None, None, None, f"{type(error).__name__}: {error}")]
+            cells = pd.DataFrame(rows, columns=["sheet", "sheet_pos", "row_num", "col_num", "text", "is_num", "problem"])
+            yield cells.assign(path=path, workbook=posixpath.basename(path), loaded_at=modified)
 
 
-def workbook_scan(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
-    """One row per non-empty cell of every workbook under ``path``, header rows and all sheets included."""
+def _decoded(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(path))
-    cells = files.select("path", "content",
-                         F.col("modificationTime").cast("timestamp_ntz").alias("modificationTime")) \
-        .mapInPandas(_decode, SCANNED_SCHEMA)
+    return files.select("path", "content",
+                        F.col("modificationTime").cast("timestamp_ntz").alias("modificationTime")) \
+        .mapInPandas(_decode, f"{SCANNED_SCHEMA}, path string, problem string")
+
+
+def workbook_scan(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
+    """One row per non-empty cell of every workbook under ``path``, header rows and all sheets included.
+
+    Files that can't be read have no cells; ``unreadable_workbooks`` lists them.
+    """
+    cells = _decoded(spark, path, pattern).filter("problem is null")
     return cells.withColumn("cell_id", F.monotonically_increasing_id()).select(
         "cell_id", "workbook", "sheet", "sheet_pos", "row_num", "col_num", "text", "is_num", "loaded_at")
+
+
+def unreadable_workbooks(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
+    """``path``, ``workbook``, ``loaded_at`` and ``problem`` of every file that can't be read as a workbook."""
+    return _decoded(spark, path, pattern).filter("problem is not null").select("path", "workbook", "loaded_at", "problem")
