@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 # broadcast to a few megabytes.
 BROADCAST_ROW_LIMIT = 200_000
 
+# Shares that a key's rows are dealt to in a join that shuffles.
+SHARES = 16
+_SHARE = "__share"
+
 
 class MeasuredSide:
     """A small join side whose size is measured before it is broadcast.
 
     At most ``limit + 1`` rows are fetched in one job. When the side fits, those
     rows are the broadcast side (nothing is computed twice); beyond the limit
-    the join falls back to a shuffle join, where adaptive execution splits
-    skewed partitions of the large side.
+    the rows are shuffled by the key and by a share that follows from the whole
+    row, and this side is repeated for each share. So a key with a large part of
+    all rows goes to many tasks, and adaptive execution can split these further.
     """
 
     def __init__(self, df: DataFrame, limit: int = BROADCAST_ROW_LIMIT):
@@ -39,21 +44,24 @@ class MeasuredSide:
         self._measure()
         return bool(self._fits and self._empty)
 
-    def side(self) -> DataFrame:
-        self._measure()
-        return F.broadcast(self._small) if self._fits else self.df
-
     def anti_join(self, big: DataFrame, on: str | list[str]) -> DataFrame:
         """Rows of ``big`` without a match; no join at all when this side is empty."""
         if self.empty:
             return big
-        return big.join(self.side(), on, "left_anti").select(*big.columns)
+        return self.join(big, on, "left_anti").select(*big.columns)
 
     def semi_join(self, big: DataFrame, on: str | list[str]) -> DataFrame:
         if self.empty:
             return big.limit(0)
-        return big.join(self.side(), on, "left_semi").select(*big.columns)
+        return self.join(big, on, "left_semi").select(*big.columns)
 
     def join(self, big: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-        """Join ``big`` (left) with this side; broadcast when it fits, shuffle otherwise."""
-        return big.join(self.side(), on, how)
+        """Join ``big`` (left) with this side; ``how`` may be inner, left, left_semi or left_anti."""
+        self._measure()
+        if self._fits:
+            return big.join(F.broadcast(self._small), on, how)
+        keys = [on] if isinstance(on, str) else list(on)
+        hashable = [F.col(f"`{name}`") for name, kind in big.dtypes if "map<" not in kind]
+        dealt = big.withColumn(_SHARE, F.pmod(F.xxhash64(*hashable), F.lit(SHARES)).cast("int"))
+        repeated = self.df.withColumn(_SHARE, F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+        return dealt.join(repeated, [*keys, _SHARE], how).drop(_SHARE)

@@ -11,8 +11,8 @@ all rows, :func:`positions` numbers rows in parallel instead:
 2. checkpoint the result to the shared checkpoint folder, which fixes both the
    partition boundaries and the order inside each partition (a lost executor
    re-reads the files instead of re-sampling a different range split);
-3. count rows per partition (one small row per partition) and turn the counts
-   into starting offsets;
+3. count rows per partition and turn the counts into starting offsets, a table
+   with one row per partition that is joined back;
 4. a row's global position is its partition's offset plus its index within the
    partition, taken from ``monotonically_increasing_id``;
 5. for grouped numbering, subtract the smallest global position of the group
@@ -21,9 +21,7 @@ all rows, :func:`positions` numbers rows in parallel instead:
 
 from __future__ import annotations
 
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelspark.operators.joins import MeasuredSide
@@ -47,17 +45,18 @@ def positions(df: DataFrame, order: list[Column], by: tuple[str, ...] = (), name
     ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
 
     pid = F.spark_partition_id()
-    counts = dict(ordered.groupBy(pid.alias("pid")).count().collect())
-    width = max(counts, default=-1) + 1
-    starts = [0, *accumulate(counts.get(i, 0) for i in range(width))][:width] or [0]
-    offset = F.element_at(F.array(*[F.lit(s).cast("bigint") for s in starts]), pid + 1)
     index = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), _PARTITION_SHIFT)
-    numbered = ordered.withColumn("_global", offset + index + 1)
+    placed = ordered.select("*", pid.alias("_pid"), index.alias("_index"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)  # a row for each partition
+    starts = ordered.groupBy(pid.alias("_pid")).count().select(
+        "_pid", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    numbered = placed.join(F.broadcast(starts), "_pid").withColumn(
+        "_global", F.col("_start") + F.col("_index") + 1).drop("_pid", "_index", "_start")
     if not by:
         return numbered.withColumnRenamed("_global", name)
     firsts = MeasuredSide(numbered.groupBy(*by).agg(F.min("_global").alias("_first")))
     return (
-        numbered.join(firsts.side(), list(by))
+        firsts.join(numbered, list(by))
         .withColumn(name, F.col("_global") - F.col("_first") + 1)
         .drop("_global", "_first")
     )
@@ -65,7 +64,5 @@ def positions(df: DataFrame, order: list[Column], by: tuple[str, ...] = (), name
 
 def rank_within(df: DataFrame, by: str | list[str], order: list[Column], name: str = "rank") -> DataFrame:
     """Row number inside small groups (one workbook's platforms, sources or sheets)."""
-    from pyspark.sql.window import Window
-
     window = Window.partitionBy(by).orderBy(*order)
     return df.withColumn(name, F.row_number().over(window).cast("bigint"))

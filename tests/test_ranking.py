@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import diff
+from funnelspark.operators.joins import MeasuredSide
 from funnelspark.operators.ranking import positions
 from funnelspark.plans.model import MarketingModel
 from funnelspark.sources.sheets import read_sheet_tables
@@ -43,3 +44,24 @@ def test_shuffle_fallback_past_the_broadcast_limit(spark, data_root):
         left = [tuple(r) for r in getattr(broadcast, name).collect()]
         right = [tuple(r) for r in getattr(shuffled, name).collect()]
         assert diff(left, right) == [], name
+
+
+def test_a_large_key_goes_to_many_tasks_past_the_broadcast_limit(spark):
+    df = spark.range(4000).select(F.lit("hot").alias("grp"), "id", F.create_map(F.lit("a"), "id").alias("fields"))
+    keys = spark.createDataFrame([("hot", 1), ("other", 2)], "grp string, first int").groupBy("grp").agg(
+        F.max("first").alias("first"))
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        joined = MeasuredSide(keys, limit=0).join(df, "grp")
+        assert joined.columns == ["grp", "id", "fields", "first"]
+        tasks = joined.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("rows")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(t.rows for t in tasks) == 4000
+    assert len(tasks) > 3 and max(t.rows for t in tasks) < 2000
+    assert MeasuredSide(keys, limit=0).anti_join(df, "grp").isEmpty()
+    assert MeasuredSide(keys.where("grp = 'other'"), limit=0).anti_join(df, "grp").count() == 4000
