@@ -35,14 +35,13 @@ READ_IDS = 1 << 21  # ids in one batch that a reader returns
 # Both sides of such a space belong to different words in every byte-level vocabulary.
 _LONE_SPACE = regex.compile(r"(?<=\S) (?=\S)")
 _HEAD = "\ud800"  # no text has a lone surrogate
-_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
 class WordEncoder:
-    """A tokenizer of the ``tokenizers`` library that encodes each distinct word once.
+    """A tokenizer of the ``tokenizers`` library that encodes a recent word, with the marks around it, only once.
 
-    Byte-level vocabularies split a text into words before they merge bytes, so the ids
-    of a text are those of its words in turn. Strings of special tokens are ordinary text.
+    Byte-level vocabularies split a text before single spaces before they merge bytes, so the ids of a
+    text are those of what lies between them in turn. Strings of special tokens are ordinary text.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -53,7 +52,6 @@ class WordEncoder:
         self.library.encode_special_tokens = True
         self.size = self.library.get_vocab_size()
         self.chunks = WordCache(CACHE_WORDS)
-        self.words = WordCache(CACHE_WORDS // 4)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as consecutive unsigned 32-bit integers."""
@@ -77,18 +75,14 @@ class WordEncoder:
     def _look_up(self, chunks: set[str]) -> dict[str, bytes]:
         """Ids of chunks, each of which follows a space unless it is marked as a text's head."""
         found = {c: self.chunks.get(c) for c in chunks}
-        new = {c: _WORDS.findall(c[1:] if c[:1] == _HEAD else " " + c) for c, known in found.items() if known is None}
-        words = {w: self.words.get(w) for split in new.values() for w in split}
-        unseen = [w for w, known in words.items() if known is None]
+        unseen = [c for c, known in found.items() if known is None]
         for k in range(0, len(unseen), 10_000):
             part = unseen[k:k + 10_000]
-            for word, coded in zip(part, self.library.encode_batch_fast(part, add_special_tokens=False)):
-                words[word] = array("I", coded.ids).tobytes()
-                self.words.put(word, words[word])
-        for chunk, split in new.items():
-            found[chunk] = b"".join([words[w] for w in split])
-            if len(chunk) <= 64:
-                self.chunks.put(chunk, found[chunk])
+            texts = [c[1:] if c[:1] == _HEAD else " " + c for c in part]
+            for chunk, coded in zip(part, self.library.encode_batch_fast(texts, add_special_tokens=False)):
+                found[chunk] = array("I", coded.ids).tobytes()
+                if len(chunk) <= 64:
+                    self.chunks.put(chunk, found[chunk])
         return found
 
 
