@@ -241,6 +241,32 @@ def test_licences_come_from_notices_and_nearest_directories(spark):
                      "e/f.txt": (None, False, None), None: (None, False, None)}
 
 
+def test_licence_texts_and_wrapped_headers_are_known(spark):
+    texts = license_scan.full_texts()
+    files = [(f"{name}/LICENSE", "Copyright 2020 Some One\n" + text) for name, (text,) in texts.items()]
+    files += [("MIT/src/a.c", "int a;"), ("x/b.c", "// SPDX-License-Identifier: MIT OR Apache-2.0\nint b;"), ("x/LICENSE", "the words of the day\n" * 9)]
+    gnu = """# This program is free software{} you can redistribute it and/or modify
+# it under the terms of the GNU {}General Public License as published by
+# the Free Software Foundation{} either version {} of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY.
+import os
+"""
+    files += [("x/gpl3.py", "# Some tool\r\n#\r\n" + gnu.format(":", "", ",", 3).replace("\n", "\r\n")), ("x/gpl2.py", gnu.format(";", "", ";", 2)),
+              ("x/lgpl.py", gnu.format(":", "Lesser ", ",", 3)), ("x/mpl.js", """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+let a"""), ("x/bsd.c", "/*\n" + texts["BSD-2-Clause"][0] + "*/\nint c;"), ("x/none.py", "import os")]
+    files += [(f"prose/{k}", "the words of this day are for you and it is a file") for k in range(60)]
+    found = {r.path: r.license for r in license_scan.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert {name: found[f"{name}/LICENSE"] for name in texts} == {name: name for name in texts}
+    assert {p: x for p, x in found.items() if p.startswith(("x/", "MIT/src"))} == {
+        "MIT/src/a.c": "MIT", "x/b.c": "MIT OR Apache-2.0", "x/LICENSE": None, "x/gpl3.py": "GPL-3.0", "x/gpl2.py": "GPL-2.0",
+        "x/lgpl.py": "LGPL-3.0", "x/mpl.js": "MPL-2.0", "x/bsd.c": "BSD-2-Clause", "x/none.py": None}
+
+
 def test_empty_tables_give_empty_results(spark):
     none = table(spark, [])
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
