@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelspark.llm.storage import stored
@@ -158,6 +158,11 @@ def fit(rows: list, idf: np.ndarray, rate: float = 2.0, smooth: float = 0.1, l1:
     return model
 
 
+def drawn(per_language: int) -> Column:
+    """Whether a row's ``place`` of 40 bits is in the sample of a language with ``count`` documents, however many these are."""
+    return F.col("place") < F.lit(float(per_language << 40)) / F.col("count")
+
+
 def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
     """Learn from ``text`` and ``lang`` of ``docs``; rows without one of them teach nothing.
 
@@ -168,8 +173,7 @@ def train(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
     idf = np.log((1 + size) / (1 + total)) + 1
     shares = stored(known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES), "languages")
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 40))
-    sample = known.join(F.broadcast(shares), "lang").withColumn("place", place).filter(
-        F.col("place") * F.col("count") < per_language * (1 << 40))
+    sample = known.join(F.broadcast(shares), "lang").withColumn("place", place).filter(drawn(per_language))
     return fit(_vectors(sample), idf)
 
 

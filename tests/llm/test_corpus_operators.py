@@ -130,6 +130,12 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert language_id.in_a_language(docs.unionByName(odd, allowMissingColumns=True)).count() == 300
 
 
+def test_languages_of_any_size_are_sampled(spark):
+    rows = [(place, count) for count in (10, 1 << 23, (1 << 23) + 1, 1 << 40) for place in (0, (1 << 40) - 1)]
+    drawn = spark.createDataFrame(rows, "place long, count long").filter(language_id.drawn(1000)).collect()
+    assert {tuple(r) for r in drawn} == {r for r in rows if r[0] == 0 or r[1] == 10}
+
+
 def test_token_files_give_back_the_ids_of_the_library(spark, rows):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library, start, expected = token_files.WordEncoder(file).library, 0, Counter()
