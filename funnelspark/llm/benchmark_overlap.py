@@ -3,7 +3,7 @@
 A short item has next to no Jaccard similarity with a long document that contains it. So the items are
 partitioned by the size of their shingle sets, and for each partition a document is read as overlapping windows of twice
 that size: an item that it contains then makes up a good part of one window, and some of the smallest and
-largest hashes of the two agree. Such candidates are verified: the share of the item's
+largest hashes of the two agree. Items of one or two shingles are looked up as they are. Such candidates are verified: the share of the item's
 shingles that the whole document holds decides.
 
 The items are the stated set that is searched for. They travel to the tasks in blocks of bounded size; documents
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from funnelspark.llm.shingles import MinMaxHash, mix, shingle_sequence, shingles
 
 BLOCK_BYTES = 16 << 20  # text of the items that are searched for at once
+FEW_SHINGLES = 2  # a window has too many others beside them
 PERMUTATIONS = 32  # with both ends, an item with four fifths in a document is missed once in a million cases
 
 
@@ -34,19 +35,35 @@ class ItemIndex:
         self.words, self.ids, self.sets = words, [], []
         self.hashing = MinMaxHash(PERMUTATIONS, seed=5)
         by_size: dict[int, list[int]] = defaultdict(list)
+        few: list[int] = []
         for item_id, text in items:
             found = shingles(text, words)
             if len(found):
-                by_size[max(8, 1 << (len(found) - 1).bit_length())].append(len(self.ids))
+                group = few if len(found) <= FEW_SHINGLES else by_size[max(8, 1 << (len(found) - 1).bit_length())]
+                group.append(len(self.ids))
                 self.ids.append(item_id)
                 self.sets.append(found)
         self.partitions = []
         for size, members in sorted(by_size.items()):
             keys = np.concatenate([self._keys(*self.hashing.signature(self.sets[i])) for i in members])
-            order = np.argsort(keys)
-            likely = np.zeros(1 << 20, bool)
-            likely[keys >> np.uint64(44)] = True
-            self.partitions.append((size, keys[order], np.repeat(members, 2 * PERMUTATIONS)[order], likely))
+            self.partitions.append((size, self._lookup(keys, np.repeat(members, 2 * PERMUTATIONS))))
+        self.few = self._lookup(np.concatenate([self.sets[i] for i in few]), np.repeat(few, [len(self.sets[i]) for i in few])) if few else None
+
+    @staticmethod
+    def _lookup(keys: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        order = np.argsort(keys)
+        likely = np.zeros(1 << 20, bool)
+        likely[keys >> np.uint64(44)] = True
+        return keys[order], members[order], likely
+
+    @staticmethod
+    def _members(lookup: tuple[np.ndarray, np.ndarray, np.ndarray], seen: np.ndarray) -> Iterator[int]:
+        """The items that have one of the ``seen`` keys."""
+        keys, members, likely = lookup
+        seen = seen[likely[seen >> np.uint64(44)]]
+        low, high = np.searchsorted(keys, seen, "left"), np.searchsorted(keys, seen, "right")
+        for a, b in zip(low[low < high].tolist(), high[low < high].tolist()):
+            yield from members[a:b].tolist()
 
     @staticmethod
     def _keys(least: np.ndarray, most: np.ndarray) -> np.ndarray:
@@ -56,24 +73,22 @@ class ItemIndex:
         return mix(values + (own if values.ndim == 1 else own[:, None]))
 
     def candidates(self, sequence: np.ndarray) -> set[int]:
-        """Items with a hash in common with a window of the document's shingles."""
-        found: set[int] = set()
-        longest = max((p[0] for p in self.partitions), default=1)
+        """Items with a hash in common with a window of the document's shingles, or with few shingles and one of them in it."""
+        found: set[int] = set(self._members(self.few, sequence)) if self.few else set()
+        if not self.partitions:
+            return found
+        longest = max(p[0] for p in self.partitions)
         step = max(8192, 2 * longest)
         for begin in range(0, len(sequence), step):  # windows may reach into the next slice
             part = sequence[begin:begin + step + longest]
             turned = part * self.hashing.factors
-            for size, keys, members, likely in self.partitions:
+            for size, lookup in self.partitions:
                 starts = np.arange(0, len(part), size)
                 least = np.minimum.reduceat(turned, starts, axis=1)
                 most = np.maximum.reduceat(turned, starts, axis=1)
                 if len(starts) > 1:
                     least, most = np.minimum(least[:, :-1], least[:, 1:]), np.maximum(most[:, :-1], most[:, 1:])
-                seen = self._keys(least, most).ravel()
-                seen = seen[likely[seen >> np.uint64(44)]]
-                low, high = np.searchsorted(keys, seen, "left"), np.searchsorted(keys, seen, "right")
-                for a, b in zip(low[low < high].tolist(), high[low < high].tolist()):
-                    found.update(members[a:b].tolist())
+                found.update(self._members(lookup, self._keys(least, most).ravel()))
         return found
 
     def contained(self, text: str | None, share: float) -> list[tuple[int, int, int]]:

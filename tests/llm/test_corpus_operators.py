@@ -192,6 +192,13 @@ def test_benchmark_items_match_exact_containment(spark, rows):
     assert Counter(r.doc_id for r in left.collect()) == Counter(i for i, _ in rows if i not in hit)
 
 
+def test_items_of_one_or_two_shingles_are_found_everywhere():
+    text = words(6, 12000)
+    items = [(k, " ".join(text[k:k + 5 + k % 2])) for k in range(0, 11990, 3)]
+    found = benchmark_overlap.ItemIndex(items, 5).contained(" ".join(text), 0.8)
+    assert sorted(f[0] for f in found) == [k for k, _ in items]
+
+
 @pytest.mark.parametrize("digest", [block_naming.digest_128, lambda block: F.octet_length(block)])
 def test_exact_copies_even_if_digests_clash(spark, rows, digest):
     groups = {}
