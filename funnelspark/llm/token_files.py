@@ -41,7 +41,7 @@ class WordEncoder:
     """A tokenizer of the ``tokenizers`` library that encodes a recent word, with the marks around it, only once.
 
     Byte-level vocabularies split a text before single spaces before they merge bytes, so the ids of a
-    text are those of what lies between them in turn. Strings of special tokens are ordinary text.
+    text are those of what lies between them in turn. The string of a special token becomes its id, as the library has it.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -49,7 +49,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_file(tokenizer_file)
-        self.library.encode_special_tokens = True
         self.size = self.library.get_vocab_size()
         self.chunks = WordCache(CACHE_WORDS)
 

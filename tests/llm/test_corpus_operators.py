@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from funnelspark.llm import (
     benchmark_overlap, block_naming, chat_rotation, components, language_id, license_scan, near_duplicates, piece_encoding,
@@ -138,7 +139,8 @@ def test_languages_of_any_size_are_sampled(spark):
 
 def test_token_files_give_back_the_ids_of_the_library(spark, rows):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    library, start, expected = token_files.WordEncoder(file).library, 0, Counter()
+    library, start, expected = Tokenizer.from_file(file), 0, Counter()
+    rows = [*rows, (50, "one <|endoftext|> two")]
     manifest = token_files.write_token_files(table(spark, rows), file)
     found = sorted(token_files.read_token_files(manifest).collect(), key=lambda r: r.start)
     for r in found:
@@ -151,12 +153,13 @@ def test_token_files_give_back_the_ids_of_the_library(spark, rows):
 
 
 def test_words_are_split_as_the_library_does():
-    encoder = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, library = token_files.WordEncoder(file), Tokenizer.from_file(file)
     rng = random.Random(2)
     parts = ["a", "the", " ", "  ", "\n", "\t", "é", "日本", "\0", "'s", "<|endoftext|>", "12", "\xa0", "...", "\r\n", "\x1c"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 10))) for _ in range(3000)]
     for text, ids in zip(texts, encoder.encode(texts)):
-        assert np.frombuffer(ids, "<u4").tolist() == encoder.library.encode(text, add_special_tokens=False).ids, text
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
 def test_pieces_match_the_library(spark, rows):
