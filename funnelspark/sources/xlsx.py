@@ -1,12 +1,12 @@
-"""Read a folder of uploaded spreadsheet workbooks (.xlsx) into one row per cell.
+"""Read uploaded spreadsheet workbooks (.xlsx), from a table or a folder, into one row per cell.
 
-The files are listed and loaded by Spark's ``binaryFile`` source and decoded on
+The files of a folder are listed and loaded by Spark's ``binaryFile`` source. All are decoded on
 the executors, one workbook per call, with the standard library's ``zipfile``
 and ``xml.etree`` (an .xlsx file is a zip of XML parts). A workbook cannot be
 split, so parallelism is per file; uploads are small, and many files spread
 over all tasks. The result has the columns of the cell table that the upload
 job reads (see :mod:`funnelspark.sources.cells`), with ``cell_id`` unique per
-run and ``loaded_at`` the file's modification time.
+run; in a folder, ``loaded_at`` is the file's modification time.
 
 Cell rules, as a spreadsheet reader applies them: shared, inline and formula
 strings become text; numbers keep their stored text and ``is_num`` true;
@@ -40,6 +40,9 @@ SCANNED_SCHEMA = ("workbook string, sheet string, sheet_pos int, row_num bigint,
                   "text string, is_num boolean, loaded_at timestamp_ntz")
 
 
+_FILE = ("file_id", "workbook", "content", "loaded_at")
+
+
 def _column_index(ref: str) -> int:
     letters = re.match(r"[A-Z]+", ref).group(0)
     index = 0
@@ -141,21 +144,35 @@ def read_workbook(content: bytes):
 def _decode(batches):
     """The cells of one file at a time; a file that can't be read gives one row with the ``problem``."""
     for batch in batches:
-        for path, content, modified in zip(batch["path"], batch["content"], batch["modificationTime"]):
+        for file_id, workbook, content, loaded_at in zip(*(batch[c] for c in _FILE)):
             try:
                 rows = [(*cell, None) for cell in read_workbook(content)]
             except _UNREADABLE as error:
                 rows = [(None, None, None, None, None, None, f"{type(error).__name__}: {error}")]
             cells = pd.DataFrame(rows, columns=["sheet", "sheet_pos", "row_num", "col_num", "text", "is_num", "problem"])
-            yield cells.assign(path=path, workbook=posixpath.basename(path), loaded_at=modified)
+            yield cells.assign(file_id=file_id, workbook=workbook, loaded_at=loaded_at)
+
+
+def _decoded(files: DataFrame) -> DataFrame:
+    kind = files.schema["file_id"].dataType.simpleString()
+    return files.select(*_FILE).mapInPandas(_decode, f"{SCANNED_SCHEMA}, file_id {kind}, problem string")
+
+
+def scan_files(files: DataFrame) -> DataFrame:
+    """One row per non-empty cell of every workbook in ``files`` (``file_id``, ``workbook``, ``content``, ``loaded_at``).
+
+    Two files of one name stay apart by their ``file_id``. A file that can't be read gives one row
+    without a cell that names the ``problem``.
+    """
+    return _decoded(files).withColumn("cell_id", F.monotonically_increasing_id()).select(
+        "cell_id", "file_id", "workbook", "sheet", "sheet_pos", "row_num", "col_num", "text", "is_num", "loaded_at", "problem")
 
 
-def _decoded(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+def _folder(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(path))
-    return files.select("path", "content",
-                        F.col("modificationTime").cast("timestamp_ntz").alias("modificationTime")) \
-        .mapInPandas(_decode, f"{SCANNED_SCHEMA}, path string, problem string")
+    return files.select(F.col("path").alias("file_id"), F.element_at(F.split("path", "/"), -1).alias("workbook"), "content",
+                        F.col("modificationTime").cast("timestamp_ntz").alias("loaded_at"))
 
 
 def workbook_scan(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
@@ -163,11 +180,11 @@ def workbook_scan(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> Da
 
     Files that can't be read have no cells; ``unreadable_workbooks`` lists them.
     """
-    cells = _decoded(spark, path, pattern).filter("problem is null")
+    cells = _decoded(_folder(spark, path, pattern)).filter("problem is null")
     return cells.withColumn("cell_id", F.monotonically_increasing_id()).select(
         "cell_id", "workbook", "sheet", "sheet_pos", "row_num", "col_num", "text", "is_num", "loaded_at")
 
 
 def unreadable_workbooks(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
     """``path``, ``workbook``, ``loaded_at`` and ``problem`` of every file that can't be read as a workbook."""
-    return _decoded(spark, path, pattern).filter("problem is not null").select("path", "workbook", "loaded_at", "problem")
+    return _decoded(_folder(spark, path, pattern)).filter("problem is not null").select(F.col("file_id").alias("path"), "workbook", "loaded_at", "problem")

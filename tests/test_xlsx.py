@@ -2,7 +2,7 @@
 
 import zipfile
 
-from funnelspark.sources.xlsx import unreadable_workbooks, workbook_scan
+from funnelspark.sources.xlsx import scan_files, unreadable_workbooks, workbook_scan
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -29,3 +29,12 @@ def test_a_broken_file_is_listed_and_the_others_are_read(spark, tmp_path):
         ("good.xlsx", 4, 2, "8"), ("good.xlsx", 4, 3, "9")]
     broken = unreadable_workbooks(spark, str(tmp_path)).collect()
     assert [(r.workbook, r.problem.split(":")[0]) for r in broken] == [("broken.xlsx", "BadZipFile")]
+
+
+def test_files_of_one_name_in_a_table_stay_apart(spark, tmp_path):
+    write_workbook(tmp_path / "a.xlsx", '<row><c><v>7</v></c></row>')
+    content = (tmp_path / "a.xlsx").read_bytes()
+    files = spark.createDataFrame([(1, "a.xlsx", content), (2, "a.xlsx", content), (3, "a.xlsx", content[:90])],
+                                  "file_id long, workbook string, content binary").selectExpr("*", "timestamp_ntz'2026-01-05 10:00:00' as loaded_at")
+    found = {r.file_id: (r.workbook, r.text, r.problem is None) for r in scan_files(files).collect()}
+    assert found == {1: ("a.xlsx", "7", True), 2: ("a.xlsx", "7", True), 3: ("a.xlsx", None, False)}
