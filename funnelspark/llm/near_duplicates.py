@@ -157,7 +157,6 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             (F.col("part") != F.col("head.part")) & _may_be_similar(percent)).select(
             F.least("node", "head.node").alias("a"), F.greatest("node", "head.node").alias("b")).distinct()
         links = stored(confirmed(pairs, sets, percent), "links")
-        members = members.join(heads.select("band", "key", F.col("head.node").alias("node")), ["band", "key", "node"], "left_anti")
         if not links.isEmpty():
             ends = links.join(parts.withColumnRenamed("node", "a"), "a").withColumnRenamed("part", "x").join(
                 parts.withColumnRenamed("node", "b"), "b")
@@ -165,7 +164,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             merged = merged.withColumnRenamed("node", "part")
             parts, members = (stored(t.join(merged, "part", "left").withColumn("part", F.coalesce("component", "part")).drop(
                 "component"), "parts") for t in (parts, members))
-        members = _in_mixed_groups(members)
+        members = _in_mixed_groups(members)  # most groups end here, so only the others look for their heads
+        members = _in_mixed_groups(members.join(
+            heads.select("band", "key", F.col("head.node").alias("node")), ["band", "key", "node"], "left_anti"))
 
     owned = stored(nodes.select("node", "digest", "first_id").join(parts, "node"), "owned")
     firsts = owned.groupBy("part").agg(F.min("first_id").alias("component"))

@@ -19,7 +19,6 @@ from bisect import bisect_right
 from functools import cache
 from itertools import accumulate
 
-import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +44,10 @@ _IBAN = re.compile(r"[\s:=\"'#]{1,5}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A
 
 
 @cache
-def anchors() -> ahocorasick.Automaton:
+def anchors():
+    """The automaton whose matches are anchors and their kinds."""
+    import ahocorasick
+
     automaton = ahocorasick.Automaton()
     for anchor in (*"0123456789", "@", "+", "://"):
         automaton.add_word(anchor, anchor[0] if anchor in "@+" else "0" if anchor.isdigit() else ":")

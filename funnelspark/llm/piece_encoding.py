@@ -19,17 +19,16 @@ import re
 from array import array
 from collections.abc import Iterator
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelspark.llm.word_cache import WordCache
 
 SPACE = "▁"
-CACHE_WORDS = 700_000
+CACHE_BYTES = 50 << 20  # for the words of one process: about five in six are found in it
+CACHE_PAIRS = 200_000
 _WORD_START = re.compile(f"(?<=[^{SPACE}])(?={SPACE})")
 
 
@@ -37,6 +36,9 @@ class PieceEncoder:
     """Encodes and decodes with the vocabulary of a merge-type SentencePiece model."""
 
     def __init__(self, model_file: str):
+        import ahocorasick
+        import sentencepiece
+
         self.library = sentencepiece.SentencePieceProcessor(model_file=model_file)
         model, size = self.library, self.library.get_piece_size()
         self.texts = [model.id_to_piece(i) for i in range(size)]
@@ -62,7 +64,7 @@ class PieceEncoder:
         self.longest = max(map(len, self.reachable), default=1)
         self.shorter = {i: self._longest_piece(t, len(t) - 1) for t, i in self.reachable.items()}
         self.pairs: dict[int, bool] = {}
-        self.words = WordCache(CACHE_WORDS)
+        self.words = WordCache(CACHE_BYTES)
 
     def merged(self, text: str) -> list[str]:
         """Plain merging of a short text: the best-scored neighbours join first, the leftmost of equals."""
@@ -89,7 +91,7 @@ class PieceEncoder:
     def compatible(self, left: int, right: int) -> bool:
         """Whether merging the joined text of two pieces gives the two pieces again."""
         a, b = self.texts[left], self.texts[right]
-        if len(self.pairs) >= 4 * CACHE_WORDS:
+        if len(self.pairs) >= CACHE_PAIRS:
             self.pairs.clear()
         known = self.pairs[left << 32 | right] = self.merged(a + b) == [a, b]
         return known

@@ -29,7 +29,7 @@ from funnelspark.llm.storage import new_folder, open_store, stored
 from funnelspark.llm.word_cache import WordCache
 
 NO_ID = np.iinfo(np.int64).min  # stands for a missing doc_id in the files
-CACHE_WORDS = 700_000
+CACHE_BYTES = 260 << 20  # for the words of one process
 READ_IDS = 1 << 21  # ids in one batch that a reader returns
 
 # Both sides of such a space belong to different words in every byte-level vocabulary.
@@ -50,7 +50,7 @@ class WordEncoder:
 
         self.library = Tokenizer.from_file(tokenizer_file)
         self.size = self.library.get_vocab_size()
-        self.chunks = WordCache(CACHE_WORDS)
+        self.chunks = WordCache(CACHE_BYTES)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as consecutive unsigned 32-bit integers."""

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+ENTRY_BYTES = 190  # what an entry takes beside the letters of its word and its value
+
 
 class WordCache:
-    """Keeps the results of recent words: between ``size`` and twice as many.
+    """Keeps the results of recent words in at most ``size`` bytes.
 
-    When ``size`` new words have come, they become the old ones and the old ones before them
+    When new words have filled half of that, they become the old ones and the old ones before them
     go. A word that is asked for again moves to the new ones, so frequent words stay.
     """
 
     def __init__(self, size: int):
-        self.size = size
+        self.half, self.used = size // 2, 0
         self.recent: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}
 
@@ -24,6 +26,7 @@ class WordCache:
         return value
 
     def put(self, word: str, value: bytes) -> None:
-        if len(self.recent) >= self.size:
-            self.old, self.recent = self.recent, {}
+        if self.used >= self.half:
+            self.old, self.recent, self.used = self.recent, {}, 0
         self.recent[word] = value
+        self.used += ENTRY_BYTES + 2 * len(word) + len(value)
