@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelspark.plans import bundle
+from funnelspark.plans import bundle, uploads
 from funnelspark.plans.model import MarketingModel
 from funnelspark.session import work_dir
 from funnelspark.sources import cells
@@ -326,3 +326,9 @@ def upload_model_bundle(spark: SparkSession, tables_dir: str, output_dir: str |
     sheets = cells.bound_sheet_tables(records, raw)
     target = output_dir or work_dir(spark, "upload_model_bundle")
     return bundle.write_model_bundle(MarketingModel(sheets), target)
+
+
+def model_from_upload_files(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """From the files of ``upload_files`` to the eight model tables; every file's status and headline figures."""
+    files = spark.read.parquet(f"{tables_dir}/upload_files.parquet")
+    return uploads.model_from_files(files, output_dir or work_dir(spark, "model_from_upload_files"))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelspark.functions.duckdb_rules import safe_div, with_prelude
-from funnelspark.functions.parsing import ratio, sum0
+from funnelspark.functions.parsing import exact_sum, ratio, sum0
 from funnelspark.functions.text import is_closed, is_lost, is_won
 
 # The nineteen headline KPIs in report order: (area, metric, figure column).
@@ -133,7 +133,7 @@ def sales_kpis(deals: DataFrame, workbooks: DataFrame) -> DataFrame:
         F.count_if(is_won(stage)).alias("won"),
         F.count_if(is_lost(stage)).alias("lost"),
         F.count_if(is_closed(stage)).alias("closed"),
-        sum0(F.when(is_won(stage), F.col("deal_value"))).alias("revenue_won"),
+        exact_sum(F.when(is_won(stage), F.col("deal_value"))).alias("revenue_won"),
     )
     return t.select(
         "workbook", _zero("won"), _zero("lost"), _zero("closed"),

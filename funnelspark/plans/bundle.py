@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from funnelspark.functions import duckdb_rules as duck
 from funnelspark.functions.duckdb_rules import with_prelude
 from funnelspark.operators import ads, kpis, sales
+from funnelspark.operators.joins import MeasuredSide
 from funnelspark.plans.model import MarketingModel
 from funnelspark.sources.cells import BIND_WORKBOOK_ROWS_SQL, SHEET_HEADERS
 from funnelspark.sources.sheets import SHEET_NAMES, SHEET_SCHEMAS
@@ -54,15 +55,30 @@ def write_model_bundle(model: MarketingModel, output_dir: str, fmt: str = "parqu
 
 
 def write_bundle(spark: SparkSession, clean: dict[str, DataFrame], output_dir: str, fmt: str = "parquet",
-                 run_id: str | None = None) -> DataFrame:
-    """Write the five clean tables of valid workbooks and the three tables computed from them."""
+                 run_id: str | None = None, files: DataFrame | None = None) -> DataFrame:
+    """Write the five clean tables of valid workbooks and the three tables computed from them.
+
+    With ``files`` (``file_id``, ``workbook``), the ``workbook`` of the given tables is a ``file_id``, and the
+    written ones hold both, so files of one name stay apart.
+    """
     run_id = run_id or new_run_id()
     run_dir = os.path.join(output_dir, "runs", run_id)
     paths = {name: os.path.join(run_dir, name) for name in BUNDLE_TABLES}
 
+    names = None if files is None else MeasuredSide(files.select(
+        F.col("file_id").cast("string").alias("workbook"), "file_id", F.col("workbook").alias("file_name")))
+
+    def named(df: DataFrame) -> DataFrame:
+        if names is None:
+            return df
+        return names.join(df, "workbook").withColumn("workbook", F.col("file_name")).select("file_id", *df.columns)
+
+    def keyed(df: DataFrame) -> DataFrame:
+        return df if names is None else df.withColumn("workbook", F.col("file_id").cast("string")).drop("file_id")
+
     for name in CLEAN_TABLES:
-        _write(clean[name], paths[name], fmt)
-    written = {name: spark.read.format(fmt).load(paths[name]) for name in CLEAN_TABLES}
+        _write(named(clean[name]), paths[name], fmt)
+    written = {name: keyed(spark.read.format(fmt).load(paths[name])) for name in CLEAN_TABLES}
     web, social, email = (written["clean_website_traffic"], written["clean_social_media"],
                           written["clean_email_campaigns"])
     deals, ad_rows = written["clean_sales_deals"], written["clean_ad_spend"]
@@ -74,7 +90,7 @@ def write_bundle(spark: SparkSession, clean: dict[str, DataFrame], output_dir: s
         "ads_by_platform": ads.ads_by_platform(ad_rows),
     }
     for name, df in aggregates.items():
-        _write(df, paths[name], fmt)
+        _write(named(df), paths[name], fmt)
 
     return _record_manifest(spark, output_dir, run_id, paths, fmt)
 
@@ -124,7 +140,7 @@ UNION ALL SELECT 'ads_by_platform', count(*)
 def _bound_sheet_sql() -> str:
     """DuckDB CTEs that rebuild the five sheet tables from ``workbook_cells``."""
     whole = {"sessions", "ticket_inquiries", "impressions", "engagements", "link_clicks", "delivered",
-             "opens", "clicks", "revenue_attributed"}
+             "opens", "clicks"}
     flagged = {"engagement_rate", "open_rate", "ctr"}
     bound = BIND_WORKBOOK_ROWS_SQL.replace("\nSELECT r.workbook", "\n, bound AS (SELECT r.workbook", 1) + ")"
     ctes = [bound, ", loads AS (SELECT workbook, max(loaded_at) AS loaded_at FROM workbook_cells GROUP BY workbook)"]
@@ -135,6 +151,8 @@ def _bound_sheet_sql() -> str:
             if column in whole and table != "ad_spend":
                 n = duck.number(text)
                 values[column] = f"(CASE WHEN {n} = floor({n}) THEN TRY_CAST({n} AS BIGINT) END)"
+            elif column == "revenue_attributed":
+                values[column] = duck.number(text)
             else:
                 values[column] = text
             if column in flagged:

@@ -11,12 +11,12 @@ marketing model reads.
 from __future__ import annotations
 
 import os
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from funnelspark.functions.parsing import parse_whole
+from funnelspark.functions.parsing import parse_number, parse_whole
 from funnelspark.operators.joins import MeasuredSide
 from funnelspark.sources.sheets import SHEET_NAMES, SheetTables, conform
 
@@ -114,20 +114,40 @@ def complete_upload_cells(cells: DataFrame, validation: DataFrame) -> DataFrame:
     return held_back.anti_join(cells.where(F.col("sheet").isin(*SHEET_HEADERS)), "workbook")
 
 
+def column_names(cells: DataFrame) -> DataFrame:
+    """``header``: the name of each column of each sheet (``workbook``, ``sheet``, ``col_num``).
+
+    A name is the text of the header cell. Where a text repeats, the leftmost column keeps it, and the
+    others become ``text.1``, ``text.2`` and so on, without names that other columns have.
+    """
+    listed = cells.where(F.col("row_num") == 0).groupBy("workbook", "sheet").agg(
+        F.sort_array(F.collect_list(F.struct("col_num", F.col("text").alias("header")))).alias("columns"))
+    listed = listed.withColumn("texts", F.col("columns.header"))
+    empty = F.array().cast("array<struct<col_num:int,header:string>>")
+
+    def add(done: Column, column: Column) -> Column:
+        numbered = F.transform(F.sequence(F.lit(1), F.size("texts")), lambda k: F.concat(column["header"], F.lit("."), k))
+        free = F.get(F.filter(numbered, lambda name: ~F.array_contains(done["taken"], name)), F.lit(0))
+        leftmost = ~F.exists(done["named"], lambda c: c["header"] == column["header"])
+        name = F.when(leftmost, column["header"]).otherwise(free)
+        return F.struct(F.concat(done["taken"], F.array(name)).alias("taken"), F.concat(done["named"], F.array(
+            F.struct(column["col_num"].alias("col_num"), name.alias("header")))).alias("named"))
+
+    named = F.aggregate("columns", F.struct(F.col("texts").alias("taken"), empty.alias("named")), add, lambda done: done["named"])
+    repeats = F.size(F.array_distinct("texts")) < F.size("texts")
+    return listed.select("workbook", "sheet", F.inline(F.when(repeats, named).otherwise(F.col("columns"))))
+
+
 def bind_workbook_rows(cells: DataFrame, validation: DataFrame) -> DataFrame:
     """One record per data row of the required sheets of complete uploads.
 
     ``fields`` maps each header of the sheet to the (text, is_num) of the row's
     cell in that column; absent cells and missing-value tokens are left out.
     Rows without any cell, up to the last row holding one, get an empty map.
-    When two columns share a header, the leftmost one is used.
+    Columns that share a header get names of their own (see :func:`column_names`).
     """
     usable = complete_upload_cells(cells, validation)
-    headers = (
-        usable.where(F.col("row_num") == 0)
-        .groupBy("workbook", "sheet", F.col("text").alias("header"))
-        .agg(F.min("col_num").alias("col_num"))
-    )
+    headers = column_names(usable)
     # Header lists are small (one row per sheet column); broadcasting them keeps
     # the cells of a very large upload from meeting in one join partition.
     entries = (
@@ -161,7 +181,7 @@ def bind_workbook_rows(cells: DataFrame, validation: DataFrame) -> DataFrame:
 
 # Sheet-table columns read as whole numbers from their cell text.
 _WHOLE_COLUMNS = {"sessions", "ticket_inquiries", "impressions", "engagements", "link_clicks",
-                  "delivered", "opens", "clicks", "revenue_attributed"}
+                  "delivered", "opens", "clicks"}
 # Rate columns whose cell type is kept beside the text.
 _FLAGGED_COLUMNS = {"engagement_rate", "open_rate", "ctr"}
 
@@ -170,7 +190,7 @@ def bound_sheet_tables(records: DataFrame, cells: DataFrame) -> SheetTables:
     """The five raw sheet tables from bound records, typed as the worksheet tables.
 
     ``row_id`` is the sheet row number and ``loaded_at`` the upload's load
-    time. Count and revenue cells that are not whole numbers become NULL; text
+    time. Count cells that are not whole numbers become NULL, and so do revenue cells that are no numbers; text
     columns keep the cell text; columns the sheets lack stay NULL.
     """
     loads = MeasuredSide(cells.groupBy("workbook").agg(F.max("loaded_at").alias("loaded_at")))
@@ -184,6 +204,8 @@ def bound_sheet_tables(records: DataFrame, cells: DataFrame) -> SheetTables:
             text = cell.getField("text")
             if column in _WHOLE_COLUMNS and table != "ad_spend":
                 columns[column] = parse_whole(text)
+            elif column == "revenue_attributed":
+                columns[column] = parse_number(text).try_cast("decimal(18,4)")
             else:
                 columns[column] = text
             if column in _FLAGGED_COLUMNS:

@@ -99,3 +99,25 @@ def test_upload_job_round_trip(spark):
     assert sorted(tables) == sorted(first)
     assert tables["ads_by_platform"].first().cpa == 50.0
     assert len(os.listdir(os.path.join(out, "manifests"))) == 2
+
+
+def test_repeated_headers_get_free_names(spark):
+    sheets = _full_upload()
+    headers, rows = sheets["Ad Spend"]
+    sheets["Ad Spend"] = (headers + ["Note", "Month", "Note", "Note.1", "Note", "Note.1"], [rows[0] + list("abcdef")])
+    cells = _cells(spark, "good.xlsx", sheets)
+    records = C.bind_workbook_rows(cells, C.workbook_validation(cells))
+    fields = records.where("sheet = 'Ad Spend'").first().fields
+    assert {k: v.text for k, v in fields.items() if k not in headers} == {
+        "Note": "a", "Month.1": "b", "Note.2": "c", "Note.1": "d", "Note.3": "e", "Note.1.1": "f"}
+    assert fields["Month"].text == "Oct 2025"
+
+
+def test_revenue_keeps_its_decimals(spark):
+    sheets = _full_upload()
+    for text in ("1250.50", "1e3", "5 EUR"):
+        sheets["Email Campaigns"][1].append(["2025-10-07", "1000.5", "400", "60", "6", text, "40%", "6%"])
+    cells = _cells(spark, "good.xlsx", sheets)
+    emails = C.bound_sheet_tables(C.bind_workbook_rows(cells, C.workbook_validation(cells)), cells).email_sends.collect()
+    assert {r.row_id: r.revenue_attributed and float(r.revenue_attributed) for r in emails} == {1: 5000.0, 2: 1250.5, 3: 1000.0, 4: None}
+    assert {r.row_id: r.delivered for r in emails} == {1: 1000, 2: None, 3: None, 4: None}
