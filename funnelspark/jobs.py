@@ -237,6 +237,26 @@ def inquiry_to_deal_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model(spark, tables_dir).inquiry_to_deal_bridge
 
 
+def weekly_channel_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversion, bounce, engagement, open and click rate of each workbook and week."""
+    return model(spark, tables_dir).weekly_channel_rates
+
+
+def weekly_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each week's channel measures lie from the workbook's mean, in standard deviations."""
+    return model(spark, tables_dir).weekly_anomaly_scores
+
+
+def weekly_funnel_dropoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many deals of each first-contact week reached each funnel stage, and how many dropped off."""
+    return model(spark, tables_dir).weekly_funnel_dropoff
+
+
+def pipeline_velocity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and median days from first contact to expected close per stage and ticket category."""
+    return model(spark, tables_dir).pipeline_velocity
+
+
 def workbook_revenue_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All valid workbooks ranked by won revenue, then wins, then name."""
     return model(spark, tables_dir).workbook_revenue_ranking
@@ -332,3 +352,11 @@ def model_from_upload_files(spark: SparkSession, tables_dir: str, output_dir: st
     """From the files of ``upload_files`` to the eight model tables; every file's status and headline figures."""
     files = spark.read.parquet(f"{tables_dir}/upload_files.parquet")
     return uploads.model_from_files(files, output_dir or work_dir(spark, "model_from_upload_files"))
+
+
+def monday_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The Monday refresh: write the model tables, the insights report and the memo; figures of last week and month to date."""
+    source = model(spark, tables_dir)
+    target = output_dir or work_dir(spark, "monday_report")
+    bundle.write_model_bundle(source, target, reports={"insights_report": source.insights_report, "ceo_memo": source.ceo_memo})
+    return source.monday_report

@@ -123,6 +123,19 @@ def won_by_category(deals: DataFrame) -> DataFrame:
     )
 
 
+def pipeline_velocity(deals: DataFrame) -> DataFrame:
+    """Days from first contact to expected close per canonical stage and ticket category.
+
+    Calendar days, times of day ignored; deals without both dates only count as deals. The median is exact: tasks
+    send how often each number of days occurs, so a workbook with most of the deals is no large group.
+    """
+    days = F.datediff(F.col("expected_close_date").cast("date"), F.col("first_contact_date").cast("date"))
+    return deals.select("workbook", "stage_norm", "ticket_category", days.alias("days")).groupBy(
+        "workbook", "stage_norm", "ticket_category").agg(
+        F.count(F.lit(1)).alias("deals"), F.count("days").alias("timed_deals"), F.avg("days").alias("mean_days"),
+        F.percentile("days", F.lit(0.5)).alias("median_days"))
+
+
 def lead_source_by_category(deals: DataFrame) -> DataFrame:
     """Deals, broad wins and won revenue per lead source and ticket category pair."""
     won = is_won(F.col("deal_stage"))
@@ -211,3 +224,13 @@ SELECT workbook, lead_source_std, ticket_category, CAST(count(*) AS BIGINT) AS d
        CAST(coalesce(sum(deal_value) FILTER (WHERE deal_stage ILIKE '%closed won%'), 0) AS DOUBLE) AS revenue_won
 FROM clean_deals GROUP BY workbook, lead_source_std, ticket_category
 """)
+
+PIPELINE_VELOCITY_SQL = with_prelude("""
+, timed AS (
+  SELECT workbook, stage_norm, ticket_category,
+         date_diff('day', CAST(first_contact_date AS DATE), CAST(expected_close_date AS DATE)) AS days FROM clean_deals
+)
+SELECT workbook, stage_norm, ticket_category, count(*) AS deals, count(days) AS timed_deals, avg(days) AS mean_days,
+       quantile_cont(CAST(days AS DOUBLE), 0.5) AS median_days
+FROM timed GROUP BY workbook, stage_norm, ticket_category
+""")

@@ -47,15 +47,16 @@ def _write(df: DataFrame, path: str, fmt: str) -> None:
 
 
 def write_model_bundle(model: MarketingModel, output_dir: str, fmt: str = "parquet",
-                       run_id: str | None = None) -> DataFrame:
-    """Write the eight tables of ``model`` as a new run; return ``table_name, rows``."""
+                       run_id: str | None = None, reports: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Write the eight tables of ``model``, and further ``reports``, as a new run; return ``table_name, rows``."""
     spark = model.sheets.web_traffic.sparkSession
     clean = {name: getattr(model, name) for name in CLEAN_TABLES}
-    return write_bundle(spark, clean, output_dir, fmt, run_id)
+    return write_bundle(spark, clean, output_dir, fmt, run_id, reports=reports)
 
 
 def write_bundle(spark: SparkSession, clean: dict[str, DataFrame], output_dir: str, fmt: str = "parquet",
-                 run_id: str | None = None, files: DataFrame | None = None) -> DataFrame:
+                 run_id: str | None = None, files: DataFrame | None = None,
+                 reports: dict[str, DataFrame] | None = None) -> DataFrame:
     """Write the five clean tables of valid workbooks and the three tables computed from them.
 
     With ``files`` (``file_id``, ``workbook``), the ``workbook`` of the given tables is a ``file_id``, and the
@@ -63,7 +64,7 @@ def write_bundle(spark: SparkSession, clean: dict[str, DataFrame], output_dir: s
     """
     run_id = run_id or new_run_id()
     run_dir = os.path.join(output_dir, "runs", run_id)
-    paths = {name: os.path.join(run_dir, name) for name in BUNDLE_TABLES}
+    paths = {name: os.path.join(run_dir, name) for name in (*BUNDLE_TABLES, *(reports or {}))}
 
     names = None if files is None else MeasuredSide(files.select(
         F.col("file_id").cast("string").alias("workbook"), "file_id", F.col("workbook").alias("file_name")))
@@ -79,22 +80,28 @@ def write_bundle(spark: SparkSession, clean: dict[str, DataFrame], output_dir: s
     for name in CLEAN_TABLES:
         _write(named(clean[name]), paths[name], fmt)
     written = {name: keyed(spark.read.format(fmt).load(paths[name])) for name in CLEAN_TABLES}
-    web, social, email = (written["clean_website_traffic"], written["clean_social_media"],
-                          written["clean_email_campaigns"])
-    deals, ad_rows = written["clean_sales_deals"], written["clean_ad_spend"]
-    valid = reduce(DataFrame.union, [df.select("workbook") for df in written.values()]).distinct()
-
-    aggregates = {
-        "kpi_summary": kpis.kpi_summary(kpis.channel_measures(web, social, email, ad_rows, deals), valid),
-        "sales_by_lead_source": sales.sales_by_lead_source(deals),
-        "ads_by_platform": ads.ads_by_platform(ad_rows),
-    }
+    aggregates = aggregate_tables(written)
     for name, df in aggregates.items():
         _write(named(df), paths[name], fmt)
+    for name, df in (reports or {}).items():
+        _write(df, paths[name], fmt)
 
     return _record_manifest(spark, output_dir, run_id, paths, fmt)
 
 
+def aggregate_tables(clean: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The three tables computed from the clean tables; each row depends on the rows of one workbook."""
+    deals, ad_rows = clean["clean_sales_deals"], clean["clean_ad_spend"]
+    valid = reduce(DataFrame.union, [df.select("workbook") for df in clean.values()]).distinct()
+    measures = kpis.channel_measures(clean["clean_website_traffic"], clean["clean_social_media"],
+                                     clean["clean_email_campaigns"], ad_rows, deals)
+    return {
+        "kpi_summary": kpis.kpi_summary(measures, valid),
+        "sales_by_lead_source": sales.sales_by_lead_source(deals),
+        "ads_by_platform": ads.ads_by_platform(ad_rows),
+    }
+
+
 def _record_manifest(spark: SparkSession, output_dir: str, run_id: str, paths: dict[str, str],
                      fmt: str) -> DataFrame:
     """Count each written table (from file metadata where the format allows) and store the manifest."""

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelspark.operators import (
-    ads, channels, cleaning, forecast, kpis, quality, reports, rollups, sales, validity,
+    ads, channels, cleaning, forecast, kpis, quality, reports, rollups, sales, validity, weekly,
 )
 from funnelspark.operators.joins import BROADCAST_ROW_LIMIT, MeasuredSide
 from funnelspark.sources.sheets import SheetTables
@@ -33,9 +33,11 @@ class MarketingModel:
 
     def __init__(self, sheets: SheetTables, cutoff: dt.datetime = forecast.EVENT_DATE,
                  targets: tuple[tuple[str, int], ...] = forecast.TARGETS,
-                 platform_name: str = "LinkedIn", broadcast_rows: int = BROADCAST_ROW_LIMIT):
+                 platform_name: str = "LinkedIn", broadcast_rows: int = BROADCAST_ROW_LIMIT,
+                 as_of: dt.datetime = weekly.REPORT_DATE):
         self.sheets = sheets
         self.cutoff = cutoff
+        self.as_of = as_of
         self.targets = targets
         self.platform_name = platform_name
         self.broadcast_rows = broadcast_rows
@@ -144,6 +146,17 @@ class MarketingModel:
     def sales_kpis(self) -> DataFrame:
         return kpis.sales_kpis(self.deal_rows, self.valid_workbooks)
 
+    @cached_property
+    def _rows_with_raw_dates(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Clean website, social and email rows beside their raw strict dates."""
+        def keep_raw(raw: DataFrame, column: str) -> DataFrame:
+            return raw.withColumn(kpis.RAW_DATE, F.col(column))
+
+        keep = (kpis.RAW_DATE,)
+        return (cleaning.clean_website_traffic(keep_raw(self.sheets.web_traffic, "week_starting"), keep=keep),
+                cleaning.clean_social_media(keep_raw(self.sheets.social_weekly, "week_starting"), keep=keep),
+                cleaning.clean_email_campaigns(keep_raw(self.sheets.email_sends, "send_date"), keep=keep))
+
     @cached_property
     def channel_measures(self) -> DataFrame:
         """Every row of the five tables as channel measures, with the strict-date check.
@@ -152,15 +165,7 @@ class MarketingModel:
         is one more summed measure: one scan per table and one aggregation give
         both the figures and the validity of each workbook.
         """
-        def keep_raw(raw: DataFrame, column: str) -> DataFrame:
-            return raw.withColumn(kpis.RAW_DATE, F.col(column))
-
-        keep = (kpis.RAW_DATE,)
-        return kpis.channel_measures(
-            cleaning.clean_website_traffic(keep_raw(self.sheets.web_traffic, "week_starting"), keep=keep),
-            cleaning.clean_social_media(keep_raw(self.sheets.social_weekly, "week_starting"), keep=keep),
-            cleaning.clean_email_campaigns(keep_raw(self.sheets.email_sends, "send_date"), keep=keep),
-            self.ad_rows, self.deal_rows)
+        return kpis.channel_measures(*self._rows_with_raw_dates, self.ad_rows, self.deal_rows)
 
     @cached_property
     def kpi_figures(self) -> DataFrame:
@@ -306,6 +311,30 @@ class MarketingModel:
         return self.drop_rejected(
             rollups.inquiry_to_deal_bridge(self.web_rows, self.email_rows, self.deal_rows))
 
+    # -- weekly report -----------------------------------------------------------
+
+    @cached_property
+    def weekly_channel_rates(self) -> DataFrame:
+        return self.drop_rejected(weekly.weekly_channel_rates(
+            weekly.dated_measures(self.web_rows, self.social_rows, self.email_rows)))
+
+    @cached_property
+    def weekly_anomaly_scores(self) -> DataFrame:
+        return weekly.weekly_anomaly_scores(self.weekly_channel_rollup)
+
+    @cached_property
+    def weekly_funnel_dropoff(self) -> DataFrame:
+        return self.drop_rejected(weekly.weekly_funnel_dropoff(self.deal_rows))
+
+    @cached_property
+    def monday_report(self) -> DataFrame:
+        return weekly.monday_report(weekly.dated_measures(
+            *self._rows_with_raw_dates, self.ad_rows, self.deal_rows, self.cutoff), self.as_of)
+
+    @cached_property
+    def pipeline_velocity(self) -> DataFrame:
+        return self.drop_rejected(sales.pipeline_velocity(self.deal_rows))
+
     @cached_property
     def workbook_revenue_ranking(self) -> DataFrame:
         return rollups.workbook_revenue_ranking(self.sales_kpis)

@@ -19,10 +19,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +33,7 @@ from funnelspark.operators import ads, channels, cleaning, forecast, kpis, sales
 from funnelspark.operators.joins import MeasuredSide
 from funnelspark.plans import bundle
 from funnelspark.sources.sheets import SHEET_SCHEMAS, SheetTables
+from funnelspark.streaming.buckets import BUCKET, BucketTable, MergedTable
 from funnelspark.streaming.state import FirstSeenLog, KeyedLog, await_all, start
 
 
@@ -257,14 +259,25 @@ _CLEANERS = {
 UNREADABLE = "__unreadable_strict_date"
 
 
+# Workbooks are dealt to this many buckets; an arrival rewrites the buckets of its workbooks.
+WORKBOOK_BUCKETS = 64
+# A bucket of deals has the rows of so many consecutive ids. Ids rise with the rows' own dates, so an arrival touches few buckets.
+DEAL_IDS = 1_000_000
+
+
+def _workbook_bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("workbook"), F.lit(buckets))
+
+
 def run_bundle_refresh(spark: SparkSession, landing_dir: str, state_dir: str, output_dir: str,
-                       files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest arriving rows exactly once, then publish the eight model tables.
+                       files_per_trigger: int | None = None, buckets: int = WORKBOOK_BUCKETS) -> DataFrame:
+    """Ingest arriving rows exactly once, then bring the eight model tables up to date.
 
     Each table's cleaned rows go to a Parquet file sink, whose commit log makes
     every arrival count once however often the job stops and restarts. The
-    published bundle is computed from the stored rows, with rejected workbooks
-    left out; it equals the batch bundle over all rows that have arrived.
+    model tables are rewritten only for buckets of workbooks with new rows, with rejected workbooks
+    left out; they equal the batch bundle over all rows that have arrived. ``buckets`` must stay
+    the same for one ``state_dir``.
     """
     root = os.path.join(state_dir, "bundle_refresh")
     streams = sheet_streams(spark, landing_dir, files_per_trigger)
@@ -273,48 +286,90 @@ def run_bundle_refresh(spark: SparkSession, landing_dir: str, state_dir: str, ou
         raw = getattr(streams, table)
         column = _STRICT_DATES.get(table)
         flag = (F.col(column).isNotNull() & parse_date(column).isNull()) if column else F.lit(False)
-        rows = clean(raw.withColumn(UNREADABLE, flag), keep=(UNREADABLE,))
-        _ensure_table(spark, os.path.join(root, "rows", table), rows.schema)
+        rows = clean(raw.withColumn(UNREADABLE, flag), keep=(UNREADABLE,)).withColumn(BUCKET, _workbook_bucket(buckets))
         queries.append(
-            rows.writeStream.format("parquet").option("checkpointLocation", os.path.join(root, "checkpoints", table))
+            rows.writeStream.format("parquet").partitionBy(BUCKET).option("checkpointLocation", os.path.join(root, "checkpoints", table))
             .trigger(availableNow=True).start(os.path.join(root, "rows", table)))
     await_all(queries)
-    return publish_bundle(spark, state_dir, output_dir)
+    return publish_bundle(spark, state_dir, output_dir, buckets)
 
 
-def _ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """An empty table, so the bundle can be published before this sheet has had a row."""
+def _clean_schema(spark: SparkSession, table: str) -> T.StructType:
+    return _CLEANERS[table][1](spark.createDataFrame([], SHEET_SCHEMAS[table])).schema
+
+
+def _stored_rows(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
+    """The cleaned rows that have arrived, each with its bucket and whether its strict date is unreadable."""
+    schema = T.StructType([*_clean_schema(spark, table).fields, T.StructField(UNREADABLE, T.BooleanType()),
+                           T.StructField(BUCKET, T.LongType())])
     try:
-        spark.read.parquet(path)
-    except AnalysisException:
-        spark.createDataFrame([], schema).write.mode("append").parquet(path)
+        return spark.read.schema(schema).parquet(os.path.join(state_dir, "bundle_refresh", "rows", table))
+    except AnalysisException:  # this sheet has had no row yet
+        return spark.createDataFrame([], schema)
 
 
-def publish_bundle(spark: SparkSession, state_dir: str, output_dir: str) -> DataFrame:
-    """Write the eight model tables from the rows stored so far; return table names and counts."""
-    root = os.path.join(state_dir, "bundle_refresh")
-    stored = {name: spark.read.parquet(os.path.join(root, "rows", table)) for table, (name, _) in _CLEANERS.items()}
-    bad = reduce(DataFrame.union, [df.where(F.col(UNREADABLE)).select("workbook") for df in stored.values()])
-    rejected = MeasuredSide(bad.distinct())
-    clean = {name: rejected.anti_join(df, "workbook").select(*cleaning.CLEAN_COLUMNS[name])
-             for name, df in stored.items()}
-    return bundle.write_bundle(spark, clean, output_dir)
+def _model_tables(spark: SparkSession, output_dir: str, buckets: int) -> dict[str, BucketTable]:
+    clean = {name: spark.createDataFrame([], _clean_schema(spark, table)) for table, (name, _) in _CLEANERS.items()}
+    return {name: BucketTable(os.path.join(output_dir, name), df.schema, _workbook_bucket(buckets))
+            for name, df in (clean | bundle.aggregate_tables(clean)).items()}
+
+
+def refreshed_tables(spark: SparkSession, output_dir: str, buckets: int = WORKBOOK_BUCKETS) -> dict[str, DataFrame]:
+    """The eight model tables as the last refresh left them."""
+    return {name: table.read(spark) for name, table in _model_tables(spark, output_dir, buckets).items()}
+
+
+def publish_bundle(spark: SparkSession, state_dir: str, output_dir: str, buckets: int = WORKBOOK_BUCKETS) -> DataFrame:
+    """Rewrite the model tables for the buckets with new rows; return table names and counts.
+
+    A bucket has new rows if it holds another number of them than when it was last published. That number is
+    noted last, so after a stop in between the same buckets are written again.
+    """
+    stored = {name: _stored_rows(spark, state_dir, table) for table, (name, _) in _CLEANERS.items()}
+    sizes = reduce(DataFrame.union, [df.select(BUCKET) for df in stored.values()]).groupBy(F.col(BUCKET).alias("bucket")).agg(
+        F.count(F.lit(1)).alias("rows"))
+    now = {r.bucket: r.rows for r in sizes.collect()}  # a row for each bucket
+    noted = os.path.join(state_dir, "bundle_refresh", "published")
+    try:  # rows never leave a bucket, so its largest number is the last one
+        before = {r.bucket: r.rows for r in spark.read.schema("bucket bigint, rows bigint").parquet(noted).groupBy("bucket").agg(
+            F.max("rows").alias("rows")).collect()}
+    except AnalysisException:  # nothing has been published yet
+        before = {}
+    touched = {b for b, rows in now.items() if rows != before.get(b)}
+
+    tables = _model_tables(spark, output_dir, buckets)
+    if touched:
+        changed = {name: df.where(F.col(BUCKET).isin(*touched)) for name, df in stored.items()}
+        bad = reduce(DataFrame.union, [df.where(F.col(UNREADABLE)).select("workbook") for df in changed.values()])
+        rejected = MeasuredSide(bad.distinct())
+
+        def replace(rows: dict[str, DataFrame]) -> None:
+            """Tables don't wait for each other: most of these jobs are small."""
+            with ThreadPoolExecutor(len(rows)) as pool:
+                list(pool.map(lambda name: tables[name].replace(rows[name], touched), rows))
+
+        replace({name: rejected.anti_join(df, "workbook") for name, df in changed.items()})
+        replace(bundle.aggregate_tables({name: tables[name].read(spark, touched) for name in changed}))
+        spark.createDataFrame([(b, now[b]) for b in sorted(touched)], "bucket bigint, rows bigint").coalesce(1).write.mode(
+            "append").parquet(noted)
+    return spark.createDataFrame([(name, table.count(spark)) for name, table in tables.items()], "table_name string, rows bigint")
+
+
+def _deal_table(spark: SparkSession, state_dir: str) -> MergedTable:
+    bucket = F.floor(F.col("row_id") / DEAL_IDS)
+    return MergedTable(os.path.join(state_dir, "deal_upsert", "deals"), _clean_schema(spark, "crm_deals"), bucket, "row_id")
 
 
 def run_deal_upsert(spark: SparkSession, landing_dir: str, state_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Merge arriving CRM rows into a clean deals table keyed by row id; re-sent rows replace, never double.
 
-    Rejection does not apply: every workbook's deals are kept.
+    An arrival rewrites only the buckets of its row ids. Rejection does not apply: every workbook's deals are kept.
     """
-    root = os.path.join(state_dir, "deal_upsert")
     streams = sheet_streams(spark, landing_dir, files_per_trigger)
     deals = cleaning.clean_sales_deals(streams.crm_deals)
-    log = KeyedLog(os.path.join(root, "logs", "deals"), ["row_id"], dedupe=True)
-    await_all([start(deals, log, os.path.join(root, "checkpoints", "deals"), output_mode="append")])
-    log.compact(spark)
+    await_all([start(deals, _deal_table(spark, state_dir), os.path.join(state_dir, "deal_upsert", "checkpoints"), output_mode="append")])
     return deal_upsert_view(spark, state_dir)
 
 
 def deal_upsert_view(spark: SparkSession, state_dir: str) -> DataFrame:
-    log = KeyedLog(os.path.join(state_dir, "deal_upsert", "logs", "deals"), ["row_id"])
-    return log.current(spark).select(*cleaning.CLEAN_COLUMNS["clean_sales_deals"])
+    return _deal_table(spark, state_dir).read(spark)

@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
+from funnelspark.streaming.buckets import MergedTable
+
 BATCH_COLUMN = "__batch_id"
 _SNAPSHOTS = "upto bigint, folder string"
 
@@ -118,7 +120,7 @@ class FirstSeenLog:
         return self._smallest(spark).select(*self.keys, "__first.*")
 
 
-def start(df: DataFrame, log: KeyedLog | FirstSeenLog, checkpoint: str, output_mode: str = "update",
+def start(df: DataFrame, log: KeyedLog | FirstSeenLog | MergedTable, checkpoint: str, output_mode: str = "update",
           available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Run a streaming aggregate into ``log`` with progress kept under ``checkpoint``.
 
@@ -133,7 +135,7 @@ def start(df: DataFrame, log: KeyedLog | FirstSeenLog, checkpoint: str, output_m
     return writer.start()
 
 
-def _sink(log: KeyedLog | FirstSeenLog) -> Callable[[DataFrame, int], None]:
+def _sink(log: KeyedLog | FirstSeenLog | MergedTable) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         log.append(batch, batch_id)
     return write
