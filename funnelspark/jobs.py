@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelspark.operators import win_scores
 from funnelspark.plans import bundle, uploads
 from funnelspark.plans.model import MarketingModel
-from funnelspark.session import work_dir
+from funnelspark.session import checkpoint_dir, work_dir
 from funnelspark.sources import cells
 from funnelspark.sources.sheets import read_sheet_tables
 
@@ -360,3 +361,18 @@ def monday_report(spark: SparkSession, tables_dir: str, output_dir: str | None =
     target = output_dir or work_dir(spark, "monday_report")
     bundle.write_model_bundle(source, target, reports={"insights_report": source.insights_report, "ceo_memo": source.ceo_memo})
     return source.monday_report
+
+
+def deal_win_scores(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How likely each deal is to be won; writes the scores, the expected wins by the event date and the model's quality."""
+    source = model(spark, tables_dir)
+    deals = win_scores.with_features(source.clean_sales_deals)
+    checkpoint_dir(spark)
+    counts = win_scores.closed_counts(deals).checkpoint()
+    learned = win_scores.learn(counts)
+    target = output_dir or work_dir(spark, "deal_win_scores")
+    bundle.write_tables(spark, {"scored_deals": win_scores.scored(deals, learned)}, target + "/scores")
+    scores = bundle.read_model_bundle(spark, target + "/scores")["scored_deals"]
+    bundle.write_tables(spark, {"expected_wins": win_scores.expected_wins(scores, source.cutoff),
+                                "model_quality": win_scores.model_quality(counts, learned)}, target)
+    return scores.select("row_id", "workbook", "won", "win_probability")

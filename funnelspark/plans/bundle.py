@@ -89,6 +89,15 @@ def write_bundle(spark: SparkSession, clean: dict[str, DataFrame], output_dir: s
     return _record_manifest(spark, output_dir, run_id, paths, fmt)
 
 
+def write_tables(spark: SparkSession, tables: dict[str, DataFrame], output_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Write any tables as a new run, to be read like a bundle; return ``table_name, rows``."""
+    run_id = new_run_id()
+    paths = {name: os.path.join(output_dir, "runs", run_id, name) for name in tables}
+    for name, df in tables.items():
+        _write(df, paths[name], fmt)
+    return _record_manifest(spark, output_dir, run_id, paths, fmt)
+
+
 def aggregate_tables(clean: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The three tables computed from the clean tables; each row depends on the rows of one workbook."""
     deals, ad_rows = clean["clean_sales_deals"], clean["clean_ad_spend"]
