@@ -164,7 +164,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             merged = merged.withColumnRenamed("node", "part")
             parts, members = (stored(t.join(merged, "part", "left").withColumn("part", F.coalesce("component", "part")).drop(
                 "component"), "parts") for t in (parts, members))
-        members = _in_mixed_groups(members)  # most groups end here, so only the others look for their heads
+        if not k:
+            members = _in_mixed_groups(members)  # most groups end here, so only the others look for their heads
         members = _in_mixed_groups(members.join(
             heads.select("band", "key", F.col("head.node").alias("node")), ["band", "key", "node"], "left_anti"))
 
