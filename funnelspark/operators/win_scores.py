@@ -64,7 +64,7 @@ def learn(counts: DataFrame) -> PipelineModel | None:
     encoder = OneHotEncoder(inputCols=[i.getOutputCol() for i in indexers], outputCols=[f"{name}_vector" for name in FEATURES],
                             dropLast=False)
     assembler = VectorAssembler(inputCols=encoder.getOutputCols(), outputCol="features")
-    regression = LogisticRegression(weightCol="n", maxIter=200, tol=1e-9)
+    regression = LogisticRegression(weightCol="n", maxIter=200, tol=1e-7)
     return Pipeline(stages=[*indexers, encoder, assembler, regression]).fit(learned)
 
 
