@@ -213,6 +213,26 @@ def expected_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model(spark, tables_dir).expected_wins
 
 
+def target_gap_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance of reaching each target, and the further deals or the win rate that would close its gap."""
+    return model(spark, tables_dir).target_gap_plan
+
+
+def kpi_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nineteen KPIs of each workbook as they stood at every Monday since its first rows arrived."""
+    return model(spark, tables_dir).kpi_history
+
+
+def weekly_figure_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which share of a week's channel figures has arrived at each Monday after it."""
+    return model(spark, tables_dir).weekly_figure_completeness
+
+
+def lead_source_monthly_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Won rate and won revenue per standard lead source and month of first contact."""
+    return model(spark, tables_dir).lead_source_monthly_conversion
+
+
 def forecast_vs_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wins so far plus expected wins against each target, for every valid workbook."""
     return model(spark, tables_dir).forecast_vs_targets

@@ -141,16 +141,16 @@ def sales_kpis(deals: DataFrame, workbooks: DataFrame) -> DataFrame:
     ).select("workbook", "won", "lost", "closed", win_rate().alias("win_rate"), "revenue_won")
 
 
-def _measures(df: DataFrame, values: dict[str, Column]) -> DataFrame:
-    return df.select("workbook", *[
+def _measures(df: DataFrame, values: dict[str, Column], keys: tuple[str, ...]) -> DataFrame:
+    return df.select(*keys, *[
         (values[name] if name in values else F.lit(None)).cast(dtype).alias(name)
         for name, dtype in MEASURES.items()
     ])
 
 
 def channel_measures(web: DataFrame, social: DataFrame, email: DataFrame, ads: DataFrame,
-                     deals: DataFrame) -> DataFrame:
-    """All cleaned rows of the five channels projected onto one set of measure columns."""
+                     deals: DataFrame, keys: tuple[str, ...] = ("workbook",)) -> DataFrame:
+    """All cleaned rows of the five channels projected onto ``keys`` and one set of measure columns."""
     stage = F.col("deal_stage")
 
     def one_if(test: Column) -> Column:
@@ -165,21 +165,21 @@ def channel_measures(web: DataFrame, social: DataFrame, email: DataFrame, ads: D
     parts = [
         _measures(web, {"web_sessions": F.col("sessions"),
                         "web_ticket_inquiries": F.col("ticket_inquiries"),
-                        **unreadable(web, "week_starting")}),
+                        **unreadable(web, "week_starting")}, keys),
         _measures(social, {"social_impressions": F.col("impressions"),
                            "social_engagements": F.col("engagements"),
                            "social_link_clicks": F.col("link_clicks"),
-                           **unreadable(social, "week_starting")}),
+                           **unreadable(social, "week_starting")}, keys),
         _measures(email, {"email_delivered": F.col("delivered"), "email_opens": F.col("opens"),
                           "email_clicks": F.col("clicks"),
                           "email_ticket_inquiries": F.col("ticket_inquiries"),
                           "email_revenue_attributed": F.col("revenue_attributed"),
-                          **unreadable(email, "send_date")}),
+                          **unreadable(email, "send_date")}, keys),
         _measures(ads, {"ad_spend": F.col("spend"), "ad_clicks": F.col("clicks"),
-                        "ad_conversions": F.col("conversions")}),
+                        "ad_conversions": F.col("conversions")}, keys),
         _measures(deals, {"sales_won": one_if(is_won(stage)), "sales_lost": one_if(is_lost(stage)),
                           "sales_closed": one_if(is_closed(stage)),
-                          "sales_revenue_won": F.when(is_won(stage), F.col("deal_value"))}),
+                          "sales_revenue_won": F.when(is_won(stage), F.col("deal_value"))}, keys),
     ]
     return reduce(DataFrame.union, parts)
 
@@ -206,10 +206,11 @@ def valid_totals(totals: DataFrame) -> DataFrame:
     return totals.where(F.coalesce(F.col("unreadable_dates"), F.lit(0)) == 0)
 
 
-def figures_from_totals(totals: DataFrame, workbooks: DataFrame | None = None) -> DataFrame:
+def figures_from_totals(totals: DataFrame, workbooks: DataFrame | None = None,
+                        keys: tuple[str, ...] = ("workbook",)) -> DataFrame:
     """The nineteen figures from measure totals; with ``workbooks``, one row for each of them."""
     rows = workbooks.join(totals, "workbook", "left") if workbooks is not None else totals
-    filled = rows.select("workbook", *[F.coalesce(F.col(name), F.lit(0).cast(dtype)).alias(name)
+    filled = rows.select(*keys, *[F.coalesce(F.col(name), F.lit(0).cast(dtype)).alias(name)
                                        for name, dtype in MEASURES.items()])
     return with_rates(filled)
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelspark.functions.duckdb_rules import with_prelude
+from funnelspark.functions.parsing import ratio
 from funnelspark.operators.forecast import TARGETS
 from funnelspark.operators.kpis import KPI_FIGURES_CTES
 
@@ -143,35 +144,25 @@ def ceo_memo(figures: DataFrame, comparison: DataFrame, actions: tuple[str, ...]
     return _rows(figures.join(comparison, "workbook", "left"), [*channels, *platforms, *map(_action, actions)])
 
 
-def _forecast_columns(forecast: DataFrame) -> DataFrame:
-    """One row per workbook with won so far and expected wins of each target category."""
-    aggs = []
-    for category, _ in TARGETS:
-        is_cat = F.col("ticket_category") == category
-        key = category.lower()
-        aggs += [F.max(F.when(is_cat, F.col("won_so_far"))).alias(f"{key}_won"),
-                 F.max(F.when(is_cat, F.col("expected_wins"))).alias(f"{key}_expected")]
-    return forecast.groupBy("workbook").agg(*aggs)
-
-
-def insights_report(figures: DataFrame, best_worst: DataFrame, rollup: DataFrame,
-                    forecast: DataFrame, actions: tuple[str, ...] = NEXT_ACTIONS) -> DataFrame:
+def insights_report(figures: DataFrame, best_worst: DataFrame, outlook: DataFrame,
+                    targets: tuple[tuple[str, int], ...] = TARGETS, actions: tuple[str, ...] = NEXT_ACTIONS) -> DataFrame:
     """The insights report per workbook, a row for each figure: section, label, value and text.
 
     It has the KPIs of all channels, the best and the worst platform, the share of leads won, and
     for each ticket category with a target the wins so far, the expected ones and the target.
+    ``outlook`` has the counted deals of each workbook (see :func:`funnelspark.operators.forecast.outlook`).
     """
-    df = (figures.join(best_worst, "workbook", "left")
-          .join(rollup.select("workbook", F.col("rate").alias("lead_to_won")), "workbook", "left")
-          .join(_forecast_columns(forecast), "workbook", "left"))
+    counted = outlook.select("workbook", ratio("exact_won", "deals").alias("lead_to_won"), "goals")
+    df = figures.join(best_worst, "workbook", "left").join(counted, "workbook", "left")
     rows = [_figure(section, label, F.col(column), fmt) for section, label, column, fmt in FIGURES]
     rows += [_named_figure("platforms", f"{rank} cost per conversion", F.col(f"{rank}_platform"), F.col(f"{rank}_cpa"))
              for rank in ("best", "worst")]
     rows.append(_figure("sales", "leads won", F.col("lead_to_won"), "percent1"))
-    for category, target in TARGETS:
-        key = category.lower()
-        rows += [_figure("forecast", f"{key} deals won", F.coalesce(f"{key}_won", F.lit(0)), "whole"),
-                 _figure("forecast", f"{key} deals expected", F.coalesce(f"{key}_expected", F.lit(0.0)), "decimal1"),
+    for at, (category, target) in enumerate(targets):
+        key, goal = category.lower(), F.col("goals")[at]
+        rows += [_figure("forecast", f"{key} deals won", F.coalesce(goal["won_so_far"], F.lit(0)), "whole"),
+                 _figure("forecast", f"{key} deals expected",
+                         F.coalesce(goal["due_deals"] * F.col("sales_win_rate"), F.lit(0.0)), "decimal1"),
                  _figure("forecast", f"{key} target", F.lit(target), "whole")]
     return _rows(df, rows + [_action(text) for text in actions])
 

@@ -19,12 +19,12 @@ from funnelspark.operators.ranking import positions
 
 
 def _project(df: DataFrame, when: str, period: str, measures: dict[str, str],
-             values: dict[str, Column]) -> DataFrame:
+             values: dict[str, Column], keep: tuple[str, ...] = ()) -> DataFrame:
     start = period_start(when, period)
     return df.where(F.col(when).isNotNull()).select(
         "workbook", start.alias("period"),
         *[(values[name] if name in values else F.lit(None)).cast(dtype).alias(name)
-          for name, dtype in measures.items()],
+          for name, dtype in measures.items()], *keep,
     )
 
 
@@ -44,18 +44,22 @@ WEEKLY_MEASURES = {
 }
 
 
-def weekly_channel_rollup(web: DataFrame, social: DataFrame, email: DataFrame) -> DataFrame:
-    """One line per workbook and ISO week (Monday 00:00) across website, social and email."""
+def weekly_measures(web: DataFrame, social: DataFrame, email: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every dated row with its ISO week as ``period``, what it adds to the weekly measures, and the columns ``keep``."""
     m = WEEKLY_MEASURES
-    parts = [
+    return reduce(DataFrame.union, [
         _project(web, "week_starting", "week", m, {"web_sessions": F.col("sessions"),
-                                                  "web_inquiries": F.col("ticket_inquiries")}),
+                                                  "web_inquiries": F.col("ticket_inquiries")}, keep),
         _project(social, "week_starting", "week", m, {"social_impressions": F.col("impressions"),
-                                                     "social_link_clicks": F.col("link_clicks")}),
+                                                     "social_link_clicks": F.col("link_clicks")}, keep),
         _project(email, "send_date", "week", m, {"email_delivered": F.col("delivered"),
-                                                "email_inquiries": F.col("ticket_inquiries")}),
-    ]
-    return _rollup(parts, "week", m)
+                                                "email_inquiries": F.col("ticket_inquiries")}, keep),
+    ])
+
+
+def weekly_channel_rollup(web: DataFrame, social: DataFrame, email: DataFrame) -> DataFrame:
+    """One line per workbook and ISO week (Monday 00:00) across website, social and email."""
+    return _rollup([weekly_measures(web, social, email)], "week", WEEKLY_MEASURES)
 
 
 MONTHLY_MEASURES = {

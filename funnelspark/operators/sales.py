@@ -12,18 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelspark.functions.duckdb_rules import safe_div, with_prelude
-from funnelspark.functions.parsing import exact_sum, ratio, sum0
+from funnelspark.functions.parsing import exact_sum, period_start, ratio, sum0
 from funnelspark.functions.text import (
     FUNNEL_STAGES, is_closed, is_exact_lost, is_exact_won, is_lost, is_won,
 )
 from funnelspark.operators.ranking import rank_within
 
 
-def lead_source_totals(deals: DataFrame) -> DataFrame:
-    """Leads, exact wins and losses and exact-won revenue per workbook and standard source."""
+def lead_source_totals(deals: DataFrame, keys: tuple[str, ...] = ("workbook", "lead_source_std")) -> DataFrame:
+    """Leads, exact wins and losses and exact-won revenue per key, a workbook's standard source if none is given."""
     stage = F.col("deal_stage")
     return (
-        deals.groupBy("workbook", "lead_source_std")
+        deals.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("leads"),
              F.count_if(is_exact_won(stage)).alias("closed_won"),
              F.count_if(is_exact_lost(stage)).alias("closed_lost"),
@@ -46,6 +46,17 @@ def sales_by_lead_source(deals: DataFrame) -> DataFrame:
     return rank_lead_sources(lead_source_totals(deals))
 
 
+def lead_source_monthly_conversion(deals: DataFrame) -> DataFrame:
+    """Leads, wins, their rate and won revenue per standard source and month of first contact.
+
+    Deals without a readable first contact are a month of their own, null, so the months add up to the source.
+    """
+    dated = deals.withColumn("month", period_start("first_contact_date", "month"))
+    return lead_source_totals(dated, ("workbook", "lead_source_std", "month")).select(
+        "workbook", "lead_source_std", "month", "leads", "closed_won",
+        ratio("closed_won", "leads").alias("lead_to_won_rate"), "revenue_won")
+
+
 def top_lead_sources(by_source: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best-ranked lead sources of each workbook."""
     return by_source.where(F.col("rank") <= k).select(
@@ -234,3 +245,11 @@ SELECT workbook, stage_norm, ticket_category, count(*) AS deals, count(days) AS
        quantile_cont(CAST(days AS DOUBLE), 0.5) AS median_days
 FROM timed GROUP BY workbook, stage_norm, ticket_category
 """)
+
+LEAD_SOURCE_MONTHLY_CONVERSION_SQL = with_prelude("""
+SELECT workbook, lead_source_std, date_trunc('month', first_contact_date) AS month, count(*) AS leads,
+       count(*) FILTER (WHERE deal_stage = 'Closed Won') AS closed_won,
+       CAST(count(*) FILTER (WHERE deal_stage = 'Closed Won') AS DOUBLE) / count(*) AS lead_to_won_rate,
+       CAST(coalesce(sum(deal_value) FILTER (WHERE deal_stage = 'Closed Won'), 0) AS DOUBLE) AS revenue_won
+FROM clean_deals GROUP BY ALL
+""")

@@ -46,6 +46,19 @@ def bad_date_rows(sheets: SheetTables) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def date_checks(sheets: SheetTables) -> DataFrame:
+    """``workbook`` and ``unreadable_dates`` (0 or 1) of every row of the tables other than the deals.
+
+    Summed with other measures of a workbook, they tell without a join whether it is valid.
+    """
+    parts = [sheets.ad_spend.select("workbook", F.lit(0).cast("bigint").alias("unreadable_dates"))]
+    for table, column in STRICT_DATE_COLUMNS:
+        raw = stage_cells(getattr(sheets, table).select("workbook", column), {column: "date"})
+        unreadable = F.col(column).isNotNull() & staged(column, "date").isNull()
+        parts.append(raw.select("workbook", F.when(unreadable, 1).otherwise(0).cast("bigint").alias("unreadable_dates")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def rejected_workbooks(sheets: SheetTables) -> DataFrame:
     """One row per workbook and table with unreadable strict dates.
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelspark.operators import (
-    ads, channels, cleaning, forecast, kpis, quality, reports, rollups, sales, validity, weekly,
+    ads, channels, cleaning, forecast, history, kpis, quality, reports, rollups, sales, validity, weekly,
 )
 from funnelspark.operators.joins import BROADCAST_ROW_LIMIT, MeasuredSide
 from funnelspark.sources.sheets import SheetTables
@@ -167,6 +167,11 @@ class MarketingModel:
         """
         return kpis.channel_measures(*self._rows_with_raw_dates, self.ad_rows, self.deal_rows)
 
+    @cached_property
+    def kpi_history(self) -> DataFrame:
+        return history.kpi_history(kpis.channel_measures(
+            *self._rows_with_raw_dates, self.ad_rows, self.deal_rows, keys=("workbook", "loaded_at")))
+
     @cached_property
     def kpi_figures(self) -> DataFrame:
         # The channel union holds every row of every table, so its totals list
@@ -235,6 +240,10 @@ class MarketingModel:
     def sales_by_lead_source(self) -> DataFrame:
         return self.drop_rejected(sales.sales_by_lead_source(self.deal_rows))
 
+    @cached_property
+    def lead_source_monthly_conversion(self) -> DataFrame:
+        return self.drop_rejected(sales.lead_source_monthly_conversion(self.deal_rows))
+
     @cached_property
     def top_lead_sources(self) -> DataFrame:
         return sales.top_lead_sources(self.sales_by_lead_source)
@@ -281,14 +290,22 @@ class MarketingModel:
     def open_deals_by_category(self) -> DataFrame:
         return self.drop_rejected(forecast.open_deals_by_category(self.deal_rows, self.cutoff))
 
+    @cached_property
+    def _checked_deal_counts(self) -> DataFrame:
+        """Counts of deals with the strict-date check in the same aggregate: one scan per table."""
+        return forecast.deal_counts(self.deal_rows, self.cutoff, validity.date_checks(self.sheets))
+
     @cached_property
     def expected_wins(self) -> DataFrame:
-        return forecast.expected_wins(self.open_deals_by_category, self.sales_kpis)
+        return forecast.expected_wins_from_counts(self._checked_deal_counts)
 
     @cached_property
     def forecast_vs_targets(self) -> DataFrame:
-        return forecast.forecast_vs_targets(self.valid_workbooks, self.won_by_category,
-                                            self.expected_wins, self.targets)
+        return forecast.forecast_from_counts(self._checked_deal_counts, self.targets)
+
+    @cached_property
+    def target_gap_plan(self) -> DataFrame:
+        return forecast.target_gap_plan(self._checked_deal_counts, self.targets)
 
     @cached_property
     def deals_due_by_month(self) -> DataFrame:
@@ -318,6 +335,11 @@ class MarketingModel:
         return self.drop_rejected(weekly.weekly_channel_rates(
             weekly.dated_measures(self.web_rows, self.social_rows, self.email_rows)))
 
+    @cached_property
+    def weekly_figure_completeness(self) -> DataFrame:
+        return self.drop_rejected(history.weekly_figure_completeness(
+            rollups.weekly_measures(self.web_rows, self.social_rows, self.email_rows, keep=("loaded_at",))))
+
     @cached_property
     def weekly_anomaly_scores(self) -> DataFrame:
         return weekly.weekly_anomaly_scores(self.weekly_channel_rollup)
@@ -374,9 +396,12 @@ class MarketingModel:
 
     @cached_property
     def ceo_memo(self) -> DataFrame:
-        return reports.ceo_memo(self.kpi_figures, self.platform_cpa_comparison)
+        # The figures list the valid workbooks, so what is joined to them needs no check of its own.
+        comparison = ads.platform_cpa_comparison(ads.ads_by_platform(self.ad_rows), self.platform_name)
+        return reports.ceo_memo(self.kpi_figures, comparison)
 
     @cached_property
     def insights_report(self) -> DataFrame:
-        return reports.insights_report(self.kpi_figures, self.best_worst_platform, self.lead_to_won_rollup,
-                                       self.forecast_vs_targets)
+        outlook = forecast.outlook(forecast.deal_counts(self.deal_rows, self.cutoff), self.targets)
+        return reports.insights_report(self.kpi_figures, ads.best_worst_platform(ads.ads_by_platform(self.ad_rows)),
+                                       outlook, self.targets)

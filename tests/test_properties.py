@@ -100,3 +100,11 @@ def test_kpi_summary_scans_each_table_once(model):
     plan = model.kpi_summary._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("FileScan parquet") == 5
     assert "Join" not in plan
+
+
+@pytest.mark.parametrize("report, most", [("expected_wins", 1), ("forecast_vs_targets", 1), ("target_gap_plan", 1),
+                                          ("ceo_memo", 2), ("insights_report", 2)])
+def test_forecasts_and_reports_scan_no_table_more_than_twice(model, report, most):
+    plan = getattr(model, report)._jdf.queryExecution().sparkPlan().toString()
+    scans = {name: plan.count(f"/{name}.parquet") for name, _ in model.sheets.items()}
+    assert all(1 <= n <= most for n in scans.values()), scans

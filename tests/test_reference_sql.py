@@ -9,7 +9,7 @@ from compare import diff, duckdb_rows
 from funnelspark import jobs
 
 MODULES = tuple(f"funnelspark.operators.{name}" for name in (
-    "cleaning", "validity", "kpis", "ads", "channels", "sales", "forecast", "rollups", "quality", "reports", "weekly",
+    "cleaning", "validity", "kpis", "ads", "channels", "sales", "forecast", "rollups", "quality", "reports", "weekly", "history",
 )) + ("funnelspark.sources.cells", "funnelspark.plans.bundle")
 
 

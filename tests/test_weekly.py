@@ -3,11 +3,13 @@
 import datetime as dt
 import math
 import random
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from funnelspark import jobs
+from funnelspark.operators import forecast
 from funnelspark.plans.bundle import read_model_bundle
 from funnelspark.plans.model import MarketingModel
 from funnelspark.sources.sheets import SHEET_SCHEMAS, SheetTables
@@ -111,3 +113,49 @@ def test_no_closed_deals_give_no_scores(spark, tmp_path):
     for name, df in tables(spark, crm_deals=[{"deal_stage": "Lead"}]).items():
         df.write.parquet(f"{tmp_path}/{name}.parquet")
     assert [tuple(r) for r in jobs.deal_win_scores(spark, str(tmp_path), f"{tmp_path}/out").collect()] == [(0, "a.xlsx", None, None)]
+
+
+def test_target_gap_plan(model):
+    rows = {r.ticket_category: r for r in model.target_gap_plan.where("workbook = 'a.xlsx'").collect()}
+    delegate, sponsor = rows["Delegate"], rows["Sponsor"]
+    assert (delegate.wins_needed, delegate.due_deals, delegate.win_rate, delegate.chance) == (299, 3, 0.1, 0.0)
+    assert (delegate.extra_deals, delegate.needed_win_rate) == (2987, None)
+    assert (sponsor.wins_needed, sponsor.due_deals, sponsor.extra_deals) == (25, 0, 250)
+    nothing_won = model.target_gap_plan.where("workbook = 'ads only.xlsx'").first()
+    assert (nothing_won.win_rate, nothing_won.chance, nothing_won.extra_deals) == (0.0, 0.0, None)
+
+
+def test_chance_of_enough_wins(spark):
+    cases = [(0, 0, 0.0), (0, 5, 0.3), (1, 1, 0.3), (3, 10, 0.3), (10, 10, 0.9), (11, 10, 0.9), (2, 10, 0.0), (2, 10, 1.0), (290, 1000, 0.3), (300, 100_000, 0.003)]
+    rows = spark.createDataFrame(cases, "k long, n long, p double").select(
+        "k", "n", "p", forecast.chance_of_wins(F.col("k"), F.col("n"), F.col("p")).alias("chance")).collect()
+    for k, n, p, chance in rows:
+        fewer = sum(math.comb(n, j) * Fraction(p) ** j * Fraction(1 - p) ** (n - j) for j in range(min(k, n + 1))) if n < 2000 else None
+        assert 0 <= chance <= 1 and (fewer is None or chance == pytest.approx(float(1 - fewer), abs=1e-9)), (k, n, p)
+    assert rows[-1].chance == pytest.approx(0.5077, abs=1e-3)
+
+
+def test_kpis_are_rebuilt_for_every_monday(spark):
+    day = dt.timedelta(days=1)
+    history = MarketingModel(tables(
+        spark,
+        web_traffic=[{"week_starting": "2026-01-05", "sessions": 10, "loaded_at": MONDAY - day}, {"week_starting": "2026-01-05", "sessions": 5},
+                     {"sessions": 7, "loaded_at": MONDAY + 20 * day}, {"workbook": "bad.xlsx", "sessions": 1, "loaded_at": MONDAY},
+                     {"workbook": "bad.xlsx", "week_starting": "TBD", "loaded_at": MONDAY + 7 * day}],
+        crm_deals=[{"deal_stage": "Closed Won", "deal_value": "9", "loaded_at": MONDAY + day}])).kpi_history
+    assert history.groupBy("workbook", "as_of").count().where("count <> 19").count() == 0
+    found = {(r.workbook, (r.as_of - MONDAY).days // 7, r.position): r.value for r in history.where("position in (1, 19)").collect()}
+    assert {k[1]: v for k, v in found.items() if k[0] == "a.xlsx" and k[2] == 1} == {0: 10, 1: 15, 2: 15, 3: 22}
+    assert {k[1]: v for k, v in found.items() if k[0] == "a.xlsx" and k[2] == 19} == {0: 0, 1: 9, 2: 9, 3: 9}
+    assert {k[1] for k in found if k[0] == "bad.xlsx"} == {1}
+
+
+def test_completeness_counts_from_each_week(spark):
+    day = dt.timedelta(days=1)
+    rows = MarketingModel(tables(
+        spark, web_traffic=[{"week_starting": "2026-01-19", "sessions": 10, "loaded_at": MONDAY + 6 * day},
+                            {"week_starting": "2026-01-12", "sessions": 30, "loaded_at": MONDAY + 7 * day}],
+        email_sends=[{"send_date": "2026-01-20", "delivered": None, "loaded_at": MONDAY + 28 * day}])).weekly_figure_completeness
+    found = {(r.measure, r.refresh): (r.arrived_value, r.final_value, r.arrived_share) for r in rows.collect()}
+    assert [found["web_sessions", n] for n in range(1, 6)] == [(10, 40, 0.25), (10, 40, 0.25), (40, 40, 1.0), (40, 40, 1.0), (40, 40, 1.0)]
+    assert found["email_delivered", 5] == (0, 0, None) and len(found) == 30
