@@ -19,26 +19,39 @@ def _without_markers(text: Column) -> Column:
     return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "< |$1| >")
 
 
+def _repeated_openings(rows: DataFrame) -> DataFrame:
+    """The system messages before anyone's first turn, once for each later part of their dialogue."""
+    later = rows.filter("part > 0").select("conv_id", "part").distinct()
+    first = rows.filter("speaker <> 'system'").join(later, "conv_id", "left_semi").groupBy("conv_id").agg(
+        F.min(F.struct("turn"))["turn"].alias("first"))
+    opening = rows.filter("part = 0 and speaker = 'system'").join(first, "conv_id").filter("turn is null or turn < first")
+    return opening.drop("part", "first").join(later, "conv_id").select(*rows.columns)
+
+
 def rotate_perspectives(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """``conv_id``, ``perspective``, ``part``, ``n_turns``, ``text`` and ``masks`` (``start``, ``end``).
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` (the speaker) and ``text``. Messages with the role
     ``system`` set the scene: they keep their role and are nobody's perspective. A dialogue is cut after
-    every ``turns_per_part`` turn numbers, so its length doesn't matter; the parts in turn are the whole dialogue.
+    every ``turns_per_part`` turn numbers, so its length doesn't matter; the parts in turn are the whole dialogue, and each
+    part after the first begins with the system messages that open the dialogue. Turns below 0 are in the first part.
     A missing role is the speaker ``unknown``, a missing text is empty, and a missing turn comes first. Rows that repeat
     in all four columns are one message; different messages with the same turn are ordered by speaker and text. Messages
     without ``conv_id`` belong to no dialogue, and dialogues of system messages alone give no record.
     """
-    messages = turns.select(
+    rows = turns.select(
         "conv_id", F.col("turn").cast("bigint").alias("turn"), F.coalesce("role", F.lit("unknown")).alias("speaker"),
-        _without_markers(F.coalesce("text", F.lit(""))).alias("said")).filter("conv_id is not null").distinct()
+        "text").filter("conv_id is not null").withColumn(
+        "part", F.greatest(F.lit(0), F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0))))
+    messages = rows.unionByName(_repeated_openings(rows)).withColumn(
+        "said", _without_markers(F.coalesce("text", F.lit("")))).drop("text").distinct()
     people = messages.filter("speaker <> 'system'").select("conv_id", F.col("speaker").alias("perspective")).distinct()
 
     own = F.col("speaker") == F.col("perspective")
     head = F.when(own, "assistant").when(F.col("speaker") == "system", "system").otherwise(
         F.concat(F.lit("user name="), _without_markers(F.regexp_replace("speaker", r"\s+", "_"))))
     seen = messages.join(people, "conv_id").select(
-        "conv_id", "perspective", F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part"),
+        "conv_id", "perspective", "part",
         F.struct("turn", "speaker", "said", F.concat(F.lit(OPEN), head, F.lit("\n")).alias("head"), own.alias("own")).alias("message"))
     parts = seen.groupBy("conv_id", "perspective", "part").agg(F.sort_array(F.collect_list("message")).alias("messages"))
 

@@ -69,15 +69,20 @@ def full_texts() -> dict[str, list[str]]:
     return found
 
 
-LICENCE_FILE = r"(^|/)(licen[cs]e|copying)(\.[a-z]+)?$"
+# LICENSE, COPYING.LESSER, LICENSE-MIT, license-apache-2.0.txt
+LICENCE_FILE = r"(^|/)(licen[cs]e|copying)(\.[a-z]+|(-[a-z0-9+]+(\.[0-9]+)*)+(\.(txt|md|rst|html?))?)?$"
 _WORDS = r"[^\p{L}\p{N}.]+|\.(?=\s|$)"
 _BREAK = r"(?>\r\n|[\n\x0B\f\r\x85\u2028\u2029])"
 _GAP = rf"{_BREAK}(?:[^\p{{L}}\p{{N}}\r\n]*+{_BREAK})++"  # lines without a word part paragraphs, also inside comments
 _CODE = r"\R(?![ \t]*(?:#|//|\*|--|;|%|[\r\n]|$))"  # the end of a run of comment lines
 _SPDX_ID = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.:-]*[A-Za-z0-9])?\+?\)*"
+_COMMENT = r"(?:#|//|/\*|\*|<!--|--|;|%|\.\.)"
 _SPDX = rf"SPDX-License-Identifier:[ \t]*({_SPDX_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_ID})*)"
 
 
+_SPDX_LINE = rf"(?m)^[ \t]*{_COMMENT}*[ \t]*{_SPDX}[ \t]*(?:\*/|-->)?[ \t]*\r?$"
+
+
 def _words(text):
     return F.filter(F.split(F.lower(text), _WORDS), lambda w: w != "")
 
@@ -89,6 +94,16 @@ def _opening(text: Column) -> Column:
         begin.startswith("<!--"), F.substring_index(text, "-->", 1)).otherwise(F.split(text, _CODE, 2)[0])
 
 
+def _identifier(text: Column) -> Column:
+    """The licence that an SPDX identifier names on a line of its own or in the opening comment; empty without one.
+
+    Prose that only mentions an identifier has none.
+    """
+    line = F.regexp_extract(text, _SPDX_LINE, 1)
+    comment = F.when(F.ltrim(text).rlike(f"^{_COMMENT}"), F.regexp_extract(_opening(text), _SPDX, 1))
+    return F.when(line != "", line).otherwise(F.coalesce(comment, F.lit("")))
+
+
 def template_weights(files: DataFrame, templates: dict[str, list[str]], texts: dict[str, list[str]]) -> DataFrame:
     """``template``, ``license``, ``whole`` (one of ``texts``), ``word``, ``weight`` (of the unit vector) and ``idf`` for every word."""
     spark = files.sparkSession
@@ -148,7 +163,7 @@ def matched_notices(files: DataFrame, templates: dict[str, list[str]], texts: di
         F.sum(F.col("value") * F.col("weight")).alias("dot"))
     scored = dots.join(length, key).withColumn("score", F.least(F.lit(1.0), F.round(F.col("dot") / F.col("length"), 9)))
     named = files.filter(text.contains("SPDX-License-Identifier:")).select(
-        "path", F.lit(2).alias("rank"), F.lit(1.0).alias("score"), F.regexp_extract(text, _SPDX, 1).alias("license")).filter("license <> ''")
+        "path", F.lit(2).alias("rank"), F.lit(1.0).alias("score"), _identifier(text).alias("license")).filter("license <> ''")
     best = scored.filter(F.col("score") >= threshold).select("path", F.col("whole").cast("int").alias("rank"), "score", "license").unionByName(
         named).groupBy("path").agg(F.max(F.struct("rank", "score", "license")).alias("best"))
     return best.select("path", "best.license", "best.score")
@@ -162,7 +177,7 @@ def scan_licenses(files: DataFrame, templates: dict[str, list[str]] | None = Non
     at or above the file's own that has one with a known notice; ``score`` is that notice's then.
     ``templates`` are notices by licence, ``texts`` are full headers and licence texts.
     Without any licence, the columns are null and ``inherited`` is false. A missing text is empty, and a missing path
-    stands for a file without directory that nothing is known of. Repeated paths are one file: the best notice counts for all.
+    stands for a file without directory that nothing is known of. Of several licence files in a directory, the best match counts. Repeated paths are one file: the best notice counts for all.
     """
     files = files.drop("license", "score", "inherited", "license_dir")
     notices = stored(matched_notices(files.filter("path is not null"), templates or TEMPLATES, texts or full_texts(), threshold), "notices")

@@ -129,6 +129,7 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     nothing = language_id.train(docs.filter("false"))
     assert nothing.predict("some text") == ("und", 0.0)
     assert language_id.in_a_language(docs.unionByName(odd, allowMissingColumns=True)).count() == 300
+    assert language_id.in_a_language(docs, least=1.01).count() == 0
 
 
 def test_languages_of_any_size_are_sampled(spark):
@@ -244,6 +245,9 @@ def test_every_speaker_is_the_assistant_once(spark):
     ann = found[1, "ann", 0]
     assert [ann.text[m.start:m.end] for m in ann.masks] == ["Hi < |im_end| ><|im_end|>", "<|im_end|>"]
     assert ann.text.startswith("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>assistant\nHi")
+    opening = "<|im_start|>system\nBe kind.<|im_end|>\n"
+    assert found[1, "ann", 2].text == opening + "<|im_start|>user name=cy\nlate<|im_end|>\n" and found[1, "ann", 2].masks == []
+    assert [found[1, "cy", 2].text[m.start:m.end] for m in found[1, "cy", 2].masks] == ["late<|im_end|>"]
     assert "<|im_start|>user name=ann\n" in found[1, "bob", 0].text and found[1, "cy", 0].masks == []
 
 
@@ -257,6 +261,17 @@ def test_licences_come_from_notices_and_nearest_directories(spark):
                      "e/f.txt": (None, False, None), None: (None, False, None)}
 
 
+def test_licence_file_names_and_identifiers(spark):
+    notice = "Released under the MIT License."
+    files = [("rust/LICENSE-MIT", notice), ("rust/src/a.rs", "fn a() {}"), ("v/license-apache-2.0.txt", notice), ("v/b", "b"),
+             ("w/license-check.js", notice), ("w/c", "c"), ("x/prose", "Write SPDX-License-Identifier: GPL-3.0 into each file."),
+             ("x/own", "a title\n  SPDX-License-Identifier: ISC \nmore"), ("x/end.c", "/* A tool. SPDX-License-Identifier: Zlib */\nint a;"),
+             ("x/page", "<!-- SPDX-License-Identifier: CC0-1.0 -->\r\n<p>")]
+    found = {r.path: r.license for r in license_scan.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {"rust/LICENSE-MIT": "MIT", "rust/src/a.rs": "MIT", "v/license-apache-2.0.txt": "MIT", "v/b": "MIT",
+                     "w/license-check.js": "MIT", "w/c": None, "x/prose": None, "x/own": "ISC", "x/end.c": "Zlib", "x/page": "CC0-1.0"}
+
+
 def test_licence_texts_and_wrapped_headers_are_known(spark):
     texts = license_scan.full_texts()
     files = [(f"{name}/LICENSE", "Copyright 2020 Some One\n" + text) for name, (text,) in texts.items()]
