@@ -38,7 +38,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; each one reads what the one before has written."""
+    """Apply all stages to the documents table; each one reads what the one before has written.
+
+    Missing and empty texts go with the first stage, since they have no language. Of repeated texts the row with the largest
+    ``doc_id`` stays, of near copies the one with the smallest. Texts of any length are read whole, and an empty table gives an empty result.
+    """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, tables_dir), f"corpus-{name.replace(' ', '-')}")
