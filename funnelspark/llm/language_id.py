@@ -24,7 +24,7 @@ FEATURES = 1 << 16  # hashed n-grams
 SAMPLE_PER_LANGUAGE = 1000  # training documents of each language, on average at most
 LANGUAGES = 500  # the most frequent ones are learned
 UNDETERMINED = "und"
-LEAST_SCORE = 0.3  # of some 10,000 held-out texts, mixtures of two languages among them, none scored below 0.38
+LEAST_SCORE = 0.3  # of 51,282 texts in four languages, a fifth of them held out from learning, none scored below 0.38
 
 _LETTERS = np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
 _ORDER = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
