@@ -10,12 +10,16 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BUCKET = "__bucket"
+# Merging deals the rows of a bucket to this many shares, each for one task.
+SHARES = 8
+_SHARE, _ARRIVED, _PLACE = "__share", "__arrived", "__place"
 _INDEX = "version bigint, bucket bigint, folder string, rows bigint"
 
 
@@ -43,11 +47,13 @@ class BucketTable:
 
     def replace(self, rows: DataFrame, buckets: set[int]) -> None:
         """Let ``rows`` be all rows of ``buckets``; a bucket without rows becomes empty."""
-        spark = rows.sparkSession
-        folder = f"{self.path}/rows-{uuid.uuid4().hex}"
         # Rebalancing splits a large bucket over many tasks and puts small ones together.
-        dealt = rows.select(*self.schema.names).withColumn(BUCKET, self.bucket).hint("rebalance", BUCKET)
-        dealt.write.partitionBy(BUCKET).parquet(folder)
+        self._write(rows.withColumn(BUCKET, self.bucket).hint("rebalance", BUCKET), buckets)
+
+    def _write(self, dealt: DataFrame, buckets: set[int]) -> None:
+        spark = dealt.sparkSession
+        folder = f"{self.path}/rows-{uuid.uuid4().hex}"
+        dealt.select(*self.schema.names, BUCKET).write.partitionBy(BUCKET).parquet(folder)
         written = spark.read.schema(T.StructType([*self.schema.fields, T.StructField(BUCKET, T.LongType())])).parquet(folder)
         counts = {r[BUCKET]: r["count"] for r in written.groupBy(BUCKET).count().collect()}
         version = 1 + max((e.version for e in self.entries(spark)), default=0)
@@ -72,8 +78,17 @@ class MergedTable(BucketTable):
         """Nothing to prepare: a table without entries reads as empty."""
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.dropDuplicates([self.key])
-        touched = self.buckets_of(batch)
-        if touched:
-            rest = self.read(batch.sparkSession, touched).join(batch.select(self.key).distinct(), self.key, "left_anti")
-            self.replace(rest.select(*self.schema.names).unionByName(rows.select(*self.schema.names)), touched)
+        spark = batch.sparkSession
+        batch = batch.persist(StorageLevel.DISK_ONLY)  # each use would otherwise read and clean all its rows again
+        try:
+            touched = self.buckets_of(batch)
+            if touched:
+                rows = self.read(spark, touched).withColumn(_ARRIVED, F.lit(False)).unionByName(
+                    batch.select(*self.schema.names, F.lit(True).alias(_ARRIVED)))
+                # One shuffle brings the rows of a key together and those of a bucket to few tasks, so to few files.
+                dealt = rows.withColumn(BUCKET, self.bucket).withColumn(
+                    _SHARE, F.pmod(F.xxhash64(self.key), F.lit(SHARES))).repartition(BUCKET, _SHARE)
+                newest_first = Window.partitionBy(BUCKET, _SHARE, self.key).orderBy(F.desc(_ARRIVED))
+                self._write(dealt.withColumn(_PLACE, F.row_number().over(newest_first)).filter(F.col(_PLACE) == 1), touched)
+        finally:
+            batch.unpersist()

@@ -2,11 +2,15 @@
 
 import os
 
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
 from compare import diff
 from funnelspark.plans.bundle import BUNDLE_TABLES, read_model_bundle, write_model_bundle
 from funnelspark.plans.model import MarketingModel
 from funnelspark.sources.sheets import SHEET_SCHEMAS, SheetTables, conform
 from funnelspark.streaming import reports
+from funnelspark.streaming.buckets import MergedTable
 
 
 def land(spark, landing, number, **tables):
@@ -67,3 +71,20 @@ def test_merging_deals_rewrites_only_touched_buckets(spark, tmp_path, monkeypatc
     stored = rewritten(os.path.join(state, "deal_upsert", "deals"))
     assert {part: len(folders) for part, folders in stored.items()} == {
         "__bucket=0": 1, "__bucket=1": 2, "__bucket=2": 1, "__bucket=3": 1, "__bucket=4": 1}
+
+
+def test_merging_computes_each_arriving_row_once_and_keeps_the_newest(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def passed_on(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    table = MergedTable(str(tmp_path / "merged"), StructType.fromDDL("id bigint, value string"), F.floor(F.col("id") / 10), "id")
+    arrivals = [[(k, "old") for k in range(30)], [(5, "new"), (5, "new"), (31, "new")]]
+    for number, rows in enumerate(arrivals):
+        table.append(spark.createDataFrame(rows, table.schema).mapInArrow(passed_on, table.schema), number)
+    assert computed.value == 33
+    found = sorted((r.id, r.value) for r in table.read(spark).collect())
+    assert found == [(k, "new" if k == 5 else "old") for k in range(30)] + [(31, "new")]
