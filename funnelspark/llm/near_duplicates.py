@@ -165,9 +165,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             parts, members = (stored(t.join(merged, "part", "left").withColumn("part", F.coalesce("component", "part")).drop(
                 "component"), "parts") for t in (parts, members))
         if not k:
-            members = _in_mixed_groups(members)  # most groups end here, so only the others look for their heads
-        members = _in_mixed_groups(members.join(
-            heads.select("band", "key", F.col("head.node").alias("node")), ["band", "key", "node"], "left_anti"))
+            members = _in_mixed_groups(members, percent)  # most groups end here, so only the others look for their heads
+        members = _in_mixed_groups(stored(members.join(
+            heads.select("band", "key", F.col("head.node").alias("node")), ["band", "key", "node"], "left_anti"), "other-members"), percent)
 
     owned = stored(nodes.select("node", "digest", "first_id").join(parts, "node"), "owned")
     firsts = owned.groupBy("part").agg(F.min("first_id").alias("component"))
@@ -189,11 +189,19 @@ def _may_be_similar(percent: int) -> Column:
     return (100 * smaller >= percent * larger) & ((100 + percent) * furthest <= (100 - percent) * (smaller + larger))
 
 
-def _in_mixed_groups(members: DataFrame) -> DataFrame:
-    """``members`` of the groups that hold more than one component and can still have a head."""
+def _in_mixed_groups(members: DataFrame, percent: int) -> DataFrame:
+    """``members``, a stored table, of the groups that hold more than one component and can still have a head.
+
+    Members whose first common difference comes too late for every pair that they can be in are left out. By ``_may_be_similar``
+    the ``room`` of a pair, summed over both, isn't negative. A node that leads can meet all others, any other only those that lead.
+    """
+    room = (100 - percent) * F.col("size") - (100 + percent) * F.col("at")
     mixed = members.groupBy("band", "key").agg(
-        F.min("part").alias("low"), F.max("part").alias("high"), F.max("leads").alias("led")).filter("low < high and led")
-    return stored(members.join(stored(mixed.select("band", "key"), "open-groups"), ["band", "key"]), "group-members")
+        F.min("part").alias("low"), F.max("part").alias("high"), F.max(room).alias("most"),
+        F.max(F.when(F.col("leads"), room)).alias("most_of_leads")).filter("low < high and most_of_leads is not null")
+    groups = stored(mixed.select("band", "key", "most", "most_of_leads"), "open-groups")
+    met = F.when(F.col("leads"), F.col("most")).otherwise(F.col("most_of_leads"))
+    return stored(members.join(groups, ["band", "key"]).filter(room + met >= 0).select(*members.columns), "group-members")
 
 
 def _by_differences(members: DataFrame, heads: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -219,7 +227,7 @@ def _by_differences(members: DataFrame, heads: DataFrame, sets: DataFrame, perce
     leads = (2 * percent * F.col("at") <= (100 - percent) * F.col("size")) & (
         F.col("reach").isNull() | (2 * (100 + percent) * F.col("at") <= F.col("reach")))
     return _in_mixed_groups(stored(placed.filter("one.count > 1").select(
-        *nodes.columns, "band", "one.key", "at", "differing", leads.alias("leads")), "rare-differences"))
+        *nodes.columns, "band", "one.key", "at", "differing", leads.alias("leads")), "rare-differences"), percent)
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:

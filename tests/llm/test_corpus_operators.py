@@ -66,6 +66,17 @@ def test_near_duplicates_match_all_pairs(spark, rows):
     assert kept.columns == table(spark, []).columns and kept.count() < len(rows)
 
 
+def test_groups_keep_only_members_that_a_head_can_be_linked_with(spark):
+    """With 80 percent, the first common difference comes after at most a ninth of both sets together."""
+    rows = [  # group, node, size, place of the difference, leads
+        (1, 1, 90, 5, True), (1, 2, 90, 15, False), (1, 3, 90, 16, False), (1, 4, 90, 11, True), (1, 5, 90, 15, False),
+        (2, 6, 90, 11, True), (2, 7, 90, 9, False), (2, 8, 90, 10, False),
+        (3, 9, 90, 1, False), (3, 10, 90, 1, False)]
+    members = spark.createDataFrame([(0, *row, row[1]) for row in rows], "band int, key int, node int, size int, at int, leads boolean, part int")
+    kept = near_duplicates._in_mixed_groups(members, 80)
+    assert sorted(r.node for r in kept.collect()) == [1, 2, 4, 5, 6, 7]
+
+
 def test_near_duplicates_link_edited_copies_through_others(spark):
     rng, copies = random.Random(5), [words(4, 110)]
     for k in range(240):  # edits of the first text or of an earlier edit; many are just below or above the limit
