@@ -12,8 +12,9 @@ edited copies is the original that all of them resemble. So large groups of copi
 Members that stay apart are grouped anew by how they differ from the head that they have met. What two sets differ in
 follows from what each differs from the head in: if they are similar, but not both linked with it, these differences overlap, and by how
 much at least is known from the sizes. So one of the rarest differences is common to both, which edits made
-apart seldom have. Members far from the head are grouped by their own rarest shingles in the same way. Then more and more heads
-are taken, until every pair in a group is compared or connected, so no link is missed.
+apart seldom have. Members far from the head are grouped by their own rarest shingles in the same way. Most of these groups
+have few possible heads, and all members meet all of them at once. In the others more and more heads are taken, until every pair
+in a group is compared or connected, so no link is missed.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from funnelspark.llm.storage import stored
 
 # With 26 bands of 4 values, two sets with similarity 0.8 share no band once in a million cases.
 BANDS, ROWS = 26, 4
+# Regrouped members meet all possible heads of their group at once if it has no more than these.
+FEW_HEADS = 128
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
@@ -73,10 +76,10 @@ def _overlap(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 
 def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``a``, ``b``, and the shingles of both."""
-    with_a = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
-    with_b = with_a.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
-    return with_b.select("a", "b", "of_a", "of_b")
+    """``a``, ``b``, and the shingles of both; many pairs may share ``b``, so these meet while their rows are still narrow."""
+    with_b = pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
+    with_a = with_b.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
+    return with_a.select("a", "b", "of_a", "of_b")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -138,11 +141,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     banded = nodes.select("node", "size", F.posexplode("bands").alias("band", "key"))
     crowded = stored(banded.groupBy("band", "key").count().filter("count > 1"), "crowded-bands")
     members = stored(banded.join(crowded, ["band", "key"]).withColumn("part", F.col("node")), "band-members")
-    central = stored(members.groupBy("node").agg(F.sum("count").alias("known_by")), "central-nodes")
-    members = stored(members.drop("count").join(central, "node").select(
+    candidates = stored(members.groupBy("node").agg(F.sum("count").alias("known_by")).join(
+        nodes.select("node", "digest", "first_id"), "node"), "candidates")
+    members = stored(members.drop("count").join(candidates.select("node", "known_by"), "node").select(
         "*", F.lit(0).alias("at"), F.lit(0).alias("differing"), F.lit(True).alias("leads")), "band-members")
-    wanted = members.select("node").distinct().join(nodes.select("node", "digest", "first_id"), "node")
-    sets = _sets_of(docs, stored(wanted, "candidates"), words)
+    sets = _sets_of(docs, candidates, words)
 
     parts = nodes.select("node", F.col("node").alias("part"))
     for k in count():
@@ -151,27 +154,33 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         if k == 1:
             members = _by_differences(members, heads, sets, percent)
         spread = F.pmod(F.xxhash64(F.lit(k), "node"), F.lit(16 ** max(0, min(k - 1, 15))))
+        if k:
+            spread = F.when(F.col("leading") <= FEW_HEADS, F.col("node")).otherwise(spread)
         heads = stored(members.filter("leads").groupBy("band", "key", spread.alias("share")).agg(
             F.max(F.struct("known_by", "node", "part", "size", "at", "differing")).alias("head")), "heads")
+        ends = F.struct("known_by", "node"), F.struct("head.known_by", "head.node")
         pairs = members.join(heads, ["band", "key"]).filter(
             (F.col("part") != F.col("head.part")) & _may_be_similar(percent)).select(
-            F.least("node", "head.node").alias("a"), F.greatest("node", "head.node").alias("b")).distinct()
+            F.least(*ends)["node"].alias("a"), F.greatest(*ends)["node"].alias("b")).distinct()
         links = stored(confirmed(pairs, sets, percent), "links")
         if not links.isEmpty():
-            ends = links.join(parts.withColumnRenamed("node", "a"), "a").withColumnRenamed("part", "x").join(
-                parts.withColumnRenamed("node", "b"), "b")
-            merged = stored(connected_components(ends.select(F.col("x").alias("a"), F.col("part").alias("b"))), "merged")
+            if k:  # before, each node is its own part
+                links = links.join(parts.withColumnRenamed("node", "a"), "a").withColumnRenamed("part", "x").join(
+                    parts.withColumnRenamed("node", "b"), "b").select(F.col("x").alias("a"), F.col("part").alias("b"))
+            merged = stored(connected_components(links), "merged")
             merged = merged.withColumnRenamed("node", "part")
             parts, members = (stored(t.join(merged, "part", "left").withColumn("part", F.coalesce("component", "part")).drop(
                 "component"), "parts") for t in (parts, members))
-        if not k:
-            members = _in_mixed_groups(members, percent)  # most groups end here, so only the others look for their heads
+        if k:
+            members = members.filter(F.col("leading") > FEW_HEADS)  # in the other groups every pair has been compared
+            if members.isEmpty():
+                break
         members = _in_mixed_groups(stored(members.join(
             heads.select("band", "key", F.col("head.node").alias("node")), ["band", "key", "node"], "left_anti"), "other-members"), percent)
 
     owned = stored(nodes.select("node", "digest", "first_id").join(parts, "node"), "owned")
     firsts = owned.groupBy("part").agg(F.min("first_id").alias("component"))
-    found = stored(owned.join(firsts, "part").select("digest", "component"), "components")
+    found = owned.join(firsts, "part").select("digest", "component")
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component"))
     return signed.join(found, "digest", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
@@ -194,14 +203,17 @@ def _in_mixed_groups(members: DataFrame, percent: int) -> DataFrame:
 
     Members whose first common difference comes too late for every pair that they can be in are left out. By ``_may_be_similar``
     the ``room`` of a pair, summed over both, isn't negative. A node that leads can meet all others, any other only those that lead.
+    ``leading`` tells how many nodes lead in the group.
     """
     room = (100 - percent) * F.col("size") - (100 + percent) * F.col("at")
     mixed = members.groupBy("band", "key").agg(
         F.min("part").alias("low"), F.max("part").alias("high"), F.max(room).alias("most"),
-        F.max(F.when(F.col("leads"), room)).alias("most_of_leads")).filter("low < high and most_of_leads is not null")
-    groups = stored(mixed.select("band", "key", "most", "most_of_leads"), "open-groups")
+        F.max(F.when(F.col("leads"), room)).alias("most_of_leads"), F.count_if("leads").alias("leading")).filter(
+        "low < high and most_of_leads is not null")
+    groups = stored(mixed.select("band", "key", "most", "most_of_leads", "leading"), "open-groups")
     met = F.when(F.col("leads"), F.col("most")).otherwise(F.col("most_of_leads"))
-    return stored(members.join(groups, ["band", "key"]).filter(room + met >= 0).select(*members.columns), "group-members")
+    members = members.drop("leading")
+    return stored(members.join(groups, ["band", "key"]).filter(room + met >= 0).select(*members.columns, "leading"), "group-members")
 
 
 def _by_differences(members: DataFrame, heads: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

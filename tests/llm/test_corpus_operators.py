@@ -77,7 +77,16 @@ def test_groups_keep_only_members_that_a_head_can_be_linked_with(spark):
     assert sorted(r.node for r in kept.collect()) == [1, 2, 4, 5, 6, 7]
 
 
-def test_near_duplicates_link_edited_copies_through_others(spark):
+@pytest.fixture
+def written(monkeypatch):
+    """The names of the tables that a search for near-duplicates stores."""
+    names, stored = [], components.stored
+    for module in (components, near_duplicates):
+        monkeypatch.setattr(module, "stored", lambda df, name: names.append(name) or stored(df, name))
+    return names
+
+
+def test_near_duplicates_link_edited_copies_through_others(spark, written):
     rng, copies = random.Random(5), [words(4, 110)]
     for k in range(240):  # edits of the first text or of an earlier edit; many are just below or above the limit
         text = list(copies[0] if k % 3 else rng.choice(copies))
@@ -88,6 +97,14 @@ def test_near_duplicates_link_edited_copies_through_others(spark):
     expected = components_of_all_pairs(rows)
     assert len({component for _, _, component, _ in expected}) > 5
     assert collected(near_duplicates.near_duplicates(table(spark, rows), words=4)) == expected
+    assert written.count("heads") == 2  # once regrouped, all members meet all possible heads
+
+
+def test_stars_are_components_after_one_round(spark, written):
+    edges = [(k, 100 * k + leaf) for k in (3, 5, 8) for leaf in range(60)]
+    found = {tuple(r) for r in components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert found == {(leaf, k) for k, leaf in edges} | {(k, k) for k in (3, 5, 8)}
+    assert written.count("edges") == 2
 
 
 def test_components_of_chains_stars_and_loops(spark):
